@@ -71,10 +71,13 @@ def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str],
     (_report_writer(dated.repartition("date"))
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("date").csv(out_dir))
-    counts = {r["date"]: r["n"] for r in
-              spark.read.schema(with_headers(df, headers).schema).options(**_COMMON)
-              .option("multiLine", "true").csv(out_dir)
-              .groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {}
+    if any(n.startswith("date=") for n in storage.list_names(spark, out_dir)):
+        # partition discovery may type the folder value as a number
+        counts = {str(r["date"]): r["n"] for r in
+                  spark.read.schema(with_headers(df, headers).schema).options(**_COMMON)
+                  .option("multiLine", "true").csv(out_dir)
+                  .groupBy(F.col("date").cast("string").alias("date")).agg(F.count(F.lit(1)).alias("n")).collect()}
     result = {}
     for date in dates:
         folder = f"{out_dir}/date={date}"
@@ -108,9 +111,11 @@ def completed_report_dates(spark: SparkSession, out_dir: str) -> set[str]:
 def read_report_files(spark: SparkSession, out_dir: str, schema: T.StructType,
                       dates: Sequence[str] | None = None) -> DataFrame:
     """Reads report files back with the report schema, optionally only some dates."""
+    if not any(n.startswith("date=") for n in storage.list_names(spark, out_dir)):
+        return spark.createDataFrame([], schema)
     df = (spark.read.schema(schema).options(**_COMMON).option("multiLine", "true")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .csv(out_dir.rstrip("/")))
     if dates is not None:
-        df = df.where(F.col("date").isin(list(dates)))
+        df = df.where(F.col("date").cast("string").isin(list(dates)))
     return df.select(*schema.fieldNames())
