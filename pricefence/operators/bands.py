@@ -90,3 +90,27 @@ def rename_band(bands: DataFrame, kind: str) -> DataFrame:
 
 __all__ = ["group_quartiles", "with_fences", "min_width_gate", "price_stats", "price_bands",
            "rename_band", "X", "W"]
+
+
+GROUP_KIND, GROUP_CODE = "group_kind", "group_code"
+
+
+def stack_groupings(df: DataFrame, common: Sequence[str], groupings: dict[str, str], value: str) -> DataFrame:
+    """One row per input row and grouping: (group_kind, common keys, group_code as text, value).
+
+    A single scan feeds every grouping through one `explode`, so bands for
+    several peer groupings cost one pass over the listings and one shuffle.
+    """
+    items = F.explode(F.array(*[
+        F.struct(F.lit(kind).alias(GROUP_KIND), F.col(col).cast("string").alias(GROUP_CODE))
+        for kind, col in groupings.items()]))
+    return (df.select(*common, value, items.alias("_g"))
+            .select(F.col(f"_g.{GROUP_KIND}").alias(GROUP_KIND), *common,
+                    F.col(f"_g.{GROUP_CODE}").alias(GROUP_CODE), value))
+
+
+def grouped_bands(df: DataFrame, common: Sequence[str], groupings: dict[str, str], value: str, k: float = 0.5,
+                  min_width: float = 300.0, method: str = "cdf", accuracy: int = 10000) -> DataFrame:
+    """Bands of every grouping in one long table keyed by (group_kind, common keys, group_code)."""
+    stacked = stack_groupings(df, common, groupings, value)
+    return price_bands(stacked, [GROUP_KIND, *common, GROUP_CODE], value, k, min_width, method, accuracy)

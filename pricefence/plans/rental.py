@@ -23,7 +23,7 @@ from pricefence.config import DEFAULT, LABELS, ReportLabels, RuleConfig
 from pricefence.functions.crypto import contact_key_frame
 from pricefence.functions.urls import listing_url
 from pricefence.operators import detect, enrich
-from pricefence.operators.bands import price_bands, price_stats, rename_band
+from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, grouped_bands, price_bands, price_stats, rename_band
 from pricefence.sources import schemas
 from pricefence.sources.snapshot import Tables, snapshot_key, snapshot_keys
 from pricefence.sources.storage import materialize
@@ -163,13 +163,30 @@ class RuleRun:
         return online_candidates(self.population, self.cfg)
 
     # -- bands -------------------------------------------------------------
+    @cached_property
+    def _bands(self) -> tuple[DataFrame, int]:
+        """Brand and area bands from one pass over the population, stored once."""
+        cfg = self.cfg
+        long = grouped_bands(self.population, ["pt", "hdic_city_id"],
+                             {"brand": "app_source_brand", "area": "hdic_bizcircle_id"}, PRICE,
+                             cfg.k, cfg.min_width, cfg.quartiles, cfg.approx_accuracy)
+        return materialize(long, "bands")
+
     @cached_property
     def _brand_bands(self) -> tuple[DataFrame, int]:
-        return materialize(brand_bands(self.population, self.cfg))
+        long, rows = self._bands
+        b = long.where(F.col(GROUP_KIND) == "brand").select(
+            "pt", "hdic_city_id", F.col(GROUP_CODE).alias("app_source_brand"), "house_number", "q1", "q3",
+            "low", "high")
+        return rename_band(b, "brand"), rows
 
     @cached_property
     def _area_bands(self) -> tuple[DataFrame, int]:
-        return materialize(area_bands(self.population, self.cfg))
+        long, rows = self._bands
+        a = long.where(F.col(GROUP_KIND) == "area").select(
+            "pt", "hdic_city_id", F.col(GROUP_CODE).cast("long").alias("hdic_bizcircle_id"), "house_number",
+            "q1", "q3", "low", "high")
+        return rename_band(a, "bizcircle"), rows
 
     @property
     def brand_bands(self) -> DataFrame:
@@ -204,14 +221,14 @@ class RuleRun:
 
     @cached_property
     def _hits(self) -> tuple[DataFrame, int]:
-        return materialize(self.strong_hits)
+        return materialize(self.strong_hits, "strong_hits")
 
     @cached_property
     def _unit_checked(self) -> tuple[DataFrame, int]:
         hits, rows = self._hits
         out = enrich.require_valid_unit(hits, self.tables.rent_units, self.cfg.usable_unit_state,
                                         rows, self.cfg.broadcast_rows)
-        return materialize(out.select(*HIT_COLUMNS, "rent_unit_code"))
+        return materialize(out.select(*HIT_COLUMNS, "rent_unit_code"), "unit_checked_hits")
 
     @property
     def unit_checked_hits(self) -> DataFrame:
@@ -229,7 +246,7 @@ class RuleRun:
         t = self.tables
         out = enrich.attach_store(rows, t.code_map, rows_count, limit)
         if rows_count is not None:
-            out, stored = materialize(out)
+            out, stored = materialize(out, "hits_with_store")
         else:
             stored = None
         out = enrich.attach_merchant(out, t.businesses, stored, limit)
@@ -239,7 +256,7 @@ class RuleRun:
     @cached_property
     def _enriched(self) -> tuple[DataFrame, int]:
         hits, rows = self._unit_checked
-        return materialize(self.enrich(hits, rows).select(*ENRICHED_COLUMNS))
+        return materialize(self.enrich(hits, rows).select(*ENRICHED_COLUMNS), "enriched_strong_hits")
 
     @property
     def enriched_strong_hits(self) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,15 +35,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/pricefence/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Cut lineage with a reliable checkpoint and count the rows.
+def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
+    """Cut lineage by writing a table under the shared checkpoint folder; return it and its rows.
 
-    Small intermediates (bands, hits) are computed once; the count is the
-    checked size that decides whether a later join may broadcast them.
+    The stage is computed once, in one job: the row count is observed while
+    the table is written.  The count is the checked size that decides whether
+    a later join may broadcast the stage, and the read-back table gives the
+    planner real file sizes.  Losing an executor later costs nothing, since
+    the table is on shared storage.
     """
-    checkpoint_root(df.sparkSession)
-    done = df.checkpoint(eager=True)
-    return done, done.count()
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'stages')}/{name}"
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    rows = int(seen.get.get("rows", 0) or 0)
+    return spark.read.schema(df.schema).parquet(path), rows
 
 
 def hadoop_fs(spark: SparkSession, path: str):
