@@ -20,7 +20,7 @@ from pricefence.operators.quartiles import (
 
 def group_quartiles(df: DataFrame, keys: Sequence[str], value: str, method: str = "cdf",
                     accuracy: int = 10000) -> DataFrame:
-    """(keys, house_number, q1, q3) for every group; house_number counts all rows.
+    """(keys, house_number, q1, q3) for every group with a price; house_number counts all rows.
 
     `cdf` is exact and interpolating; `approx` uses mergeable sketches for
     very large groups of varied values.
@@ -33,10 +33,7 @@ def group_quartiles(df: DataFrame, keys: Sequence[str], value: str, method: str
                 .select(*keys, "house_number", F.col("_qs")[0].alias("q1"), F.col("_qs")[1].alias("q3")))
     if method != "cdf":
         raise ValueError(f"unknown quartile method {method!r}")
-    counts = value_counts(df, keys, value)
-    sizes = counts.groupBy(*keys).agg(F.sum(W).alias("house_number"))
-    qs = quartiles_from_counts(counts, keys).drop("price_count")
-    return join_null_safe(sizes, qs, keys, "left")
+    return quartiles_from_counts(value_counts(df, keys, value), keys).drop("price_count")
 
 
 def with_fences(stats: DataFrame, k: float) -> DataFrame:
@@ -67,7 +64,7 @@ def price_stats(df: DataFrame, keys: Sequence[str], value: str, k: float = 0.5)
         F.round(F.avg(v), 1).alias("mean_price"),
         F.round(F.stddev_pop(v), 1).alias("std_price"),
     )
-    qs = quartiles_from_counts(value_counts(df, keys, value), keys).drop("price_count")
+    qs = quartiles_from_counts(value_counts(df, keys, value), keys).drop("price_count", "house_number")
     out = with_fences(join_null_safe(moments, qs, keys, "left"), k)
     return out.select(*keys, "house_number", "mean_price", "std_price", "q1", "q3",
                       "iqr", "low", "high", "width")

@@ -45,22 +45,34 @@ def quartiles_from_counts(counts: DataFrame, keys: Sequence[str],
                           probs: Sequence[float] = (0.25, 0.75),
                           names: Sequence[str] = ("q1", "q3"),
                           bucket_width: float = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """(keys, price_count, q...) for groups with at least one non-NULL value."""
+    """(keys, house_number, price_count, q...) for groups with at least one non-NULL value.
+
+    `counts` may hold a NULL value per group (its missing or NaN rows): it
+    forms a bucket of its own, sorted last, so it adds to house_number but
+    not to the running counts.  Everything downstream of `counts` works on
+    distinct values only, so the raw rows are read and shuffled once.
+    """
     keys = list(keys)
-    vc = counts.where(F.col(X).isNotNull()).withColumn("_b", F.floor(F.col(X) / F.lit(bucket_width)))
+    vc = counts.withColumn("_b", F.floor(F.col(X) / F.lit(bucket_width)))
 
     per_bucket = vc.groupBy(*keys, "_b").agg(F.sum(W).alias("_bw"), F.max(X).alias("_bmax"))
-    over_group = Window.partitionBy(*keys).orderBy("_b")
+    over_group = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_b"))
+    whole = Window.partitionBy(*keys)
+    real = F.col("_b").isNotNull()
     per_bucket = (
         per_bucket
         .withColumn("_before", F.coalesce(
-            F.sum("_bw").over(over_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            F.sum(F.when(real, F.col("_bw"))).over(over_group.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)))
         .withColumn("_prev_max", F.lag("_bmax").over(over_group))
-        .withColumn("_n", F.sum("_bw").over(Window.partitionBy(*keys)))
+        .withColumn("_n", F.coalesce(F.sum(F.when(real, F.col("_bw"))).over(whole), F.lit(0)))
+        .withColumn("_all", F.sum("_bw").over(whole))
+        .where(real)
         .drop("_bw", "_bmax")
     )
 
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(X)
+    # rows of the NULL bucket get window values too, but the inner join drops them
     vc = (vc
           .withColumn("_c_in", F.sum(W).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
           .withColumn("_prev_in", F.lag(X).over(in_bucket)))
@@ -83,7 +95,7 @@ def quartiles_from_counts(counts: DataFrame, keys: Sequence[str],
         any_cross = any_cross | cond
     return (j.where(any_cross)
             .groupBy(*keys)
-            .agg(F.max(n).alias("price_count"),
+            .agg(F.max("_all").alias("house_number"), F.max(n).alias("price_count"),
                  *[F.max(F.when(cond, v)).alias(name) for cond, v, name in zip(crossing, value, names)]))
 
 

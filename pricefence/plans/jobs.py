@@ -69,7 +69,7 @@ def peer_quartiles(spark, tables_dir, date=None, city="110000") -> DataFrame:
     counts = value_counts(run.population, keys, PRICE)
     sizes = counts.groupBy(*keys).agg(F.sum(F.when(F.col(X).isNotNull(), F.col(W)).otherwise(0))
                                       .cast("long").alias("price_count"))
-    qs = quartiles_from_counts(counts, keys).drop("price_count")
+    qs = quartiles_from_counts(counts, keys).drop("price_count", "house_number")
     return join_null_safe(sizes, qs, keys, "left").select(
         "hdic_city_id", "hdic_district_id", "price_count", "q1", "q3")
 
