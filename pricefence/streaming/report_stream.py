@@ -4,9 +4,9 @@ Listing rows arrive in micro-batches, and rows of a snapshot may arrive after
 rows of later snapshots.  A report depends on all of its snapshot's rows
 (bands are quartiles), so each micro-batch:
 
-1. lands its rows in a landing table partitioned by batch id, with dynamic
-   partition overwrite, so a re-executed batch replaces its own rows and
-   never adds them twice;
+1. lands its rows in a landing table partitioned by snapshot and batch id,
+   with dynamic partition overwrite, so a re-executed batch replaces its own
+   rows and never adds them twice;
 2. recomputes, from every landed row of batches up to this one, the reports
    of only the snapshots that this batch touched, reading the other tables
    at those snapshots;
@@ -36,13 +36,14 @@ def _process_batch(spark: SparkSession, tables: Tables, landing: str, reports: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(landing))
+         .partitionBy("pt", "batch").parquet(landing))
         touched = [r["pt"] for r in batch.select("pt").distinct().collect() if r["pt"] is not None]
         if not touched:
             return
+        # partition pruning keeps the re-read to the touched snapshots
         landed = (spark.read.schema(T.StructType(schemas.LISTINGS.fields + [T.StructField("batch", T.LongType())]))
                   .parquet(landing)
-                  .where(F.col("batch") <= int(batch_id)).drop("batch"))
+                  .where(F.col("pt").isin(touched) & (F.col("batch") <= int(batch_id))).drop("batch"))
         run = RuleRun(spark, replace(tables, listings=landed), [pt[:8] for pt in touched], cfg, key, LABELS)
         (run.low_price_report().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("pt").parquet(reports))
