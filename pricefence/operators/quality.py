@@ -6,31 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _count_if(cond) -> F.Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
-
-
 def listing_quality_profile(listings: DataFrame) -> DataFrame:
     """Per snapshot: rows, distinct rows (NULL = NULL, NaN = NaN) and missing/odd value counts.
 
-    Two partial aggregations: one over distinct rows (rows grouped by value,
-    pre-aggregated map-side) and one per snapshot; joined on the snapshot.
+    One aggregation groups equal rows (partially, map-side), and a second,
+    small one per snapshot sums the copies, so the table is read and
+    shuffled once.
     """
     cols = listings.columns
+    rows = listings.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
     price = F.col("rent_price_listing")
-    per_pt = listings.groupBy("pt").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        _count_if(F.col("house_code").isNull()).alias("null_house_code"),
-        _count_if(F.col("house_code") == F.lit("")).alias("empty_house_code"),
-        _count_if(price.isNull()).alias("null_price"),
-        _count_if(F.isnan(price)).alias("nan_price"),
-        _count_if((price <= 0) & ~F.isnan(price)).alias("nonpositive_price"),
-        _count_if(F.col("hdic_bizcircle_id").isNull()).alias("null_bizcircle"),
-        _count_if(F.col("app_source_brand").isNull()).alias("null_brand"),
+
+    def weighted(cond) -> F.Column:
+        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
+
+    out = rows.groupBy("pt").agg(
+        F.sum(n).cast("long").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        weighted(F.col("house_code").isNull()).alias("null_house_code"),
+        weighted(F.col("house_code") == F.lit("")).alias("empty_house_code"),
+        weighted(price.isNull()).alias("null_price"),
+        weighted(F.isnan(price)).alias("nan_price"),
+        weighted((price <= 0) & ~F.isnan(price)).alias("nonpositive_price"),
+        weighted(F.col("hdic_bizcircle_id").isNull()).alias("null_bizcircle"),
+        weighted(F.col("app_source_brand").isNull()).alias("null_brand"),
     )
-    distinct = listings.groupBy(*cols).agg(F.lit(1).alias("_one")).groupBy("pt").agg(
-        F.count(F.lit(1)).alias("distinct_rows"))
-    out = per_pt.join(distinct, "pt", "left")
     return out.select("pt", "row_count", "distinct_rows", "null_house_code", "empty_house_code",
                       "null_price", "nan_price", "nonpositive_price", "null_bizcircle", "null_brand")
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 
 from pricefence.operators import detect
-from pricefence.operators.bands import group_quartiles
+from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, group_quartiles, stack_groupings
+from pricefence.sources.storage import materialize
 from pricefence.plans.rental import AREA_KEYS, BRAND_KEYS, PRICE, RuleRun
 
 
@@ -32,8 +33,14 @@ def band_parameter_sweep(run: RuleRun, ks: Sequence[float] = (0.5, 1.0, 1.5),
     """
     cfg = run.cfg
     pairs = [(float(k), float(w)) for k in ks for w in widths]
-    bq = group_quartiles(run.population, BRAND_KEYS, PRICE, cfg.quartiles, cfg.approx_accuracy)
-    aq = group_quartiles(run.population, AREA_KEYS, PRICE, cfg.quartiles, cfg.approx_accuracy)
+    stacked = stack_groupings(run.population, ["pt", "hdic_city_id"],
+                              {"brand": "app_source_brand", "area": "hdic_bizcircle_id"}, PRICE)
+    qs, _ = materialize(group_quartiles(stacked, [GROUP_KIND, "pt", "hdic_city_id", GROUP_CODE], PRICE,
+                                        cfg.quartiles, cfg.approx_accuracy), "sweep_quartiles")
+    bq = qs.where(F.col(GROUP_KIND) == "brand").select(
+        "pt", "hdic_city_id", F.col(GROUP_CODE).alias("app_source_brand"), "q1", "q3")
+    aq = qs.where(F.col(GROUP_KIND) == "area").select(
+        "pt", "hdic_city_id", F.col(GROUP_CODE).cast("long").alias("hdic_bizcircle_id"), "q1", "q3")
 
     def gate(q1: Column, q3: Column, k: float, w: float) -> Column:
         return F.lit(1.0 + 2.0 * k) * (q3 - q1) > F.lit(w)
@@ -46,7 +53,8 @@ def band_parameter_sweep(run: RuleRun, ks: Sequence[float] = (0.5, 1.0, 1.5),
     b = bq.where(F.col("q1").isNotNull()).select(*BRAND_KEYS, F.col("q1").alias("bq1"), F.col("q3").alias("bq3"))
     a = aq.where(F.col("q1").isNotNull()).select(*AREA_KEYS, F.col("q1").alias("aq1"), F.col("q3").alias("aq3"))
     cand = run.candidates.select(*BRAND_KEYS, "hdic_bizcircle_id", PRICE)
-    joined = cand.join(b, BRAND_KEYS, "inner").join(a, AREA_KEYS, "inner")
+    # one row per group and snapshot: broadcast (bounded by the number of peer groups)
+    joined = cand.join(F.broadcast(b), BRAND_KEYS, "inner").join(F.broadcast(a), AREA_KEYS, "inner")
     p = F.col(PRICE)
 
     def hit(k: float, w: float) -> Column:
@@ -69,16 +77,18 @@ def hit_funnel(run: RuleRun, keys: Sequence[str]) -> DataFrame:
     aggregation counts them, so no stage is joined to another.
     """
     keys = list(keys)
-    stages = [
-        (run.population, "population_rows"), (run.candidates, "candidate_rows"),
-        (run.strong_hits, "strong_hit_rows"), (run.enriched_strong_hits, "enriched_rows"),
-        (run.low_hits, "low_report_rows"),
-    ]
-    tagged = None
-    for df, name in stages:
-        part = df.select(*keys, F.lit(name).alias("_stage"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return tagged.groupBy(*keys).agg(*[_count_if(F.col("_stage") == name).alias(name) for _, name in stages])
+    online = F.col("house_status") == F.lit(run.cfg.online_status)
+    # population rows carry their candidate flag, so listings are scanned once
+    tagged = run.population.select(*keys, F.when(online, F.lit("candidate")).otherwise(F.lit("population"))
+                                   .alias("_stage"))
+    for df, name in ((run.strong_hits, "strong_hit_rows"), (run.enriched_strong_hits, "enriched_rows"),
+                     (run.low_hits, "low_report_rows")):
+        tagged = tagged.unionByName(df.select(*keys, F.lit(name).alias("_stage")))
+    s = F.col("_stage")
+    return tagged.groupBy(*keys).agg(
+        _count_if(s.isin("population", "candidate")).alias("population_rows"),
+        _count_if(s == "candidate").alias("candidate_rows"),
+        *[_count_if(s == name).alias(name) for name in ("strong_hit_rows", "enriched_rows", "low_report_rows")])
 
 
 def band_coverage(run: RuleRun) -> DataFrame:
