@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 from pricefence.operators import detect
+from pricefence.operators.joins import join_null_safe
 from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, group_quartiles, stack_groupings
 from pricefence.sources.storage import materialize
 from pricefence.plans.rental import AREA_KEYS, BRAND_KEYS, PRICE, RuleRun
@@ -136,3 +137,78 @@ def unit_integrity(run: RuleRun) -> DataFrame:
     return out.where(F.col("valid_units") != 1)
 
 
+
+
+def merchant_low_share(run: RuleRun) -> DataFrame:
+    """Per merchant: online candidate listings, low-price listings among them, and their share.
+
+    Candidates reach their merchant through the listing-to-merchant map (a
+    shuffle join of two large tables); distinct codes per merchant are
+    counted with partial aggregation, so one large merchant is never one task's
+    whole input.
+    """
+    code = F.when(F.col("house_code") != "", F.col("house_code"))
+    cmap = run.tables.code_map.select(F.col("pt").alias("_mpt"), F.col("c_rent_unit_code").alias("_code"),
+                                      "business_id")
+    cands = run.candidates.select("pt", "house_code").join(
+        cmap, (F.col("pt") == F.col("_mpt")) & (F.col("house_code") == F.col("_code")), "inner")
+    per_merchant = cands.groupBy("business_id").agg(F.count_distinct(code).alias("candidate_listings"))
+    low = run.low_hits.groupBy("business_id").agg(F.count_distinct(code).alias("low_listings"))
+    out = join_null_safe(per_merchant, low, ["business_id"], "left").select(
+        "business_id", "candidate_listings", F.coalesce(F.col("low_listings"), F.lit(0)).alias("low_listings"))
+    return out.withColumn("low_share", F.try_divide(F.col("low_listings").cast("double"),
+                                                    F.col("candidate_listings").cast("double")))
+
+
+def band_width_profile(run: RuleRun) -> DataFrame:
+    """Per snapshot and grouping: groups, groups with prices, banded groups, candidates and banded candidates."""
+    from pricefence.operators.quartiles import W, X, quartiles_from_counts, value_counts
+
+    cfg = run.cfg
+    keys = [GROUP_KIND, "pt", "hdic_city_id", GROUP_CODE]
+    stacked = stack_groupings(run.population, ["pt", "hdic_city_id"],
+                              {"brand": "app_source_brand", "area": "hdic_bizcircle_id"}, PRICE)
+    counts = value_counts(stacked, keys, PRICE)
+    groups = counts.groupBy(*keys).agg(F.max(F.col(X).isNotNull()).alias("_priced"))
+    qs = quartiles_from_counts(counts, keys).select(
+        *keys, (F.lit(1.0 + 2.0 * cfg.k) * (F.col("q3") - F.col("q1")) > F.lit(cfg.min_width)).alias("_banded"))
+    g = join_null_safe(groups, qs, keys, "left").groupBy("pt", GROUP_KIND).agg(
+        F.count(F.lit(1)).alias("peer_groups"), _count_if(F.col("_priced")).alias("priced_groups"),
+        _count_if(F.coalesce(F.col("_banded"), F.lit(False))).alias("banded_groups"))
+    flags = run.outlier_flags
+    c = flags.select("pt", F.explode(F.array(
+        F.struct(F.lit("brand").alias(GROUP_KIND), F.col("low_price_brand_beijing").isNotNull().alias("_has")),
+        F.struct(F.lit("area").alias(GROUP_KIND), F.col("low_price_bizcircle_beijing").isNotNull().alias("_has")),
+    )).alias("_c")).groupBy("pt", F.col(f"_c.{GROUP_KIND}").alias(GROUP_KIND)).agg(
+        F.count(F.lit(1)).alias("candidate_rows"), _count_if(F.col("_c._has")).alias("banded_candidate_rows"))
+    out = g.join(c, ["pt", GROUP_KIND], "left")
+    return out.select("pt", F.col(GROUP_KIND).alias("band_kind"), "peer_groups", "priced_groups", "banded_groups",
+                      F.coalesce("candidate_rows", F.lit(0)).cast("long").alias("candidate_rows"),
+                      F.coalesce("banded_candidate_rows", F.lit(0)).cast("long").alias("banded_candidate_rows"))
+
+
+def price_change_hits(run: RuleRun, all_listings: DataFrame) -> DataFrame:
+    """Codes newly in the low report of a snapshot whose listing was dearer on the snapshot before.
+
+    The previous snapshot's listings are reduced map-side to the low-hit
+    codes (a broadcast of the counted hit codes) before they are joined.
+    """
+    from pricefence.operators.enrich import reduce_lookup
+    from pricefence.operators.history import previous_snapshot
+    from pricefence.operators.quartiles import clean_value
+
+    low, low_rows = materialize(
+        run.low_hits.where(F.col("house_code").isNotNull() & (F.col("house_code") != ""))
+        .groupBy("pt", "house_code").agg(F.min(PRICE).alias("price")), "low_codes")
+    links = previous_snapshot(all_listings.select("pt"))
+    cur = low.join(F.broadcast(links), "pt", "inner")
+    prev_low = low.select(F.col("pt").alias("prev_pt"), "house_code", F.lit(True).alias("_was_low"))
+    shifted = cur.select(F.col("prev_pt").alias("pt"), "house_code")
+    prev_rows = reduce_lookup(all_listings, "house_code", shifted, "house_code", low_rows,
+                              run.cfg.broadcast_rows)
+    prev_price = prev_rows.groupBy(F.col("pt").alias("prev_pt"), "house_code").agg(
+        F.min(clean_value(PRICE)).alias("prev_price"))
+    out = (cur.join(prev_price, ["prev_pt", "house_code"], "inner")
+           .join(prev_low, ["prev_pt", "house_code"], "left")
+           .where((F.col("prev_price") > F.col("price")) & F.col("_was_low").isNull()))
+    return out.select("pt", "prev_pt", "house_code", "price", "prev_price")

@@ -112,3 +112,18 @@ def all_city_low_price_report(spark: SparkSession, tables_dir: str, date=None, u
     date = date or latest_snapshot(tables.listings)
     run = RuleRun(spark, tables, date, _cfg(None, url_prefix), resolve_key(key), LABELS)
     return run.low_price_report(city_column="hdic_city_id")
+
+
+def band_width_profile(spark: SparkSession, tables_dir: str, city="110000") -> DataFrame:
+    """Per snapshot and grouping: how many groups get a band and how many candidates are left without one."""
+    from pricefence.plans.analysis import band_width_profile as profile
+    return profile(RuleRun(spark, Tables.load(spark, tables_dir), None, _cfg(city)))
+
+
+def price_change_hits(spark: SparkSession, tables_dir: str, city="110000", url_prefix=URL_PREFIX,
+                      key=None) -> DataFrame:
+    """Codes newly in a snapshot's low report whose price was higher on the snapshot before."""
+    from pricefence.plans.analysis import price_change_hits as changes
+    tables = Tables.load(spark, tables_dir)
+    run = RuleRun(spark, tables, None, _cfg(city, url_prefix), resolve_key(key), LABELS)
+    return changes(run, tables.listings)

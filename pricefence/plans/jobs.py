@@ -400,3 +400,8 @@ def daily_report_run(spark, tables_dir, date=None, city="110000", url_prefix=URL
     written = csvio.write_report_files(report_columns(low, run.labels), f"{out}/report", REPORT_HEADERS_ZH, [date])
     name, rows = written[date]
     return spark.createDataFrame([(name, rows, date)], "file_name string, row_count bigint, run_date string")
+
+
+def merchant_low_share(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None) -> DataFrame:
+    """Share of each merchant's online candidate listings that are in the low-price report."""
+    return analysis.merchant_low_share(_run(spark, tables_dir, date, _cfg(city, url_prefix), key, True))

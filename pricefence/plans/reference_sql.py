@@ -388,3 +388,55 @@ SELECT house_code, min(pt) AS first_pt, max(pt) AS last_pt, count(DISTINCT pt) A
   min(rent_price_listing) AS min_price
 FROM low WHERE house_code IS NOT NULL AND house_code <> '' GROUP BY house_code
 """
+
+MERCHANT_LOW_SHARE_SQL = NEWEST + """, per_merchant AS (
+  SELECT m.business_id, count(DISTINCT CASE WHEN c.house_code <> '' THEN c.house_code END) AS candidate_listings
+  FROM cand c JOIN code_map m ON m.pt = c.pt AND m.c_rent_unit_code = c.house_code GROUP BY m.business_id
+),
+low_m AS (
+  SELECT business_id, count(DISTINCT CASE WHEN house_code <> '' THEN house_code END) AS low_listings
+  FROM low GROUP BY business_id
+)
+SELECT p.business_id, p.candidate_listings, coalesce(l.low_listings, 0) AS low_listings,
+  CAST(coalesce(l.low_listings, 0) AS DOUBLE) / nullif(CAST(p.candidate_listings AS DOUBLE), 0) AS low_share
+FROM per_merchant p LEFT JOIN low_m l ON p.business_id IS NOT DISTINCT FROM l.business_id
+"""
+
+BAND_WIDTH_PROFILE_SQL = EVERY + """, groups AS (
+  SELECT pt, 'brand' AS band_kind, house_number, q1, q3 FROM brand_stats
+  UNION ALL SELECT pt, 'area', house_number, q1, q3 FROM bizcircle_stats
+),
+g AS (
+  SELECT pt, band_kind, count(*) AS peer_groups, count(q1) AS priced_groups,
+    count(*) FILTER (WHERE 2 * (q3 - q1) > 300) AS banded_groups
+  FROM groups GROUP BY ALL
+),
+c AS (
+  SELECT pt, 'brand' AS band_kind, count(*) AS candidate_rows,
+    count(low_price_brand_beijing) AS banded_candidate_rows FROM flags GROUP BY pt
+  UNION ALL
+  SELECT pt, 'area', count(*), count(low_price_bizcircle_beijing) FROM flags GROUP BY pt
+)
+SELECT g.pt, g.band_kind, g.peer_groups, g.priced_groups, g.banded_groups,
+  CAST(coalesce(c.candidate_rows, 0) AS BIGINT) AS candidate_rows,
+  CAST(coalesce(c.banded_candidate_rows, 0) AS BIGINT) AS banded_candidate_rows
+FROM g LEFT JOIN c ON c.pt = g.pt AND c.band_kind = g.band_kind
+"""
+
+PRICE_CHANGE_HITS_SQL = EVERY + """, links AS (
+  SELECT pt, lag(pt) OVER (ORDER BY pt) AS prev_pt FROM (SELECT DISTINCT pt FROM listings)
+),
+low_codes AS (
+  SELECT pt, house_code, min(rent_price_listing) AS price FROM low
+  WHERE house_code IS NOT NULL AND house_code <> '' GROUP BY ALL
+),
+prev AS (
+  SELECT pt, house_code, min(CASE WHEN isnan(rent_price_listing) THEN NULL ELSE rent_price_listing END) AS prev_price
+  FROM listings GROUP BY ALL
+)
+SELECT c.pt, l.prev_pt, c.house_code, c.price, p.prev_price
+FROM low_codes c JOIN links l ON l.pt = c.pt
+JOIN prev p ON p.pt = l.prev_pt AND p.house_code = c.house_code
+LEFT JOIN low_codes q ON q.pt = l.prev_pt AND q.house_code = c.house_code
+WHERE p.prev_price > c.price AND q.house_code IS NULL
+"""

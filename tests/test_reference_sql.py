@@ -35,6 +35,9 @@ CASES = {
     "band_drift": (backfill.band_drift, ref.BAND_DRIFT_SQL),
     "hit_changes": (backfill.hit_changes, ref.HIT_CHANGES_SQL),
     "hit_history": (backfill.hit_history, ref.HIT_HISTORY_SQL),
+    "merchant_low_share": (jobs.merchant_low_share, ref.MERCHANT_LOW_SHARE_SQL),
+    "band_width_profile": (backfill.band_width_profile, ref.BAND_WIDTH_PROFILE_SQL),
+    "price_change_hits": (backfill.price_change_hits, ref.PRICE_CHANGE_HITS_SQL),
 }
 KEYED = {"hit_counts_by_brand", "hit_counts_by_area", "low_hits_by_merchant", "low_hits_by_store",
          "negative_fence_hits", "hit_changes", "hit_history"}
