@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 from pricefence.operators import detect
-from pricefence.operators.joins import join_null_safe
+from pricefence.operators.joins import join_null_safe, join_small
 from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, group_quartiles, stack_groupings
 from pricefence.sources.storage import materialize
 from pricefence.plans.rental import AREA_KEYS, BRAND_KEYS, PRICE, RuleRun
@@ -36,7 +36,7 @@ def band_parameter_sweep(run: RuleRun, ks: Sequence[float] = (0.5, 1.0, 1.5),
     pairs = [(float(k), float(w)) for k in ks for w in widths]
     stacked = stack_groupings(run.population, ["pt", "hdic_city_id"],
                               {"brand": "app_source_brand", "area": "hdic_bizcircle_id"}, PRICE)
-    qs, _ = materialize(group_quartiles(stacked, [GROUP_KIND, "pt", "hdic_city_id", GROUP_CODE], PRICE,
+    qs, q_rows = materialize(group_quartiles(stacked, [GROUP_KIND, "pt", "hdic_city_id", GROUP_CODE], PRICE,
                                         cfg.quartiles, cfg.approx_accuracy), "sweep_quartiles")
     bq = qs.where(F.col(GROUP_KIND) == "brand").select(
         "pt", "hdic_city_id", F.col(GROUP_CODE).alias("app_source_brand"), "q1", "q3")
@@ -54,8 +54,9 @@ def band_parameter_sweep(run: RuleRun, ks: Sequence[float] = (0.5, 1.0, 1.5),
     b = bq.where(F.col("q1").isNotNull()).select(*BRAND_KEYS, F.col("q1").alias("bq1"), F.col("q3").alias("bq3"))
     a = aq.where(F.col("q1").isNotNull()).select(*AREA_KEYS, F.col("q1").alias("aq1"), F.col("q3").alias("aq3"))
     cand = run.candidates.select(*BRAND_KEYS, "hdic_bizcircle_id", PRICE)
-    # one row per group and snapshot: broadcast (bounded by the number of peer groups)
-    joined = cand.join(F.broadcast(b), BRAND_KEYS, "inner").join(F.broadcast(a), AREA_KEYS, "inner")
+    # one row per group and snapshot, counted when stored: broadcast within the limit
+    limit = cfg.broadcast_rows
+    joined = join_small(join_small(cand, b, q_rows, limit, BRAND_KEYS, "inner"), a, q_rows, limit, AREA_KEYS, "inner")
     p = F.col(PRICE)
 
     def hit(k: float, w: float) -> Column:
