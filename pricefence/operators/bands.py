@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefence.operators.joins import join_null_safe
-from pricefence.operators.quartiles import (
-    W, X, approx_quartiles, clean_value, quartiles_from_counts, value_counts,
-)
+from pricefence.operators.quartiles import W, X, clean_value, quartiles_from_counts, value_counts
 
 
 def group_quartiles(df: DataFrame, keys: Sequence[str], value: str, method: str = "cdf",

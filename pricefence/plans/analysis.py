@@ -163,7 +163,7 @@ def merchant_low_share(run: RuleRun) -> DataFrame:
 
 def band_width_profile(run: RuleRun) -> DataFrame:
     """Per snapshot and grouping: groups, groups with prices, banded groups, candidates and banded candidates."""
-    from pricefence.operators.quartiles import W, X, quartiles_from_counts, value_counts
+    from pricefence.operators.quartiles import X, quartiles_from_counts, value_counts
 
     cfg = run.cfg
     keys = [GROUP_KIND, "pt", "hdic_city_id", GROUP_CODE]

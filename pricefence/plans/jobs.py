@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 from pricefence.config import DEFAULT, LABELS, REPORT_HEADERS_ZH, REVIEW_FLAG_HEADERS_ZH, RuleConfig
 from pricefence.functions.crypto import contact_key_frame, decrypt_columns, resolve_key
 from pricefence.functions.urls import listing_url
-from pricefence.operators import detect, history, quality, review
+from pricefence.operators import detect, quality, review
 from pricefence.operators.joins import join_null_safe
 from pricefence.operators.quartiles import value_counts, quartiles_from_counts, W, X
 from pricefence.plans import analysis
 from pricefence.plans.rental import (
-    AREA_BAND_COLUMNS, AREA_KEYS, BRAND_BAND_COLUMNS, BRAND_KEYS, ENRICHED_COLUMNS, HIT_COLUMNS,
-    PRICE, RATIO_COLUMNS, RuleRun, report_columns,
+    AREA_BAND_COLUMNS, BRAND_BAND_COLUMNS, ENRICHED_COLUMNS, HIT_COLUMNS, PRICE, RuleRun, report_columns,
 )
 from pricefence.sources import csv as csvio
 from pricefence.sources import schemas
-from pricefence.sources.snapshot import Tables, latest_snapshot, snapshot_key, snapshot_keys
+from pricefence.sources.snapshot import Tables, latest_snapshot, snapshot_key
 from pricefence.sources.storage import run_folder
 
 URL_PREFIX = DEFAULT.url_prefix
