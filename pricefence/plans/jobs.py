@@ -396,9 +396,9 @@ def daily_report_run(spark, tables_dir, date=None, city="110000", url_prefix=URL
     csvio.export_hits(run.enriched_strong_hits, export)
     back = csvio.read_hits(spark, export, schemas.ENRICHED_HITS)
     low = detect.low_price_hits(detect.fence_ratios(back), run.cfg.low_ratio)
-    written = csvio.write_report_files(report_columns(low, run.labels), f"{out}/report", REPORT_HEADERS_ZH, [date])
-    name, rows = written[date]
-    return spark.createDataFrame([(name, rows, date)], "file_name string, row_count bigint, run_date string")
+    csvio.write_report_files(report_columns(low, run.labels), f"{out}/report", REPORT_HEADERS_ZH, [date])
+    written = csvio.read_report_files(spark, f"{out}/report", schemas.REPORT, [date])
+    return csvio.report_manifest(written, date)
 
 
 def merchant_low_share(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None) -> DataFrame:

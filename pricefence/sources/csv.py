@@ -119,3 +119,17 @@ def read_report_files(spark: SparkSession, out_dir: str, schema: T.StructType,
     if dates is not None:
         df = df.where(F.col("date").cast("string").isin(list(dates)))
     return df.select(*schema.fieldNames())
+
+
+def report_manifest(report: DataFrame, date: str) -> DataFrame:
+    """One row: file name, row count and run date of a report, counted by Spark.
+
+    The date is the run parameter, never read from the rows, so a report of
+    zero or one row still gets a valid name.
+    """
+    prefix, rest = REPORT_FILE_NAME.split("{rows}")
+    middle = rest.replace("{date}", date)
+    rows = F.count(F.lit(1)).cast("long")
+    return report.agg(rows.alias("row_count")).select(
+        F.concat(F.lit(prefix), F.col("row_count").cast("string"), F.lit(middle)).alias("file_name"),
+        "row_count", F.lit(date).alias("run_date"))

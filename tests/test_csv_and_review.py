@@ -67,3 +67,10 @@ def test_g15_review_flags(spark):
     merged = review.review_flags(rows, sample, F.col("r") < 0.8, 2)
     got = {r["id"]: (r["in_sample"], r["is_severe"]) for r in merged.collect()}
     assert got == {"a": (1, 0), "b": (1, 1), "c": (0, 1)}
+
+
+def test_manifest_for_zero_and_one_row(spark):
+    for n in (0, 1):
+        m = csvio.report_manifest(_report(spark, n), "20240131").first()
+        assert m["row_count"] == n and m["run_date"] == "20240131"
+        assert m["file_name"] == f"价格异常_规则策略命中{n}套北京合租房源_pt20240131.csv"
