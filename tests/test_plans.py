@@ -34,3 +34,17 @@ def test_population_scan_is_pushed_and_pruned(spark, data_dir):
     assert "EqualTo(pt," in pushed and "EqualTo(rent_type," in pushed and "EqualTo(hdic_city_id," in pushed
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "house_code" in schema and "app_plat_ctime" not in schema and "rent_area" not in schema
+
+
+def test_partitioned_layout_prunes_snapshots(spark, data_dir, scratch):
+    from pricefence.sources import schemas
+
+    src = f"{data_dir}/sf0.001"
+    for name, schema in schemas.INPUTS.items():
+        spark.read.schema(schema).parquet(f"{src}/{name}.parquet").write.partitionBy("pt").parquet(
+            f"{scratch}/{name}.parquet")
+    flat = jobs.strong_hits(spark, src)
+    parted = jobs.strong_hits(spark, scratch)
+    assert sorted(map(tuple, flat.collect())) == sorted(map(tuple, parted.collect()))
+    text = plan_text(jobs.peer_population(spark, scratch))
+    assert "PartitionFilters: [isnotnull(pt" in text and "(pt#" in text.split("PartitionFilters: ")[1].split("\n")[0]
