@@ -6,6 +6,8 @@ so a backfill costs one scan and one set of shuffles, not one per day.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,29 +70,44 @@ def hit_changes(spark: SparkSession, tables_dir: str, city="110000", url_prefix=
     return history.hit_changes(low, tables.listings.select("pt"))
 
 
+def _complete_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """{pt: folder of its first complete merge attempt}; attempts without a success marker are ignored."""
+    done = {}
+    for version in storage.list_names(spark, root):
+        if not version.startswith("merged="):
+            continue
+        for attempt in storage.list_names(spark, f"{root}/{version}"):
+            path = f"{root}/{version}/{attempt}"
+            if attempt.startswith("run=") and storage.path_exists(spark, f"{path}/_SUCCESS"):
+                done[version[len("merged="):]] = path
+                break
+    return done
+
+
 def hit_history(spark: SparkSession, tables_dir: str, city="110000", url_prefix=URL_PREFIX, key=None,
                 output_dir=None) -> DataFrame:
     """Running history of low-price codes, merged once per snapshot date.
 
-    Each merge writes a new version folder `merged=<pt>`; a version with its
-    success marker is complete.  A restart resumes after the newest complete
-    version, and re-running a merged date changes nothing.
+    Each merge writes a new version `merged=<pt>/run=<id>`; an attempt with
+    its success marker is complete, and an attempt cut short by a stop is
+    simply ignored.  A restart resumes after the newest complete version, and
+    re-running a merged date changes nothing.
     """
     tables = Tables.load(spark, tables_dir)
     root = _out(spark, output_dir, "hit_history")
     pts = snapshot_keys(tables.listings)
-    done = sorted(n[len("merged="):] for n in storage.list_names(spark, root)
-                  if n.startswith("merged=") and storage.path_exists(spark, f"{root}/{n}/_SUCCESS"))
-    last = done[-1] if done else None
+    done = _complete_versions(spark, root)
+    last = max(done) if done else None
     pending = [pt for pt in pts if last is None or pt > last]
     schema = "house_code string, first_pt string, last_pt string, snapshots_hit bigint, min_price double"
-    current = spark.read.schema(schema).parquet(f"{root}/merged={last}") if last else None
+    current = spark.read.schema(schema).parquet(done[last]) if last else None
     if pending:
         low = _low_hits_all(spark, tables, [pt[:8] for pt in pending], city, url_prefix, key)
         for pt in pending:
             merged = history.merge_hit_history(current, low.where(F.col("pt") == pt))
-            merged.write.mode("errorifexists").parquet(f"{root}/merged={pt}")
-            current = spark.read.schema(schema).parquet(f"{root}/merged={pt}")
+            path = f"{root}/merged={pt}/run={uuid.uuid4().hex}"
+            merged.write.mode("errorifexists").parquet(path)
+            current = spark.read.schema(schema).parquet(path)
     if current is None:
         return spark.createDataFrame([], schema)
     return current

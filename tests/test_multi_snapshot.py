@@ -77,6 +77,13 @@ def test_hit_history_rerun_is_unchanged(spark, data_dir, scratch):
     second = rows(backfill.hit_history(spark, sf, output_dir=out))
     assert diff_multisets(first, second) is None
     assert sorted(n for n in os.listdir(out) if n.startswith("merged=")) == versions
+    # an attempt cut short before its success marker is ignored and the date is merged again
+    last = versions[-1]
+    attempt = os.listdir(f"{out}/{last}")[0]
+    os.rename(f"{out}/{last}/{attempt}/_SUCCESS", f"{out}/{last}/{attempt}/_STOPPED")
+    third = rows(backfill.hit_history(spark, sf, output_dir=out))
+    assert diff_multisets(first, third) is None
+    assert len([a for a in os.listdir(f"{out}/{last}") if a.startswith("run=")]) == 2
     for r in first:
         assert r[1] <= r[2] and 1 <= r[3] <= 4
 
