@@ -381,7 +381,7 @@ def hits_csv_roundtrip(spark, tables_dir, date=None, city="110000", url_prefix=U
                        output_dir=None) -> DataFrame:
     """Exports the enriched hits as text with a header and reads them back with the declared schema."""
     run = _run(spark, tables_dir, date, _cfg(city, url_prefix), key, True)
-    path = f"{_out(spark, output_dir, 'hits_export')}/hits"
+    path = f"{_out(spark, output_dir, 'hits_export')}/hits/run={uuid.uuid4().hex}"
     csvio.export_hits(run.enriched_strong_hits, path)
     return csvio.read_hits(spark, path, schemas.ENRICHED_HITS)
 
