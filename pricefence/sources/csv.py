@@ -68,30 +68,24 @@ def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str],
     spark = df.sparkSession
     out_dir = out_dir.rstrip("/")
     dated = with_headers(df, headers).withColumn("date", F.substring(F.col("pt"), 1, 8))
+    # rows per date of what is about to be written (one small row per date)
+    counts = {r["date"]: int(r["n"]) for r in
+              dated.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
     (_report_writer(dated.repartition("date"))
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("date").csv(out_dir))
-    counts = {}
-    if any(n.startswith("date=") for n in storage.list_names(spark, out_dir)):
-        # partition discovery may type the folder value as a number
-        counts = {str(r["date"]): r["n"] for r in
-                  spark.read.schema(with_headers(df, headers).schema).options(**_COMMON)
-                  .option("multiLine", "true").csv(out_dir)
-                  .groupBy(F.col("date").cast("string").alias("date")).agg(F.count(F.lit(1)).alias("n")).collect()}
     result = {}
     for date in dates:
         folder = f"{out_dir}/date={date}"
         rows = int(counts.get(date, 0))
         name = report_file_name(rows, date)
         parts = [n for n in storage.list_names(spark, folder) if n.startswith("part-")]
-        if not parts:
-            staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
-            _report_writer(spark.createDataFrame([], with_headers(df, headers).schema).repartition(1)).csv(staging)
-            parts = [n for n in storage.list_names(spark, staging) if n.startswith("part-")]
-            storage.rename(spark, f"{staging}/{parts[0]}", f"{folder}/{name}")
-            storage.remove_own(spark, staging)
-        else:
-            storage.rename(spark, f"{folder}/{parts[0]}", f"{folder}/{name}")
+        if rows == 0:
+            # no rows: replace the date's folder with a header-only file
+            empty = spark.createDataFrame([], with_headers(df, headers).schema).repartition(1)
+            _report_writer(empty).mode("overwrite").csv(folder)
+            parts = [n for n in storage.list_names(spark, folder) if n.startswith("part-")]
+        storage.rename(spark, f"{folder}/{parts[0]}", f"{folder}/{name}")
         result[date] = (name, rows)
     return result
 

@@ -76,9 +76,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, d = hadoop_fs(spark, dst)
     if not fs.rename(s, d):
         raise IOError(f"could not move {src} to {dst}")
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (a staging folder)."""
-    fs, p = hadoop_fs(spark, path)
-    fs.delete(p, True)

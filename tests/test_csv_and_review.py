@@ -74,3 +74,14 @@ def test_manifest_for_zero_and_one_row(spark):
         m = csvio.report_manifest(_report(spark, n), "20240131").first()
         assert m["row_count"] == n and m["run_date"] == "20240131"
         assert m["file_name"] == f"价格异常_规则策略命中{n}套北京合租房源_pt20240131.csv"
+
+
+def test_rerun_of_a_date_replaces_its_file(spark, scratch):
+    out = f"{scratch}/rerun"
+    csvio.write_report_files(_report(spark, 3), out, REPORT_HEADERS_ZH, ["20240131"])
+    csvio.write_report_files(_report(spark, 0), out, REPORT_HEADERS_ZH, ["20240131"])
+    names = [n for n in os.listdir(f"{out}/date=20240131") if n.endswith(".csv")]
+    assert names == ["价格异常_规则策略命中0套北京合租房源_pt20240131.csv"]
+    csvio.write_report_files(_report(spark, 2), out, REPORT_HEADERS_ZH, ["20240131"])
+    names = [n for n in os.listdir(f"{out}/date=20240131") if n.endswith(".csv")]
+    assert names == ["价格异常_规则策略命中2套北京合租房源_pt20240131.csv"]
