@@ -11,6 +11,13 @@ from pricefence.functions.ratios import fence_ratio
 from pricefence.operators.joins import join_small
 
 
+def exclude_sources(df: DataFrame, brands: Sequence[str], sources: Sequence[str],
+                    brand_col: str = "app_source_brand", source_col: str = "app_source") -> DataFrame:
+    """Drops rows of the given brands and feeds; a NULL brand or feed is dropped too."""
+    return df.where(F.col(brand_col).isNotNull() & ~F.col(brand_col).isin(list(brands))
+                    & F.col(source_col).isNotNull() & ~F.col(source_col).isin(list(sources)))
+
+
 def attach_band(df: DataFrame, bands: DataFrame, keys: Sequence[str], band_cols: Sequence[str],
                 band_rows: int, limit: int, how: str = "left") -> DataFrame:
     """Adds a band's columns on plain equality of `keys` (a NULL key matches nothing).

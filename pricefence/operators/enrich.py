@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pricefence.config import RuleConfig
 from pricefence.functions.crypto import decrypt_columns
+from pricefence.operators.detect import exclude_sources
 
 
 def valid_units(rent_units: DataFrame, state: int = 2) -> DataFrame:
@@ -78,9 +79,7 @@ def attach_brand_name(df: DataFrame, brands: DataFrame) -> DataFrame:
 
 def eligible_contacts(contacts: DataFrame, cfg: RuleConfig) -> DataFrame:
     """Contacts whose own brand and source pass the job's exclusions (NULLs fail)."""
-    return contacts.where(
-        F.col("app_source_brand").isNotNull() & ~F.col("app_source_brand").isin(list(cfg.excluded_brands))
-        & F.col("app_source").isNotNull() & ~F.col("app_source").isin(list(cfg.excluded_sources)))
+    return exclude_sources(contacts, cfg.excluded_brands, cfg.excluded_sources)
 
 
 def attach_contact(df: DataFrame, contacts: DataFrame, cfg: RuleConfig, keys: DataFrame,

@@ -64,14 +64,9 @@ def peer_population(listings: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFrame
     """
     city = (F.col("hdic_city_id") == F.lit(cfg.city)) if cfg.city is not None \
         else F.col("hdic_city_id").isNotNull()
-    return listings.where(
-        (F.col("house_type") == F.lit(cfg.house_type))
-        & city
-        & (F.col("rent_type") == F.lit(cfg.rent_type))
-        & F.col("app_source_brand").isNotNull()
-        & ~F.col("app_source_brand").isin(list(cfg.excluded_brands))
-        & F.col("app_source").isNotNull()
-        & ~F.col("app_source").isin(list(cfg.excluded_sources)))
+    scoped = listings.where(
+        (F.col("house_type") == F.lit(cfg.house_type)) & city & (F.col("rent_type") == F.lit(cfg.rent_type)))
+    return detect.exclude_sources(scoped, cfg.excluded_brands, cfg.excluded_sources)
 
 
 def online_candidates(population: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFrame:
