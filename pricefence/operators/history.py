@@ -11,7 +11,9 @@ from pricefence.operators.joins import join_null_safe
 def previous_snapshot(pts: DataFrame) -> DataFrame:
     """(pt, prev_pt) for every snapshot but the first, from a frame with a `pt` column.
 
-    The window runs over the distinct snapshots only (one row per day).
+    The window runs over the distinct snapshots only (one row per day); joins
+    with it are left to adaptive execution, which broadcasts it at run time
+    once its real size is known.
     """
     days = pts.select("pt").distinct()
     return (days.withColumn("prev_pt", F.lag("pt").over(Window.orderBy("pt")))
@@ -36,7 +38,7 @@ def stack_bands(brand: DataFrame, area: DataFrame) -> DataFrame:
 def band_drift(history: DataFrame) -> DataFrame:
     """Fence moves of groups banded on a snapshot and on the one before it."""
     links = previous_snapshot(history)
-    cur = history.join(F.broadcast(links), "pt", "inner")
+    cur = history.join(links, "pt", "inner")
     prev = history.select(F.col("pt").alias("prev_pt"), "band_kind", "hdic_city_id", "group_code",
                           F.col("low").alias("prev_low"), F.col("high").alias("prev_high"))
     j = join_null_safe(cur, prev, ["prev_pt", "band_kind", "hdic_city_id", "group_code"], "inner")
@@ -56,9 +58,9 @@ def hit_changes(hits: DataFrame, all_pts: DataFrame) -> DataFrame:
     codes = (hits.where(F.col("house_code").isNotNull() & (F.col("house_code") != ""))
              .select("pt", "house_code").distinct())
     nxt = links.select(F.col("prev_pt").alias("pt"), F.col("pt").alias("next_pt"))
-    this_day = codes.join(F.broadcast(links), "pt", "inner").select(
+    this_day = codes.join(links, "pt", "inner").select(
         "pt", "prev_pt", "house_code", F.lit(1).alias("in_p"), F.lit(0).alias("in_q"))
-    prev_day = codes.join(F.broadcast(nxt), "pt", "inner").select(
+    prev_day = codes.join(nxt, "pt", "inner").select(
         F.col("next_pt").alias("pt"), F.col("pt").alias("prev_pt"), "house_code",
         F.lit(0).alias("in_p"), F.lit(1).alias("in_q"))
     both = this_day.unionByName(prev_day).groupBy("pt", "prev_pt", "house_code").agg(

@@ -38,17 +38,3 @@ def join_small(big: DataFrame, small: DataFrame, small_rows: int, limit: int,
     """
     side = F.broadcast(small) if small_rows <= limit else small
     return big.join(side, on=on, how=how)
-
-
-def reduce_to_keys(lookup: DataFrame, lookup_key: str, probe: DataFrame, probe_key: str,
-                   probe_rows: int, limit: int) -> DataFrame:
-    """Rows of a large lookup table whose key occurs in a small probe table.
-
-    When the probe (say, the day's hits) is small, its distinct keys are
-    broadcast and the lookup is filtered map-side, so the full lookup table
-    is never shuffled for a join that keeps only a few of its rows.
-    """
-    if probe_rows > limit:
-        return lookup
-    keys = probe.select(F.col(probe_key).alias("_probe_key")).where(F.col("_probe_key").isNotNull()).distinct()
-    return lookup.join(F.broadcast(keys), lookup[lookup_key] == keys["_probe_key"], "left_semi")

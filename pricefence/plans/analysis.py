@@ -202,7 +202,7 @@ def price_change_hits(run: RuleRun, all_listings: DataFrame) -> DataFrame:
         run.low_hits.where(F.col("house_code").isNotNull() & (F.col("house_code") != ""))
         .groupBy("pt", "house_code").agg(F.min(PRICE).alias("price")), "low_codes")
     links = previous_snapshot(all_listings.select("pt"))
-    cur = low.join(F.broadcast(links), "pt", "inner")
+    cur = low.join(links, "pt", "inner")
     prev_low = low.select(F.col("pt").alias("prev_pt"), "house_code", F.lit(True).alias("_was_low"))
     shifted = cur.select(F.col("prev_pt").alias("pt"), "house_code")
     prev_rows = reduce_lookup(all_listings, "house_code", shifted, "house_code", low_rows,
