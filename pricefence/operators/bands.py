@@ -84,7 +84,7 @@ def rename_band(bands: DataFrame, kind: str) -> DataFrame:
 
 
 __all__ = ["group_quartiles", "with_fences", "min_width_gate", "price_stats", "price_bands",
-           "rename_band", "X", "W"]
+           "rename_band", "stack_groupings", "grouped_bands", "X", "W"]
 
 
 GROUP_KIND, GROUP_CODE = "group_kind", "group_code"

@@ -23,7 +23,7 @@ from pricefence.config import DEFAULT, LABELS, ReportLabels, RuleConfig
 from pricefence.functions.crypto import contact_key_frame
 from pricefence.functions.urls import listing_url
 from pricefence.operators import detect, enrich
-from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, grouped_bands, price_bands, price_stats, rename_band
+from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, grouped_bands, price_stats, rename_band
 from pricefence.sources import schemas
 from pricefence.sources.snapshot import Tables, snapshot_key, snapshot_keys
 from pricefence.sources.storage import materialize
@@ -73,18 +73,6 @@ def online_candidates(population: DataFrame, cfg: RuleConfig = DEFAULT) -> DataF
     return population.where(F.col("house_status") == F.lit(cfg.online_status))
 
 
-def brand_bands(population: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFrame:
-    """(pt, city, brand) bands under the published column names."""
-    b = price_bands(population, BRAND_KEYS, PRICE, cfg.k, cfg.min_width, cfg.quartiles, cfg.approx_accuracy)
-    return rename_band(b, "brand")
-
-
-def area_bands(population: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFrame:
-    """(pt, city, area) bands; a NULL area is one group and may have a band."""
-    b = price_bands(population, AREA_KEYS, PRICE, cfg.k, cfg.min_width, cfg.quartiles, cfg.approx_accuracy)
-    return rename_band(b, "bizcircle")
-
-
 def brand_price_stats(population: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFrame:
     return price_stats(population, BRAND_KEYS, PRICE, cfg.k)
 
