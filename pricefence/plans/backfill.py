@@ -40,7 +40,7 @@ def report_backfill(spark: SparkSession, tables_dir: str, city="110000", url_pre
     if pending:
         run = RuleRun(spark, tables, pending, _cfg(city, url_prefix), resolve_key(key), LABELS)
         csvio.write_report_files(run.low_price_report(), out, REPORT_HEADERS_ZH, pending)
-    return csvio.read_report_files(spark, out, schemas.REPORT, dates)
+    return csvio.read_report_files(spark, out, schemas.REPORT, REPORT_HEADERS_ZH, dates)
 
 
 def band_history(spark: SparkSession, tables_dir: str, city="110000", output_dir=None) -> DataFrame:

@@ -364,8 +364,9 @@ def review_set(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFI
     merged = report_flags_columns(review.review_flags(rows, sample, severe, n))
     headers = list(REPORT_HEADERS_ZH[:22]) + list(REVIEW_FLAG_HEADERS_ZH) + list(REPORT_HEADERS_ZH[22:])
     out = _out(spark, output_dir, "review")
-    csvio.write_report_files(merged, out, headers, [pt[:8] for pt in run.snapshot_pts])
-    return csvio.read_report_files(spark, out, schemas.REVIEW)
+    dates = [pt[:8] for pt in run.snapshot_pts]
+    csvio.write_report_files(merged, out, headers, dates)
+    return csvio.read_report_files(spark, out, schemas.REVIEW, headers, dates)
 
 
 def spot_check_sample(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None,
@@ -397,7 +398,7 @@ def daily_report_run(spark, tables_dir, date=None, city="110000", url_prefix=URL
     back = csvio.read_hits(spark, export, schemas.ENRICHED_HITS)
     low = detect.low_price_hits(detect.fence_ratios(back), run.cfg.low_ratio)
     csvio.write_report_files(report_columns(low, run.labels), f"{out}/report", REPORT_HEADERS_ZH, [date])
-    written = csvio.read_report_files(spark, f"{out}/report", schemas.REPORT, [date])
+    written = csvio.read_report_files(spark, f"{out}/report", schemas.REPORT, REPORT_HEADERS_ZH, [date])
     return csvio.report_manifest(written, date)
 
 

@@ -102,17 +102,19 @@ def completed_report_dates(spark: SparkSession, out_dir: str) -> set[str]:
     return done
 
 
-def read_report_files(spark: SparkSession, out_dir: str, schema: T.StructType,
+def read_report_files(spark: SparkSession, out_dir: str, schema: T.StructType, headers: Sequence[str],
                       dates: Sequence[str] | None = None) -> DataFrame:
-    """Reads report files back with the report schema, optionally only some dates."""
+    """Reads report files back: typed by `schema`, matched to the files' `headers`, optionally some dates."""
     if not any(n.startswith("date=") for n in storage.list_names(spark, out_dir)):
         return spark.createDataFrame([], schema)
-    df = (spark.read.schema(schema).options(**_COMMON).option("multiLine", "true")
+    as_written = T.StructType([T.StructField(h, f.dataType, True) for h, f in zip(headers, schema.fields)])
+    df = (spark.read.schema(as_written).options(**_COMMON).option("multiLine", "true")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .csv(out_dir.rstrip("/")))
     if dates is not None:
+        # partition discovery may type the folder value as a number
         df = df.where(F.col("date").cast("string").isin(list(dates)))
-    return df.select(*schema.fieldNames())
+    return df.select(*[F.col(h).alias(f.name) for h, f in zip(headers, schema.fields)])
 
 
 def report_manifest(report: DataFrame, date: str) -> DataFrame:

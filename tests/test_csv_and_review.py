@@ -47,7 +47,7 @@ def test_report_file_named_for_zero_one_and_many_rows(spark, scratch):
             lines = fh.read().splitlines()
         assert lines[0].split(",") == list(REPORT_HEADERS_ZH)
         assert len(lines) == n + 1
-        back = csvio.read_report_files(spark, out, schemas.REPORT)
+        back = csvio.read_report_files(spark, out, schemas.REPORT, REPORT_HEADERS_ZH)
         assert back.count() == n
 
 
