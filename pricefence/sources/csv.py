@@ -55,15 +55,16 @@ def _report_writer(df: DataFrame):
     return df.write.options(**_COMMON, **_WRITE).option("nullValue", "").option("emptyValue", '""')
 
 
-def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str],
-                       dates: Sequence[str]) -> dict[str, tuple[str, int]]:
+def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str], dates: Sequence[str],
+                       max_rows_per_file: int = 1_000_000) -> dict[str, tuple[str, int]]:
     """One CSV file per run date under `out_dir/date=<yyyyMMdd>/`, named from its rows and date.
 
     All dates are written by one job, partitioned by date, with dynamic
-    partition overwrite, so re-running a date replaces it.  Each date's rows
-    go to one task, which writes the date's single file; the part file is
-    then renamed.  A date with no rows still gets a file with only the header.
-    Returns {date: (file name, rows)}.
+    partition overwrite, so re-running a date replaces it.  A date within
+    `max_rows_per_file` is written by one task into its single file; a larger
+    date is spread over several tasks and files (`...-001of003.csv`), each with
+    its header, so no task ever holds an unbounded report.  A date with no rows
+    still gets a file with only the header.  Returns {date: (file name, rows)}.
     """
     spark = df.sparkSession
     out_dir = out_dir.rstrip("/")
@@ -71,21 +72,31 @@ def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str],
     # rows per date of what is about to be written (one small row per date)
     counts = {r["date"]: int(r["n"]) for r in
               dated.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    (_report_writer(dated.repartition("date"))
+    slots = {d: max(1, -(-n // max_rows_per_file)) for d, n in counts.items()}
+    slot_of_date = F.lit(1)
+    for d, k in slots.items():
+        if k > 1:
+            slot_of_date = F.when(F.col("date") == F.lit(d), F.lit(k)).otherwise(slot_of_date)
+    spread = dated.withColumn("_file", F.pmod(F.xxhash64(*[F.col(h) for h in headers]), slot_of_date))
+    (_report_writer(spread.repartition(max(1, sum(slots.values())), "date", "_file").drop("_file"))
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("date").csv(out_dir))
     result = {}
     for date in dates:
         folder = f"{out_dir}/date={date}"
-        rows = int(counts.get(date, 0))
+        rows = counts.get(date, 0)
         name = report_file_name(rows, date)
-        parts = [n for n in storage.list_names(spark, folder) if n.startswith("part-")]
         if rows == 0:
             # no rows: replace the date's folder with a header-only file
             empty = spark.createDataFrame([], with_headers(df, headers).schema).repartition(1)
             _report_writer(empty).mode("overwrite").csv(folder)
-            parts = [n for n in storage.list_names(spark, folder) if n.startswith("part-")]
-        storage.rename(spark, f"{folder}/{parts[0]}", f"{folder}/{name}")
+        parts = sorted(n for n in storage.list_names(spark, folder) if n.startswith("part-"))
+        if len(parts) == 1:
+            storage.rename(spark, f"{folder}/{parts[0]}", f"{folder}/{name}")
+        else:
+            stem = name[: -len(".csv")]
+            for i, part in enumerate(parts, 1):
+                storage.rename(spark, f"{folder}/{part}", f"{folder}/{stem}-{i:03d}of{len(parts):03d}.csv")
         result[date] = (name, rows)
     return result
 
@@ -96,7 +107,7 @@ def completed_report_dates(spark: SparkSession, out_dir: str) -> set[str]:
     for entry in storage.list_names(spark, out_dir):
         if entry.startswith("date="):
             date = entry[len("date="):]
-            if any(n.startswith("价格异常_") and n.endswith(f"_pt{date}.csv")
+            if any(n.startswith("价格异常_") and f"_pt{date}" in n and n.endswith(".csv")
                    for n in storage.list_names(spark, f"{out_dir.rstrip('/')}/{entry}")):
                 done.add(date)
     return done
