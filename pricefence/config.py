@@ -1,6 +1,6 @@
 """Rule parameters and report labels.
 
-The defaults reproduce the original daily job: third-party, non-crawled,
+The defaults are the standard daily rule: third-party, non-crawled,
 ordinary shared rentals of the main city, bands of half an IQR beyond the
 quartiles, kept only when wider than 300.
 """
