@@ -121,3 +121,21 @@ def test_all_city_report_uses_city_code(spark, tables):
     beijing = rep.where(F.col("city") == "110000").drop("city")
     alone = jobs.low_price_report(spark, tables, output_dir=None).drop("city")
     assert diff_multisets(rows(beijing), rows(alone)) is None
+
+
+def test_results_do_not_depend_on_row_order_or_partitioning(spark, data_dir, scratch):
+    from pricefence.sources import schemas
+
+    src = os.path.join(data_dir, "sf0.01")
+    shuffled = f"{scratch}/shuffled"
+    for name, schema in schemas.INPUTS.items():
+        (spark.read.schema(schema).parquet(f"{src}/{name}.parquet")
+         .orderBy(F.xxhash64(*[F.col(c) for c in schema.fieldNames()])).repartition(5)
+         .write.parquet(f"{shuffled}/{name}.parquet"))
+    for job in (jobs.enriched_strong_hits, jobs.low_price_report):
+        a = job(spark, src, output_dir=f"{scratch}/a")
+        b = job(spark, shuffled, output_dir=f"{scratch}/b")
+        assert Counter(rows(a)) == Counter(rows(b))
+    qa = jobs.peer_quartiles(spark, src)
+    qb = jobs.peer_quartiles(spark, shuffled)
+    assert Counter(rows(qa)) == Counter(rows(qb))
