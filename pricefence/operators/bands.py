@@ -18,7 +18,9 @@ from pricefence.operators.quartiles import W, X, clean_value, quartiles_from_cou
 
 def group_quartiles(df: DataFrame, keys: Sequence[str], value: str, method: str = "cdf",
                     accuracy: int = 10000) -> DataFrame:
-    """(keys, house_number, q1, q3) for every group with a price; house_number counts all rows.
+    """(keys, house_number, price_count, q1, q3) for every group with a price.
+
+    house_number counts all rows; price_count the rows with a usable price.
 
     `cdf` is exact and interpolating; `approx` uses mergeable sketches for
     very large groups of varied values.
@@ -26,12 +28,14 @@ def group_quartiles(df: DataFrame, keys: Sequence[str], value: str, method: str
     keys = list(keys)
     if method == "approx":
         return (df.groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("house_number"),
+                .agg(F.count(F.lit(1)).alias("house_number"), F.count(clean_value(value)).alias("price_count"),
                      F.percentile_approx(clean_value(value), [0.25, 0.75], accuracy).alias("_qs"))
-                .select(*keys, "house_number", F.col("_qs")[0].alias("q1"), F.col("_qs")[1].alias("q3")))
+                .where(F.col("price_count") > 0)
+                .select(*keys, "house_number", "price_count", F.col("_qs")[0].alias("q1"),
+                        F.col("_qs")[1].alias("q3")))
     if method != "cdf":
         raise ValueError(f"unknown quartile method {method!r}")
-    return quartiles_from_counts(value_counts(df, keys, value), keys).drop("price_count")
+    return quartiles_from_counts(value_counts(df, keys, value), keys)
 
 
 def with_fences(stats: DataFrame, k: float) -> DataFrame:
@@ -70,10 +74,10 @@ def price_stats(df: DataFrame, keys: Sequence[str], value: str, k: float = 0.5)
 
 def price_bands(df: DataFrame, keys: Sequence[str], value: str, k: float = 0.5,
                 min_width: float = 300.0, method: str = "cdf", accuracy: int = 10000) -> DataFrame:
-    """(keys, house_number, q1, q3, low, high) of every group that has a band."""
+    """(keys, house_number, price_count, q1, q3, low, high) of every group that has a band."""
     keys = list(keys)
     stats = with_fences(group_quartiles(df, keys, value, method, accuracy), k)
-    return min_width_gate(stats, min_width).select(*keys, "house_number", "q1", "q3", "low", "high")
+    return min_width_gate(stats, min_width).select(*keys, "house_number", "price_count", "q1", "q3", "low", "high")
 
 
 def rename_band(bands: DataFrame, kind: str) -> DataFrame:

@@ -405,3 +405,15 @@ def daily_report_run(spark, tables_dir, date=None, city="110000", url_prefix=URL
 def merchant_low_share(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None) -> DataFrame:
     """Share of each merchant's online candidate listings that are in the low-price report."""
     return analysis.merchant_low_share(_run(spark, tables_dir, date, _cfg(city, url_prefix), key, True))
+
+
+def band_group_sizes(spark, tables_dir, date=None, city="110000") -> DataFrame:
+    """Every band of the snapshot with its group's rows and usable prices.
+
+    A band drawn from a handful of prices is weak evidence for a hit; this
+    lists each band's support so reviewers can weigh its hits.
+    """
+    run = _run(spark, tables_dir, date, _cfg(city))
+    bands, _ = run._bands
+    return bands.select("pt", F.col("group_kind").alias("band_kind"), "hdic_city_id", "group_code",
+                        "house_number", "price_count", "low", "high")

@@ -50,15 +50,19 @@ cand AS (SELECT * FROM pop WHERE house_status = '202300000001')"""]
         CASE WHEN xp IS NULL THEN x ELSE xp + (0.75::DOUBLE * n - (c - w)) * (x - xp) / w END END) AS q3
   FROM {name}_cum GROUP BY ALL
 ),
-{name}_n AS (SELECT {keys}, count(*) AS house_number FROM pop GROUP BY ALL),
+{name}_n AS (
+  SELECT {keys}, count(*) AS house_number,
+    count(CASE WHEN isnan(rent_price_listing) THEN NULL ELSE rent_price_listing END) AS price_count
+  FROM pop GROUP BY ALL
+),
 {name}_stats AS (
-  SELECT g.pt, g.hdic_city_id, g.{key}, g.house_number, q.q1, q.q3
+  SELECT g.pt, g.hdic_city_id, g.{key}, g.house_number, g.price_count, q.q1, q.q3
   FROM {name}_n g LEFT JOIN {name}_q q
     ON g.pt = q.pt AND g.hdic_city_id IS NOT DISTINCT FROM q.hdic_city_id
    AND g.{key} IS NOT DISTINCT FROM q.{key}
 ),
 {name}_band AS (
-  SELECT pt, hdic_city_id, {key}, house_number AS house_number_{name}_beijing, q1, q3,
+  SELECT pt, hdic_city_id, {key}, house_number AS house_number_{name}_beijing, price_count, q1, q3,
     q1 - 0.5 * (q3 - q1) AS low_price_{name}_beijing, q3 + 0.5 * (q3 - q1) AS high_price_{name}_beijing
   FROM {name}_stats WHERE 2 * (q3 - q1) > 300
 )""")
@@ -440,3 +444,14 @@ JOIN prev p ON p.pt = l.prev_pt AND p.house_code = c.house_code
 LEFT JOIN low_codes q ON q.pt = l.prev_pt AND q.house_code = c.house_code
 WHERE p.prev_price > c.price AND q.house_code IS NULL
 """
+
+BAND_GROUP_SIZES_SQL = NEWEST + """
+SELECT pt, 'brand' AS band_kind, hdic_city_id, app_source_brand AS group_code,
+  house_number_brand_beijing AS house_number, price_count, low_price_brand_beijing AS low,
+  high_price_brand_beijing AS high
+FROM brand_band
+UNION ALL
+SELECT pt, 'area', hdic_city_id, CAST(hdic_bizcircle_id AS VARCHAR), house_number_bizcircle_beijing, price_count,
+  low_price_bizcircle_beijing, high_price_bizcircle_beijing
+FROM bizcircle_band
+"""
