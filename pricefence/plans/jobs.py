@@ -48,8 +48,13 @@ def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def _write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Writes `df` as a table partitioned by pt, replacing only the snapshots present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Writes `df` as a table partitioned by pt, replacing only the snapshots present.
+
+    The rebalance hint lets adaptive execution size the files of each
+    snapshot: large ones are split, small ones are not scattered over
+    thousands of tasks.
+    """
+    (df.hint("rebalance", "pt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pt").format(fmt).save(path))
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 

@@ -47,9 +47,15 @@ def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     spark = df.sparkSession
     path = f"{run_folder(spark, 'stages')}/{name}"
     seen = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    rows = int(seen.get.get("rows", 0) or 0)
-    return spark.read.schema(df.schema).parquet(path), rows
+    (df.observe(seen, F.count(F.lit(1)).alias("rows")).hint("rebalance")
+     .write.mode("errorifexists").parquet(path))
+    table = spark.read.schema(df.schema).parquet(path)
+    try:
+        rows = int(seen.get.get("rows", 0) or 0)
+    except Exception:
+        # a plan the optimizer proves empty drops its observation; count the written table instead
+        rows = table.count()
+    return table, rows
 
 
 def hadoop_fs(spark: SparkSession, path: str):

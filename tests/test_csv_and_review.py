@@ -95,3 +95,13 @@ def test_large_report_date_is_split_over_files(spark, scratch):
     assert len(files) >= 2 and all(f.startswith("价格异常_规则策略命中7套北京合租房源_pt20240131-") for f in files)
     assert csvio.read_report_files(spark, out, schemas.REPORT, REPORT_HEADERS_ZH).count() == 7
     assert csvio.completed_report_dates(spark, out) == {"20240131"}
+
+
+def test_materialize_counts_empty_and_nonempty(spark):
+    from pricefence.sources.storage import materialize
+
+    empty = spark.createDataFrame([], "a int, b string")
+    table, rows = materialize(empty, "empty")
+    assert rows == 0 and table.count() == 0
+    table, rows = materialize(spark.range(10).withColumnRenamed("id", "a").where("a % 2 = 0"), "even")
+    assert rows == 5 and table.count() == 5
