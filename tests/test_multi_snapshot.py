@@ -48,18 +48,26 @@ def test_backfill_equals_daily_reports_and_restarts(spark, data_dir, scratch):
     assert not os.path.exists(f"{out}/date={partial}/part-00000-left-by-stop.csv")
 
 
-def test_stream_with_late_rows_equals_backfill(spark, data_dir, scratch):
+def test_stream_with_late_rows_and_a_restart_equals_backfill(spark, data_dir, scratch):
     sf = f"{data_dir}/sf0.01"
     src = f"{scratch}/arrivals"
     listings = read_table(spark, sf, "listings").withColumn("_pos", F.monotonically_increasing_id())
-    # deliver in five slices, the last one holding rows of the first snapshot (late rows)
+    # deliver in slices; the last one holds rows of the first snapshot (late rows)
     first_pt = listings.agg(F.min("pt")).first()[0]
     late = listings.where((F.col("pt") == first_pt) & (F.col("_pos") % 5 == 0))
     on_time = listings.join(late.select("_pos"), "_pos", "left_anti")
     on_time = on_time.withColumn("_slice", F.ntile(4).over(Window.orderBy("_pos")))
-    for i in range(1, 5):
-        on_time.where(F.col("_slice") == i).drop("_pos", "_slice").coalesce(1).write.mode("append").parquet(src)
-    late.drop("_pos").coalesce(1).write.mode("append").parquet(src)
+
+    def deliver(df):
+        df.drop("_pos", "_slice").coalesce(1).write.mode("append").parquet(src)
+
+    for i in (1, 2):
+        deliver(on_time.where(F.col("_slice") == i))
+    report_stream(spark, src, sf, f"{scratch}/stream")
+    # the stream stopped; more files arrive, then it restarts from its checkpoint
+    for i in (3, 4):
+        deliver(on_time.where(F.col("_slice") == i))
+    deliver(late)
     streamed = report_stream(spark, src, sf, f"{scratch}/stream")
     batch = backfill.report_backfill(spark, sf, output_dir=f"{scratch}/bf")
     assert diff_multisets(rows(streamed), rows(batch)) is None
