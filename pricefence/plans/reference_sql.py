@@ -455,3 +455,65 @@ SELECT pt, 'area', hdic_city_id, CAST(hdic_bizcircle_id AS VARCHAR), house_numbe
   low_price_bizcircle_beijing, high_price_bizcircle_beijing
 FROM bizcircle_band
 """
+
+
+# The jobs below return decrypted contacts, which DuckDB cannot compute; these state every other
+# column, and tests compare them with the jobs' output without the two contact columns.
+_ENRICHED_COLS = """houseid_url, house_code, rent_unit_code, hdic_city_id, hdic_district_id, hdic_bizcircle_id,
+  hdic_resblock_id, business_id, full_name, apartment_code, main_contacts_name, app_source_brand, brand_name,
+  rent_area, rent_price_listing, app_plat_ctime, app_plat_mtime, app_source_pkid, house_number_brand_beijing,
+  house_number_bizcircle_beijing, high_price_brand_beijing, high_price_bizcircle_beijing,
+  low_price_brand_beijing, low_price_bizcircle_beijing, pt"""
+
+
+def _report_sql(rows: str, city: str = "'北京市'") -> str:
+    return f"""
+SELECT {city} AS city, '合租' AS rental_type, houseid_url AS listing_url, rent_unit_code AS unit_id,
+  full_name AS merchant, brand_name AS brand, apartment_code AS store_id, main_contacts_name AS manager,
+  rent_area AS floor_area, rent_price_listing AS price, low_price_bizcircle_beijing AS area_low,
+  high_price_bizcircle_beijing AS area_high, low_price_brand_beijing AS brand_low,
+  high_price_brand_beijing AS brand_high, price_low_bizcircle_bili AS area_low_ratio,
+  price_high_bizcircle_bili AS area_high_ratio, price_low_brand_bili AS brand_low_ratio,
+  price_high_brand_bili AS brand_high_ratio, house_number_bizcircle_beijing AS area_count,
+  house_number_brand_beijing AS brand_count, app_plat_ctime AS listed_at, app_plat_mtime AS modified_at, pt
+FROM {rows}"""
+
+
+ENRICHED_STRONG_HITS_WITHOUT_CONTACTS_SQL = NEWEST + f"SELECT {_ENRICHED_COLS} FROM enriched"
+
+FENCE_RATIOS_WITHOUT_CONTACTS_SQL = NEWEST + f"""
+SELECT {_ENRICHED_COLS}, price_low_bizcircle_bili, price_high_bizcircle_bili, price_low_brand_bili,
+  price_high_brand_bili
+FROM ratios"""
+
+SEVERE_LOW_HITS_WITHOUT_CONTACTS_SQL = FENCE_RATIOS_WITHOUT_CONTACTS_SQL + """
+WHERE price_low_bizcircle_bili < 0.8 AND price_low_brand_bili < 0.8"""
+
+LOW_PRICE_REPORT_WITHOUT_CONTACTS_SQL = NEWEST + _report_sql("low")
+
+HIGH_PRICE_REPORT_WITHOUT_CONTACTS_SQL = NEWEST + _report_sql(
+    "ratios WHERE price_high_bizcircle_bili > 1 AND price_high_brand_bili > 1")
+
+POSITIVE_FENCE_LOW_REPORT_WITHOUT_CONTACTS_SQL = NEWEST + _report_sql(
+    "low WHERE low_price_brand_beijing > 0 AND low_price_bizcircle_beijing > 0")
+
+REPORT_BACKFILL_WITHOUT_CONTACTS_SQL = EVERY + _report_sql("low")
+
+ALL_CITIES = _scope(False, None)
+
+ALL_CITY_STRONG_HITS_WITHOUT_CONTACTS_SQL = ALL_CITIES + f"SELECT {_ENRICHED_COLS} FROM enriched"
+
+ALL_CITY_LOW_PRICE_REPORT_WITHOUT_CONTACTS_SQL = ALL_CITIES + _report_sql("low", "hdic_city_id")
+
+LISTING_DETAILS_WITHOUT_CONTACTS_SQL = NEWEST + """
+SELECT c.house_code, c.app_source_pkid, c.app_source_brand, m.business_id,
+  m.b_house_or_apartment_code AS apartment_code, b.full_name, b.main_contacts_name, br.name AS brand_name, c.pt
+FROM cand c
+LEFT JOIN code_map m ON m.pt = c.pt AND m.c_rent_unit_code = c.house_code
+LEFT JOIN businesses b ON b.pt = c.pt AND b.id = m.business_id
+LEFT JOIN brands br ON br.pt = c.pt AND br.code = c.app_source_brand
+LEFT JOIN (
+  SELECT * FROM contacts
+  WHERE app_source_brand IS NOT NULL AND app_source_brand NOT IN ('200301001000', '200302002000')
+    AND app_source IS NOT NULL AND app_source <> '200100000001'
+) ct ON ct.pt = c.pt AND ct.house_code = c.house_code"""
