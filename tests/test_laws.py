@@ -139,3 +139,20 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark, data_dir, scr
     qa = jobs.peer_quartiles(spark, src)
     qb = jobs.peer_quartiles(spark, shuffled)
     assert Counter(rows(qa)) == Counter(rows(qb))
+
+
+def test_enriched_contacts_reencrypt_to_stored_values(spark, tables, scratch):
+    hits = jobs.enriched_strong_hits(spark, tables, output_dir=scratch)
+    key = F.lit(SHARED_TABLES_KEY.encode())
+
+    def enc(c):
+        return F.base64(F.aes_encrypt(F.col(c).cast("binary"), key, F.lit("ECB"), F.lit("PKCS")))
+
+    again = hits.where(F.col("contact_number").isNotNull()).select(
+        "pt", "house_code", enc("contact_name").alias("n"), enc("contact_number").alias("p"))
+    stored = spark.read.parquet(f"{tables}/contacts.parquet").select(
+        "pt", "house_code", F.col("contact_name").alias("n"), F.col("contact_number").alias("p"))
+    assert again.count() > 0
+    assert again.join(stored, ["pt", "house_code", "p"], "left_anti").count() == 0
+    named = again.where(F.col("n").isNotNull())
+    assert named.join(stored, ["pt", "house_code", "n"], "left_anti").count() == 0
