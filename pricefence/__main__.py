@@ -1,7 +1,7 @@
 """Command line: the daily report and the backfill.
 
-    python -m pricefence daily --tables DIR --output DIR [--date yyyyMMdd] [--city CODE]
-    python -m pricefence backfill --tables DIR --output DIR [--city CODE]
+    python -m pricefence daily --tables DIR --output DIR [--date yyyyMMdd] [--city CODE] [--ui]
+    python -m pricefence backfill --tables DIR --output DIR [--city CODE] [--ui]
 
 The contact key is read from PRICEFENCE_CONTACT_KEY.  The session's
 spark.checkpoint.dir must name a shared folder when running on a cluster.
@@ -25,9 +25,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--date", default=None, help="run date yyyyMMdd (default: newest snapshot)")
     parser.add_argument("--city", default="110000", help="city code of the peer population")
     parser.add_argument("--url-prefix", default=DEFAULT.url_prefix)
+    parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off for batch runs)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"pricefence-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"pricefence-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     if args.job == "daily":
         from pricefence.plans.jobs import daily_report_run
         for row in daily_report_run(spark, args.tables, date=args.date, city=args.city,
