@@ -39,10 +39,12 @@ def main(argv: list[str] | None = None) -> None:
             print(json.dumps(row.asDict(), ensure_ascii=False))
     else:
         from pricefence.plans.backfill import report_backfill
+        from pricefence.sources.csv import completed_report_dates
         report = report_backfill(spark, args.tables, city=args.city, url_prefix=args.url_prefix,
                                  output_dir=args.output)
-        for row in report.groupBy("pt").count().orderBy("pt").collect():
-            print(json.dumps({"pt": row["pt"], "rows": row["count"]}))
+        counts = {r["pt"][:8]: r["count"] for r in report.groupBy("pt").count().collect()}
+        for date in sorted(completed_report_dates(spark, args.output)):
+            print(json.dumps({"date": date, "rows": counts.get(date, 0)}))
 
 
 if __name__ == "__main__":
