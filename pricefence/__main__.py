@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
 
     builder = SparkSession.builder.appName(f"pricefence-{args.job}")
     if not args.ui:
-        builder = builder.config("spark.ui.enabled", "false")
+        builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     spark = builder.getOrCreate()
     if args.job == "daily":
         from pricefence.plans.jobs import daily_report_run
