@@ -156,3 +156,23 @@ def test_enriched_contacts_reencrypt_to_stored_values(spark, tables, scratch):
     assert again.join(stored, ["pt", "house_code", "p"], "left_anti").count() == 0
     named = again.where(F.col("n").isNotNull())
     assert named.join(stored, ["pt", "house_code", "n"], "left_anti").count() == 0
+
+
+def test_approx_strong_hits_match_brute_force_on_approx_bands(spark, tables):
+    brand = {(r["hdic_city_id"], r["app_source_brand"]): (r["low_price_brand_beijing"], r["high_price_brand_beijing"])
+             for r in jobs.approx_brand_bands(spark, tables).collect()}
+    area = {(r["hdic_city_id"], r["hdic_bizcircle_id"]): (r["low_price_bizcircle_beijing"],
+                                                          r["high_price_bizcircle_beijing"])
+            for r in jobs.approx_area_bands(spark, tables).collect()}
+    expected = Counter()
+    for r in jobs.peer_population(spark, tables).where(F.col("house_status") == "202300000001").collect():
+        p = r["rent_price_listing"]
+        b = brand.get((r["hdic_city_id"], r["app_source_brand"]))
+        a = area.get((r["hdic_city_id"], r["hdic_bizcircle_id"])) if r["hdic_bizcircle_id"] is not None else None
+        if p is None or math.isnan(p) or b is None or a is None:
+            continue
+        if (p < b[0] or p > b[1]) and (p < a[0] or p > a[1]):
+            expected[(r["house_code"], r["app_source_pkid"], p)] += 1
+    got = Counter((r["house_code"], r["app_source_pkid"], r["rent_price_listing"])
+                  for r in jobs.approx_strong_hits(spark, tables).collect())
+    assert got == expected and sum(got.values()) > 0
