@@ -83,7 +83,7 @@ def hit_funnel(run: RuleRun, keys: Sequence[str]) -> DataFrame:
     # population rows carry their candidate flag, so listings are scanned once
     tagged = run.population.select(*keys, F.when(online, F.lit("candidate")).otherwise(F.lit("population"))
                                    .alias("_stage"))
-    for df, name in ((run.strong_hits, "strong_hit_rows"), (run.enriched_strong_hits, "enriched_rows"),
+    for df, name in ((run.stored_hits, "strong_hit_rows"), (run.enriched_strong_hits, "enriched_rows"),
                      (run.low_hits, "low_report_rows")):
         tagged = tagged.unionByName(df.select(*keys, F.lit(name).alias("_stage")))
     s = F.col("_stage")
@@ -99,7 +99,7 @@ def band_coverage(run: RuleRun) -> DataFrame:
         F.lit("cand").alias("_stage"),
         F.col("low_price_brand_beijing").isNotNull().alias("_b"),
         F.col("low_price_bizcircle_beijing").isNotNull().alias("_a"))
-    hits = run.strong_hits.select(F.lit("hit").alias("_stage"), F.lit(False).alias("_b"), F.lit(False).alias("_a"))
+    hits = run.stored_hits.select(F.lit("hit").alias("_stage"), F.lit(False).alias("_b"), F.lit(False).alias("_a"))
     units = run.unit_checked_hits.select(F.lit("unit").alias("_stage"), F.lit(False).alias("_b"),
                                          F.lit(False).alias("_a"))
     s, b, a = F.col("_stage"), F.col("_b"), F.col("_a")

@@ -213,6 +213,11 @@ class RuleRun:
                                         rows, self.cfg.broadcast_rows)
         return materialize(out.select(*HIT_COLUMNS, "rent_unit_code"), "unit_checked_hits")
 
+    @property
+    def stored_hits(self) -> DataFrame:
+        """The strong hits as stored once for this run (same rows as `strong_hits`)."""
+        return self._hits[0]
+
     @property
     def unit_checked_hits(self) -> DataFrame:
         return self._unit_checked[0]
