@@ -343,7 +343,7 @@ def hit_counts_by_area(spark, tables_dir, date=None, city="110000", key=None) ->
 # -- samples and review -------------------------------------------------------------
 
 def review_sample(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None,
-                  n=80, seed=20180704) -> DataFrame:
+                  n=80, seed=42) -> DataFrame:
     """Exactly min(n, rows) low-price report rows drawn under a seed, flagged as sampled."""
     report = _run(spark, tables_dir, date, _cfg(city, url_prefix), key, True).low_price_report()
     picked = review.seeded_sample(report, n, seed)
@@ -357,7 +357,7 @@ def report_flags_columns(df: DataFrame) -> DataFrame:
 
 
 def review_set(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None, n=80,
-               seed=20180704, output_dir=None) -> DataFrame:
+               seed=42, output_dir=None) -> DataFrame:
     """Seeded sample of the report merged with every severe row, with both flags.
 
     Also written as a CSV with the Chinese headers and the two flag headers.
@@ -375,7 +375,7 @@ def review_set(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFI
 
 
 def spot_check_sample(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None,
-                      n=100, seed=20180704) -> DataFrame:
+                      n=100, seed=42) -> DataFrame:
     """A seeded sample of n enriched strong hits, high and low alike."""
     hits = _run(spark, tables_dir, date, _cfg(city, url_prefix), key, True).enriched_strong_hits
     return review.seeded_sample(hits, n, seed).select(*ENRICHED_COLUMNS)
