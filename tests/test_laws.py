@@ -176,3 +176,16 @@ def test_approx_strong_hits_match_brute_force_on_approx_bands(spark, tables):
     got = Counter((r["house_code"], r["app_source_pkid"], r["rent_price_listing"])
                   for r in jobs.approx_strong_hits(spark, tables).collect())
     assert got == expected and sum(got.values()) > 0
+
+
+def test_sweep_counts_never_rise_with_min_width(spark, tables):
+    rows = {(r["k"], r["min_width"]): r for r in jobs.band_parameter_sweep(spark, tables).collect()}
+    assert len(rows) == 9
+    for k in (0.5, 1.0, 1.5):
+        for lo, hi in ((0.0, 300.0), (300.0, 600.0)):
+            for col in ("brand_bands", "area_bands", "strong_hit_rows"):
+                assert rows[(k, hi)][col] <= rows[(k, lo)][col]
+    base = rows[(0.5, 300.0)]
+    assert base["brand_bands"] == jobs.brand_bands(spark, tables).count()
+    assert base["area_bands"] == jobs.area_bands(spark, tables).count()
+    assert base["strong_hit_rows"] == jobs.strong_hits(spark, tables).count()
