@@ -105,3 +105,11 @@ def test_materialize_counts_empty_and_nonempty(spark):
     assert rows == 0 and table.count() == 0
     table, rows = materialize(spark.range(10).withColumnRenamed("id", "a").where("a % 2 = 0"), "even")
     assert rows == 5 and table.count() == 5
+
+
+def test_overlap_and_severe_only_by_identity(spark):
+    rows = review.with_row_identity(spark.createDataFrame([("a", 0.9), ("b", 0.5), ("c", 0.7)], "id string, r double"))
+    sample = rows.where(F.col("id").isin("a", "b"))
+    severe = rows.where(F.col("r") < 0.8)
+    assert sorted(r["id"] for r in review.review_overlap(sample, severe).collect()) == ["b"]
+    assert sorted(r["id"] for r in review.severe_only(sample, severe).collect()) == ["c"]
