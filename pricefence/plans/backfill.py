@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from pricefence.config import LABELS, REPORT_HEADERS_ZH
 from pricefence.operators import history
-from pricefence.plans.jobs import URL_PREFIX, _cfg, _out, _write_partitioned
+from pricefence.plans.jobs import URL_PREFIX, _cfg, _out
 from pricefence.plans.rental import ENRICHED_COLUMNS, RuleRun
 from pricefence.functions.crypto import resolve_key
 from pricefence.sources import csv as csvio
 from pricefence.sources import schemas, storage
+from pricefence.sources.storage import write_snapshots
 from pricefence.sources.snapshot import Tables, latest_snapshot, snapshot_keys
 
 
@@ -49,7 +50,8 @@ def band_history(spark: SparkSession, tables_dir: str, city="110000", output_dir
     run = RuleRun(spark, tables, None, _cfg(city))
     long = history.stack_bands(run.brand_bands, run.area_bands)
     cols = ["pt", "band_kind", "hdic_city_id", "group_code", "house_number", "q1", "q3", "low", "high"]
-    table = _write_partitioned(long.select(*cols[1:], "pt"), f"{_out(spark, output_dir, 'band_history')}/bands")
+    table = write_snapshots(long.select(*cols[1:], "pt"), f"{_out(spark, output_dir, 'band_history')}/bands",
+                            run.snapshot_pts)
     return table.select(*cols)
 
 

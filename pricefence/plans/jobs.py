@@ -27,7 +27,7 @@ from pricefence.plans.rental import (
 from pricefence.sources import csv as csvio
 from pricefence.sources import schemas
 from pricefence.sources.snapshot import Tables, latest_snapshot, snapshot_key
-from pricefence.sources.storage import run_folder
+from pricefence.sources.storage import run_folder, write_snapshots
 
 URL_PREFIX = DEFAULT.url_prefix
 
@@ -47,18 +47,6 @@ def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir.rstrip("/") if output_dir else run_folder(spark, job)
 
 
-def _write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Writes `df` as a table partitioned by pt, replacing only the snapshots present.
-
-    The rebalance hint lets adaptive execution size the files of each
-    snapshot: large ones are split, small ones are not scattered over
-    thousands of tasks.
-    """
-    (df.hint("rebalance", "pt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pt").format(fmt).save(path))
-    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
-
-
 # -- population and statistics ----------------------------------------------
 
 def peer_population(spark, tables_dir, date=None, city="110000") -> DataFrame:
@@ -94,8 +82,9 @@ def _bands_job(spark, tables_dir, date, city, output_dir, kind, quartiles="cdf")
     run = _run(spark, tables_dir, date, _cfg(city, quartiles=quartiles))
     bands = run.brand_bands if kind == "brand" else run.area_bands
     cols = BRAND_BAND_COLUMNS if kind == "brand" else AREA_BAND_COLUMNS
-    table = _write_partitioned(bands.select(*cols, "pt"), f"{_out(spark, output_dir, 'bands')}/{kind}_bands")
-    return table.where(F.col("pt").isin(run.snapshot_pts)).select(*cols)
+    table = write_snapshots(bands.select(*cols, "pt"), f"{_out(spark, output_dir, 'bands')}/{kind}_bands",
+                            run.snapshot_pts)
+    return table.select(*cols)
 
 
 def brand_bands(spark, tables_dir, date=None, city="110000", output_dir=None) -> DataFrame:
@@ -166,10 +155,10 @@ def contact_decrypt_failures(spark, tables_dir, date=None, key=None, output_dir=
     stored = tables.contacts.where(F.col("pt") == pt)
     keys = contact_key_frame(spark, resolve_key(key), [pt])
     out = _out(spark, output_dir, "contacts")
-    _write_partitioned(decrypt_columns(stored, ["contact_name", "contact_number"], keys),
-                       f"{out}/decrypted_contacts")
-    return _write_partitioned(_failures(stored, keys), f"{out}/contact_decrypt_failures").where(
-        F.col("pt") == pt).select("house_code", "column_name", "ciphertext", "pt")
+    write_snapshots(decrypt_columns(stored, ["contact_name", "contact_number"], keys),
+                    f"{out}/decrypted_contacts", [pt])
+    return write_snapshots(_failures(stored, keys), f"{out}/contact_decrypt_failures", [pt]).select(
+        "house_code", "column_name", "ciphertext", "pt")
 
 
 def listing_details(spark, tables_dir, date=None, city="110000", key=None) -> DataFrame:
@@ -265,8 +254,7 @@ def enriched_strong_hits(spark, tables_dir, date=None, city="110000", url_prefix
     """
     run = _run(spark, tables_dir, date, _cfg(city, url_prefix), key, True)
     path = f"{_out(spark, output_dir, 'enriched_hits')}/enriched_strong_hits"
-    table = _write_partitioned(run.enriched_strong_hits, path)
-    return table.where(F.col("pt").isin(run.snapshot_pts)).select(*ENRICHED_COLUMNS)
+    return write_snapshots(run.enriched_strong_hits, path, run.snapshot_pts).select(*ENRICHED_COLUMNS)
 
 
 def fence_ratios(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None) -> DataFrame:

@@ -82,3 +82,23 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, d = hadoop_fs(spark, dst)
     if not fs.rename(s, d):
         raise IOError(f"could not move {src} to {dst}")
+
+
+def write_snapshots(df: DataFrame, path: str, pts, fmt: str = "parquet") -> DataFrame:
+    """Writes `df` as a table partitioned by pt, replacing exactly the snapshots `pts`; returns them.
+
+    Snapshots with rows are replaced by dynamic partition overwrite; a
+    snapshot left with no rows has its folder replaced by an empty file, so a
+    re-run never keeps stale rows.  The rebalance hint lets adaptive
+    execution size the files of each snapshot.
+    """
+    spark = df.sparkSession
+    pts = sorted(set(pts))
+    present = {r["pt"] for r in df.groupBy("pt").count().collect()}
+    (df.hint("rebalance", "pt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("pt").format(fmt).save(path))
+    data_schema = df.drop("pt").schema
+    for pt in pts:
+        if pt not in present:
+            spark.createDataFrame([], data_schema).write.mode("overwrite").format(fmt).save(f"{path}/pt={pt}")
+    return spark.read.schema(df.schema).format(fmt).load(path).where(F.col("pt").isin(pts))

@@ -10,8 +10,8 @@ rows of later snapshots.  A report depends on all of its snapshot's rows
 2. recomputes, from every landed row of batches up to this one, the reports
    of only the snapshots that this batch touched, reading the other tables
    at those snapshots;
-3. replaces those snapshots in the report table (dynamic partition
-   overwrite), so no superseded version of a snapshot's report survives.
+3. replaces exactly those snapshots in the report table, an empty report
+   included, so no superseded version of a snapshot's report survives.
 
 Progress lives in the stream checkpoint, so a restart resumes at the first
 uncommitted batch and redoes it.
@@ -30,6 +30,7 @@ from pricefence.functions.crypto import resolve_key
 from pricefence.plans.rental import RuleRun
 from pricefence.sources import schemas
 from pricefence.sources.snapshot import Tables
+from pricefence.sources.storage import write_snapshots
 
 
 def _process_batch(spark: SparkSession, tables: Tables, landing: str, reports: str, cfg: RuleConfig, key):
@@ -45,8 +46,7 @@ def _process_batch(spark: SparkSession, tables: Tables, landing: str, reports: s
                   .parquet(landing)
                   .where(F.col("pt").isin(touched) & (F.col("batch") <= int(batch_id))).drop("batch"))
         run = RuleRun(spark, replace(tables, listings=landed), [pt[:8] for pt in touched], cfg, key, LABELS)
-        (run.low_price_report().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pt").parquet(reports))
+        write_snapshots(run.low_price_report(), reports, touched)
 
     return handle
 

@@ -113,3 +113,16 @@ def test_overlap_and_severe_only_by_identity(spark):
     severe = rows.where(F.col("r") < 0.8)
     assert sorted(r["id"] for r in review.review_overlap(sample, severe).collect()) == ["b"]
     assert sorted(r["id"] for r in review.severe_only(sample, severe).collect()) == ["c"]
+
+
+def test_snapshot_table_rerun_drops_stale_rows(spark, scratch):
+    from pricefence.sources.storage import write_snapshots
+
+    path = f"{scratch}/snap"
+    two = spark.createDataFrame([(1, "20240130000000"), (2, "20240131000000")], "v int, pt string")
+    assert write_snapshots(two, path, ["20240130000000", "20240131000000"]).count() == 2
+    # the second snapshot is re-run and now has no rows; the first is untouched
+    none = spark.createDataFrame([], "v int, pt string")
+    assert write_snapshots(none, path, ["20240131000000"]).count() == 0
+    left = spark.read.parquet(path).collect()
+    assert [(r["v"], str(r["pt"])) for r in left] == [(1, "20240130000000")]
