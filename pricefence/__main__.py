@@ -23,10 +23,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding the six input tables")
     parser.add_argument("--output", required=True, help="folder for exports and report files")
     parser.add_argument("--date", default=None, help="run date yyyyMMdd (default: newest snapshot)")
-    parser.add_argument("--city", default="110000", help="city code of the peer population")
+    parser.add_argument("--city", default="110000", help="city code of the peer population, or 'all'")
     parser.add_argument("--url-prefix", default=DEFAULT.url_prefix)
     parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off for batch runs)")
     args = parser.parse_args(argv)
+    city = None if args.city == "all" else args.city
 
     builder = SparkSession.builder.appName(f"pricefence-{args.job}")
     if not args.ui:
@@ -34,13 +35,13 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
     if args.job == "daily":
         from pricefence.plans.jobs import daily_report_run
-        for row in daily_report_run(spark, args.tables, date=args.date, city=args.city,
+        for row in daily_report_run(spark, args.tables, date=args.date, city=city,
                                     url_prefix=args.url_prefix, output_dir=args.output).collect():
             print(json.dumps(row.asDict(), ensure_ascii=False))
     else:
         from pricefence.plans.backfill import report_backfill
         from pricefence.sources.csv import completed_report_dates
-        report = report_backfill(spark, args.tables, city=args.city, url_prefix=args.url_prefix,
+        report = report_backfill(spark, args.tables, city=city, url_prefix=args.url_prefix,
                                  output_dir=args.output)
         counts = {r["pt"][:8]: r["count"] for r in report.groupBy("pt").count().collect()}
         for date in sorted(completed_report_dates(spark, args.output)):

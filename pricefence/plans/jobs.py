@@ -390,7 +390,9 @@ def daily_report_run(spark, tables_dir, date=None, city="110000", url_prefix=URL
     csvio.export_hits(run.enriched_strong_hits, export)
     back = csvio.read_hits(spark, export, schemas.ENRICHED_HITS)
     low = detect.low_price_hits(detect.fence_ratios(back), run.cfg.low_ratio)
-    csvio.write_report_files(report_columns(low, run.labels), f"{out}/report", REPORT_HEADERS_ZH, [date])
+    city_column = "hdic_city_id" if run.cfg.city is None else None
+    csvio.write_report_files(report_columns(low, run.labels, city_column), f"{out}/report", REPORT_HEADERS_ZH,
+                             [date])
     written = csvio.read_report_files(spark, f"{out}/report", schemas.REPORT, REPORT_HEADERS_ZH, [date])
     return csvio.report_manifest(written, date)
 

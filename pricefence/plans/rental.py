@@ -269,8 +269,13 @@ class RuleRun:
     def severe_hits(self) -> DataFrame:
         return detect.severe_low_hits(self.fence_ratios, self.cfg.severe_ratio)
 
+    @property
+    def _city_column(self) -> str | None:
+        """With no single city, the report's city column holds each row's city code."""
+        return "hdic_city_id" if self.cfg.city is None else None
+
     def low_price_report(self, city_column: str | None = None) -> DataFrame:
-        return report_columns(self.low_hits, self.labels, city_column)
+        return report_columns(self.low_hits, self.labels, city_column or self._city_column)
 
     def high_price_report(self) -> DataFrame:
-        return report_columns(detect.high_price_hits(self.fence_ratios, 1.0), self.labels)
+        return report_columns(detect.high_price_hits(self.fence_ratios, 1.0), self.labels, self._city_column)
