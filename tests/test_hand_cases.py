@@ -170,3 +170,24 @@ def test_duplicate_rows_stay_duplicated(spark):
     run2 = run_for(spark, rows, units=[(r[7], 2, PT) for r in unique], code_map=code_map + code_map[:1],
                    contacts=contacts)
     assert prices(run2.low_price_report(), "price").count(600) == 4
+
+
+def test_listing_url_counts_characters_not_bytes(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from pricefence.functions.urls import listing_url
+
+    prefix = "http://m.example.com/"
+
+    def expected(code):
+        return "" if code is None or code == "" else f"{prefix}{code[:2]}/zufang/{code}.html"
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.text(min_size=0, max_size=6)), min_size=1, max_size=20))
+    def check(codes):
+        df = spark.createDataFrame([(c,) for c in codes], "c string")
+        got = [r[0] for r in df.select(listing_url("c", prefix)).collect()]
+        assert got == [expected(c) for c in codes]
+
+    check()
