@@ -9,8 +9,10 @@ It depends only on the multiset of values, never on partitioning or order.
 Distributed plan:
 1. `value_counts`: (group, value) -> weight, with map-side partial
    aggregation, so rows shrink to distinct values before the shuffle.
-2. Distinct values are cut into coarse, order-preserving buckets
-   (floor(value / bucket_width)).  Running counts are computed inside
+2. Distinct values are cut into coarse, order-preserving buckets that do
+   not depend on the value's unit: about `resolution` buckets per e-fold of
+   |value| (0.5% of relative range each by default), mirrored for negative
+   values, with zero alone between them.  Running counts are computed inside
    (group, bucket) windows, so a hot group's values are spread over many
    tasks, and bucket offsets come from a small per-group window over bucket
    totals (one row per bucket).
@@ -27,7 +29,19 @@ from pyspark.sql import functions as F
 from pricefence.operators.joins import join_null_safe
 
 X, W = "_x", "_w"
-DEFAULT_BUCKET_WIDTH = 50.0
+DEFAULT_RESOLUTION = 200.0
+
+
+def value_bucket(x, resolution: float = DEFAULT_RESOLUTION):
+    """Order-preserving bucket id of a double: negatives < zero (bucket 0) < positives.
+
+    The natural log is monotone, so equal or larger |x| never gets a smaller
+    magnitude bucket; the offset keeps every magnitude bucket above zero.
+    """
+    offset = int(750 * resolution) + 1
+    mag = F.floor(F.least(F.log(F.abs(x)) * F.lit(float(resolution)), F.lit(1e15))) + F.lit(offset)
+    # a NULL value stays in the NULL bucket
+    return F.when(x > 0, mag).when(x < 0, -mag).when(x == 0, F.lit(0).cast("long"))
 
 
 def clean_value(value: str):
@@ -44,7 +58,7 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def quartiles_from_counts(counts: DataFrame, keys: Sequence[str],
                           probs: Sequence[float] = (0.25, 0.75),
                           names: Sequence[str] = ("q1", "q3"),
-                          bucket_width: float = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                          resolution: float = DEFAULT_RESOLUTION) -> DataFrame:
     """(keys, house_number, price_count, q...) for groups with at least one non-NULL value.
 
     `counts` may hold a NULL value per group (its missing or NaN rows): it
@@ -53,7 +67,7 @@ def quartiles_from_counts(counts: DataFrame, keys: Sequence[str],
     distinct values only, so the raw rows are read and shuffled once.
     """
     keys = list(keys)
-    vc = counts.withColumn("_b", F.floor(F.col(X) / F.lit(bucket_width)))
+    vc = counts.withColumn("_b", value_bucket(F.col(X), resolution))
 
     per_bucket = vc.groupBy(*keys, "_b").agg(F.sum(W).alias("_bw"), F.max(X).alias("_bmax"))
     over_group = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_b"))
@@ -102,9 +116,9 @@ def quartiles_from_counts(counts: DataFrame, keys: Sequence[str],
 def interpolated_quartiles(df: DataFrame, keys: Sequence[str], value: str,
                            probs: Sequence[float] = (0.25, 0.75),
                            names: Sequence[str] = ("q1", "q3"),
-                           bucket_width: float = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                           resolution: float = DEFAULT_RESOLUTION) -> DataFrame:
     """Quartiles of `value` per group of `keys`; NULL and NaN values are left out."""
-    return quartiles_from_counts(value_counts(df, keys, value), keys, probs, names, bucket_width)
+    return quartiles_from_counts(value_counts(df, keys, value), keys, probs, names, resolution)
 
 
 def approx_quartiles(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10000,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from pricefence.operators.quartiles import approx_quartiles, interpolated_quartiles
@@ -26,10 +27,10 @@ def brute(values, p):
     raise AssertionError
 
 
-def quartiles(spark, groups, partitions=4, width=50.0):
+def quartiles(spark, groups, partitions=4, resolution=200.0):
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v double").repartition(partitions)
-    out = interpolated_quartiles(df, ["g"], "v", bucket_width=width).collect()
+    out = interpolated_quartiles(df, ["g"], "v", resolution=resolution).collect()
     return {r["g"]: (r["q1"], r["q3"], r["price_count"]) for r in out}
 
 
@@ -61,9 +62,9 @@ values = st.lists(st.one_of(st.integers(-5, 400).map(lambda i: float(i * 10)),
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.dictionaries(st.sampled_from(["a", "b", "c"]), values, min_size=1), st.sampled_from([1.0, 50.0, 1e9]))
-def test_matches_brute_force_for_any_bucket_width(spark, groups, width):
-    got = quartiles(spark, groups, 3, width)
+@given(st.dictionaries(st.sampled_from(["a", "b", "c"]), values, min_size=1), st.sampled_from([0.01, 200.0, 1e4]))
+def test_matches_brute_force_for_any_bucket_resolution(spark, groups, resolution):
+    got = quartiles(spark, groups, 3, resolution)
     for g, vals in groups.items():
         q1, q3, n = got[g]
         assert n == len(vals)
@@ -82,3 +83,15 @@ def test_approx_quartiles_stay_within_rank_error(spark):
         a = max(1, math.floor((p - 0.01) * n))
         b = min(n, math.ceil((p + 0.01) * n))
         assert ys[a - 1] <= q <= ys[b - 1]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=2, max_size=60))
+def test_buckets_preserve_order(spark, xs):
+    from pricefence.operators.quartiles import value_bucket
+
+    df = spark.createDataFrame([(float(x),) for x in xs], "x double")
+    pairs = sorted((r["x"], r["b"]) for r in df.select("x", value_bucket(F.col("x")).alias("b")).collect())
+    buckets = [b for _, b in pairs]
+    assert buckets == sorted(buckets)
+    assert all((b == 0) == (x == 0) for x, b in pairs)
