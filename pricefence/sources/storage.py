@@ -1,13 +1,12 @@
 """Shared working folders and lineage cuts.
 
 Intermediate tables go under the folder the cluster names in
-`spark.checkpoint.dir`, which every executor can reach.  Only a local
-session without that setting gets a fresh private folder of its own.
+`spark.checkpoint.dir`, which every executor can reach.  A session without
+that setting uses a folder of its SQL warehouse, which is shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set one only for local sessions."""
+    """The session's shared checkpoint folder, or one in the warehouse where none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -24,9 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return str(sc.getCheckpointDir() or configured)
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="pricefence-"))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
     return str(sc.getCheckpointDir())
 
 
