@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefence.llm.texts import read_documents
+from pricefence.llm.texts import let, read_documents
 from pricefence.operators.joins import join_small
 from pricefence.sources.storage import materialize
 
@@ -75,8 +75,8 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, key: str = "doc
 
     rows = docs.select(F.col(key).alias("key"), slotted_words(F.col(text)).alias("words"))
     rows = rows.select("key", _template(F.col("words")).alias("template"))
-    probes = rows.select("key", F.explode(F.transform(
-        _starts(F.col("template"), STRIDE), lambda at: F.xxhash64(F.slice("template", at, WINDOW)))).alias("window"))
+    probes = rows.select("key", F.explode(let(F.col("template"), lambda words: F.transform(
+        _starts(words, STRIDE), lambda at: F.xxhash64(F.slice(words, at, WINDOW))))).alias("window"))
     suspects, n_suspects = materialize(
         join_small(probes, wanted.select("window").distinct(), n_wanted, BROADCAST_ROWS, "window", "left_semi")
         .select("key").distinct(), "suspects")

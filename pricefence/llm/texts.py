@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Characters of text that one step holds as Python objects.
 STEP_CHARS = 1 << 20
@@ -19,6 +20,16 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once per row.
+
+    The optimizer may put a column's definition in its place.  Inside a
+    function that runs for each element of an array, that would compute it anew
+    for every element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def safe_parts(text: str, size: int = STEP_CHARS) -> Iterator[str]:
     """`text` in parts of about `size` characters, cut only before a lone space.
 
