@@ -54,11 +54,18 @@ def _starts(words: Column, stride: int) -> Column:
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """All windows of `texts` (key, words, template) with the values of their slots."""
-    at = texts.select(key, "words", "template", F.explode(_starts(F.col("template"), 1)).alias("at"))
-    slots = F.filter(F.slice("words", F.col("at"), WINDOW), lambda w: w.rlike(f"^[{_SLOTS}]"))
-    rows = at.select(key, "at", F.xxhash64(F.slice("template", F.col("at"), WINDOW)).alias("window"), slots.alias("slots"))
-    return rows.where(F.size("slots") <= WINDOW - MIN_LITERAL)
+    """All windows of `texts` (key, words) with the values of their slots.
+
+    Only the windows leave the row that holds the text, not the text with each of them.
+    """
+    def cut(text: Column) -> Column:
+        slots = lambda at: F.filter(F.slice(text["words"], at, WINDOW), lambda w: w.rlike(f"^[{_SLOTS}]"))
+        return F.transform(_starts(text["template"], 1), lambda at: F.struct(
+            at.alias("at"), F.xxhash64(F.slice(text["template"], at, WINDOW)).alias("window"), slots(at).alias("slots")))
+
+    both = let(F.col("words"), lambda words: F.struct(words.alias("words"), _template(words).alias("template")))
+    return (texts.select(key, F.explode(let(both, cut)).alias("cut")).select(key, "cut.*")
+            .where(F.size("slots") <= WINDOW - MIN_LITERAL))
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -70,7 +77,6 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, key: str = "doc
     texts and items of fewer than eight words match nothing.
     """
     items = benchmark.select(F.col(item).alias("item"), slotted_words(F.col(item_text)).alias("words"))
-    items = items.withColumn("template", _template(F.col("words")))
     wanted, n_wanted = materialize(_windows(items, "item").distinct(), "benchmark_windows")
 
     rows = docs.select(F.col(key).alias("key"), slotted_words(F.col(text)).alias("words"))
@@ -84,7 +90,6 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, key: str = "doc
     texts = join_small(docs.select(F.col(key).alias("key"), F.col(text).alias("text")),
                        suspects, n_suspects, BROADCAST_ROWS, "key", "left_semi")
     texts = texts.select("key", slotted_words(F.col("text")).alias("words"))
-    texts = texts.withColumn("template", _template(F.col("words")))
     found = _windows(texts, "key").select("key", "window", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
     pairs = F.arrays_zip(F.col("slots").alias("theirs"), F.col("doc_slots").alias("ours"))
     lined_up = (join_small(found, wanted, n_wanted, BROADCAST_ROWS, "window")
