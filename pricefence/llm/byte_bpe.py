@@ -14,18 +14,22 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from pricefence.llm.texts import read_documents, text_steps
+from pricefence.llm.texts import STEP_CHARS, read_documents, safe_parts
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 # How texts are cut into pieces before merging, as the rank file requires.
@@ -55,34 +59,74 @@ class MergeTransducer:
     states are dropped and built anew, which bounds memory.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000) -> None:
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.starts = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.fits: dict[tuple[int | None, int], bool] = {}
+        self.parts: dict[int, tuple[int, int] | None] = {}
+        self.fits: dict[tuple[int, int], bool] = {}
         self._reset()
 
     def _reset(self) -> None:
+        """Starts with one state.  The old ones refer to each other, so they need a collection to go."""
+        self.start = None
+        self.states = {}
+        gc.collect()
         self.start = _State(None, ((b"", ()),))
         self.states = {(None, self.start.open): self.start}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The encoding by its definition: join the neighbours of lowest rank until none join."""
+    def merge(self, piece: bytes, below: int | None = None) -> list[int]:
+        """The encoding by its definition: join the neighbours of lowest rank until none join.
+
+        `below` leaves out the merges from that rank on.
+        """
+        ranks, none = self.ranks, len(self.ranks) + 1 if below is None else below
         parts = [piece[i:i + 1] for i in range(len(piece))]
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if parts[at] + parts[at + 1] not in self.ranks:
+            joined = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+            lowest = min(joined)
+            if lowest >= none:
                 break
+            at = joined.index(lowest)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return [ranks[p] for p in parts]
+
+    def _parts_of(self, token: int) -> tuple[int, int] | None:
+        """The two tokens that `token` is merged from; None for a byte or for one that no merge reaches."""
+        if token not in self.parts:
+            found = self.merge(self.bytes_of[token], token)
+            self.parts[token] = (found[0], found[1]) if len(found) == 2 else None
+        return self.parts[token]
 
     def _follows(self, last: int | None, token: int) -> bool:
+        """Whether `token` may stand after `last`: no merge joins bytes of both.
+
+        Merges are undone from the latest on.  At each point in time the two
+        tokens that touch must have no merge due before either is merged
+        further.  Of equal merges the left one comes first.
+        """
+        if len(self.bytes_of[token]) > 1 and self._parts_of(token) is None:
+            return False
+        if last is None:
+            return True
         known = self.fits.get((last, token))
-        if known is None:
-            pair = [token] if last is None else [last, token]
-            known = self.merge(b"".join(self.bytes_of[t] for t in pair)) == pair
-            self.fits[last, token] = known
-        return known
+        if known is not None:
+            return known
+        left, right, due = last, token, len(self.ranks) + 1
+        while True:
+            if self.ranks.get(self.bytes_of[left] + self.bytes_of[right], due) < due:
+                fits = False
+                break
+            of_left, of_right = self._parts_of(left), self._parts_of(right)
+            if of_left is None and of_right is None:
+                fits = True
+                break
+            if of_right is None or of_left is not None and left > right:
+                due, left = left, of_left[1]
+            else:
+                due, right = right + 1, of_right[0]
+        self.fits[last, token] = fits
+        return fits
 
     def _step(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         still_open, whole = [], None
@@ -94,8 +138,11 @@ class MergeTransducer:
             if read in self.starts:
                 still_open.append((read, path))
         still_open.append((b"", whole))
-        paths = [path for _, path in still_open]
-        shared = len(os.path.commonprefix(paths))
+        shared = len(whole)
+        for _, path in still_open:
+            shared = min(shared, len(path))
+            while path[:shared] != whole[:shared]:
+                shared -= 1
         emitted = whole[:shared]
         last = emitted[-1] if emitted else state.last
         key = (last, tuple((read, path[shared:]) for read, path in still_open))
@@ -112,7 +159,7 @@ class MergeTransducer:
             return (token,)
         if len(self.states) > self.max_states:
             self._reset()
-        if len(self.fits) > 4 * self.max_states:
+        if len(self.fits) > 2 * self.max_states:
             self.fits = {}
         state, out = self.start, []
         for byte in piece:
@@ -128,68 +175,84 @@ class PieceTokens(dict):
     def __init__(self, transducer: MergeTransducer, limit: int = 300_000) -> None:
         super().__init__()
         self.transducer, self.limit = transducer, limit
+        self.pieces = regex.compile(SPLIT_PATTERN)
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= self.limit:
-            self.clear()
         tokens = self[piece] = self.transducer.encode(piece.encode("utf-8", "surrogatepass"))
         return tokens
 
+    def encode(self, text: str) -> array:
+        """Token ids of a whole text."""
+        if len(self) >= self.limit:
+            self.clear()
+        ids = array("i")
+        for part in safe_parts(text):
+            ids.extend(chain.from_iterable(map(self.__getitem__, self.pieces.findall(part))))
+        return ids
 
-def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
-    """A rank file's content for every task; `path` defaults to `byte_bpe_50k.tiktoken` in $TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ[TOKENIZER_DIR], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
-        return spark.sparkContext.broadcast(file.read())
-
-
-def encode(ranks: Broadcast[str], text: Column | str) -> Column:
-    """Token ids of each whole text; a NULL or empty text has none."""
-    @F.arrow_udf("array<int>")
-    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = PieceTokens(MergeTransducer(parse_ranks(ranks.value)))
-        pieces = regex.compile(SPLIT_PATTERN)
-        for texts in batches:
-            ids, sizes = array("i"), [0] * len(texts)
-            for step in text_steps(texts):
-                for row, part in step:
-                    before = len(ids)
-                    ids.extend(chain.from_iterable(map(tokens.__getitem__, pieces.findall(part))))
-                    sizes[row] += len(ids) - before
-            ends = array("i", [0])
-            for size in sizes:
-                ends.append(ends[-1] + size)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
-    return to_ids(text)
+@lru_cache(maxsize=1)
+def worker_tokens(ranks: str) -> PieceTokens:
+    """The encoder of this Python worker, which keeps what it has learned from one task to the next."""
+    return PieceTokens(MergeTransducer(parse_ranks(ranks)))
 
 
-def decode(ranks: Broadcast[str], ids: Column | str) -> Column:
-    """The text of each list of token ids.
+def decode(ids: array, bytes_of: dict[int, bytes]) -> str:
+    """The text of a list of token ids.
 
     Bytes go through an incremental UTF-8 decoder a few thousand tokens at a
     time, so characters may be spread over tokens.  Bytes that form no
     character become U+FFFD.
     """
-    @F.arrow_udf("string")
-    def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: piece for piece, rank in parse_ranks(ranks.value).items()}.__getitem__
-        for lists in batches:
-            texts = []
-            for one in lists:
-                reader, parts = codecs.getincrementaldecoder("utf-8")("replace"), []
-                values = one.values if one.is_valid else []
-                for at in range(0, len(values), 8192):
-                    parts.append(reader.decode(b"".join(map(token, values[at:at + 8192].to_pylist()))))
-                texts.append("".join(parts) + reader.decode(b"", True))
-            yield pa.array(texts, pa.string())
-
-    return to_text(ids)
+    reader, parts = codecs.getincrementaldecoder("utf-8")("replace"), []
+    for at in range(0, len(ids), 8192):
+        parts.append(reader.decode(b"".join(map(bytes_of.__getitem__, ids[at:at + 8192]))))
+    return "".join(parts) + reader.decode(b"", True)
+
+
+def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
+    """A rank file's content for every task; `path` defaults to `byte_bpe_50k.tiktoken` in $TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ[TOKENIZER_DIR], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
+        return spark.sparkContext.broadcast(file.read())
 
 
 def encode_and_decode(docs: DataFrame, ranks: Broadcast[str], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each row `key`, its token `ids`, and the text `decoded` from them."""
-    encoded = docs.select(F.col(key), encode(ranks, text).alias("ids"))
-    return encoded.select(key, "ids", decode(ranks, "ids").alias("decoded"))
+    """For each row `key`, its token `ids`, and the text `decoded` from them.
+
+    A NULL or empty text has no ids.  Rows leave in batches of about a million
+    characters, so a task never holds the ids of a whole batch of texts.
+    """
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = worker_tokens(ranks.value)
+        gc.disable()  # states and tokens are kept on purpose, and looking through them takes half of the time
+        try:
+            for batch in batches:
+                keys, ids, texts, held = [], [], [], 0
+                for one, value in zip(batch.column("key"), batch.column("text")):
+                    found = tokens.encode(value.as_py() or "")
+                    keys.append(one.as_py())
+                    ids.append(pa.array(found, pa.int32()))
+                    texts.append(decode(found, tokens.transducer.bytes_of))
+                    held += len(texts[-1])
+                    if held >= STEP_CHARS:
+                        yield result(keys, ids, texts)
+                        keys, ids, texts, held = [], [], [], 0
+                if keys:
+                    yield result(keys, ids, texts)
+        finally:
+            gc.enable()
+
+    def result(keys: list, ids: list[pa.Array], texts: list[str]) -> pa.RecordBatch:
+        ends = np.cumsum([0, *map(len, ids)])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(ids))
+        return pa.RecordBatch.from_arrays([pa.array(keys, key_type), lists, pa.array(texts, pa.string())],
+                                          names=["key", "ids", "decoded"])
+
+    kind = docs.schema[key].dataType
+    key_type = to_arrow_type(kind)
+    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+            .mapInArrow(convert, f"key {kind.simpleString()}, ids array<int>, decoded string")
+            .withColumnRenamed("key", key))
 
 
 def token_digests(encoded: DataFrame, key: str = "doc_id") -> DataFrame:

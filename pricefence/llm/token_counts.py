@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
@@ -57,6 +58,12 @@ class WordTokens:
         return (map(known.__getitem__, w) for w in words)
 
 
+@lru_cache(maxsize=1)
+def worker_words(tokenizer_json: str, keep: Callable[[list[int]], Any]) -> WordTokens:
+    """The words of this Python worker, which keeps them from one task to the next."""
+    return WordTokens(tokenizer_json, keep)
+
+
 def share_tokenizer(spark: SparkSession, path: str | None, name: str) -> Broadcast[str]:
     """A tokenizer file's content for every task; `path` defaults to `name` in $TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ[TOKENIZER_DIR], name), encoding="utf-8") as file:
@@ -71,7 +78,7 @@ def count_tokens(tokenizer_json: Broadcast[str], text: Column | str) -> Column:
     """
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sizes = WordTokens(tokenizer_json.value, len)
+        sizes = worker_words(tokenizer_json.value, len)
         for texts in batches:
             totals = [0] * len(texts)
             for step in text_steps(texts):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricefence.llm.texts import read_documents, text_steps
-from pricefence.llm.token_counts import WordTokens, share_tokenizer
+from pricefence.llm.token_counts import share_tokenizer, worker_words
 from pricefence.sources.storage import run_folder
 
 BLOCK_IDS = 1 << 20
@@ -207,7 +207,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: Broadcast[str], path: str
     and holds a block at a time.  A block ends with the document that fills it.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_json.value, tuple)
+        tokens = worker_words(tokenizer_json.value, tuple)
         part, block = TaskContext.get().partitionId(), 0
         ids, keys, sizes = array("I"), [], []
 
