@@ -1,12 +1,12 @@
 """Delimited-text sinks and sources.
 
-Hit exports round-trip exactly: fields are quoted RFC-4180 style (quotes
-doubled), outer spaces kept, NULL written as `\\N` so it stays apart from an
-empty string, and the read-back uses the declared schema (never inferred),
-so phone numbers keep their leading zeros.
+Text round-trips exactly: fields are quoted RFC-4180 style (quotes doubled),
+outer spaces kept, and NULL is an empty field while an empty string is `""`.
+The read-back uses the declared schema (never inferred), so phone numbers keep
+their leading zeros.
 
-Reports are written for people: Chinese headers, NULL as an empty field,
-one file per snapshot date named from its row count and date.
+Reports have Chinese headers and one file per snapshot date, named from its row
+count and date.
 """
 
 from __future__ import annotations
@@ -21,23 +21,22 @@ from pyspark.sql import types as T
 from pricefence.config import REPORT_FILE_NAME
 from pricefence.sources import storage
 
-NULL_TOKEN = "\\N"
-
 _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
-_WRITE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_WRITE = _SPACES | {"nullValue": "", "emptyValue": '""'}
+# No text equals this control character, so only an empty unquoted field is read as NULL.
+_READ = _SPACES | {"nullValue": "\u0001", "emptyValue": "", "multiLine": "true"}
 
 
 def export_hits(df: DataFrame, path: str, sep: str = ",") -> None:
     """Writes rows as delimited text with a header row into a new folder `path`."""
-    (df.write.options(**_COMMON, **_WRITE).option("sep", sep).option("nullValue", NULL_TOKEN)
+    (df.write.options(**_COMMON, **_WRITE).option("sep", sep)
      .mode("errorifexists").csv(path))
 
 
 def read_hits(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Reads an export back with a declared schema; quoted line breaks are kept (multiLine)."""
-    return (spark.read.schema(schema).options(**_COMMON).option("sep", sep)
-            .option("nullValue", NULL_TOKEN).option("multiLine", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    return (spark.read.schema(schema).options(**_COMMON, **_READ).option("sep", sep)
             .option("mode", "FAILFAST").csv(path))
 
 
@@ -52,18 +51,15 @@ def with_headers(df: DataFrame, headers: Sequence[str]) -> DataFrame:
 
 
 def _report_writer(df: DataFrame):
-    return df.write.options(**_COMMON, **_WRITE).option("nullValue", "").option("emptyValue", '""')
+    return df.write.options(**_COMMON, **_WRITE)
 
 
-def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str], dates: Sequence[str],
-                       max_rows_per_file: int = 1_000_000) -> dict[str, tuple[str, int]]:
+def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str],
+                       dates: Sequence[str]) -> dict[str, tuple[str, int]]:
     """One CSV file per run date under `out_dir/date=<yyyyMMdd>/`, named from its rows and date.
 
     All dates are written by one job, partitioned by date, with dynamic
-    partition overwrite, so re-running a date replaces it.  A date within
-    `max_rows_per_file` is written by one task into its single file; a larger
-    date is spread over several tasks and files (`...-001of003.csv`), each with
-    its header, so no task ever holds an unbounded report.  A date with no rows
+    partition overwrite, so re-running a date replaces it.  A date with no rows
     still gets a file with only the header.  Returns {date: (file name, rows)}.
     """
     spark = df.sparkSession
@@ -72,15 +68,8 @@ def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str], date
     # rows per date of what is about to be written (one small row per date)
     counts = {r["date"]: int(r["n"]) for r in
               dated.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    slots = {d: max(1, -(-n // max_rows_per_file)) for d, n in counts.items()}
-    slot_of_date = F.lit(1)
-    for d, k in slots.items():
-        if k > 1:
-            slot_of_date = F.when(F.col("date") == F.lit(d), F.lit(k)).otherwise(slot_of_date)
-    spread = dated.withColumn("_file", F.pmod(F.xxhash64(*[F.col(h) for h in headers]), slot_of_date))
-    (_report_writer(spread.repartition(max(1, sum(slots.values())), "date", "_file").drop("_file"))
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("date").csv(out_dir))
+    (_report_writer(dated.repartition(max(1, len(counts)), "date"))
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("date").csv(out_dir))
     result = {}
     for date in dates:
         folder = f"{out_dir}/date={date}"
@@ -90,13 +79,8 @@ def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str], date
             # no rows: replace the date's folder with a header-only file
             empty = spark.createDataFrame([], with_headers(df, headers).schema).repartition(1)
             _report_writer(empty).mode("overwrite").csv(folder)
-        parts = sorted(n for n in storage.list_names(spark, folder) if n.startswith("part-"))
-        if len(parts) == 1:
-            storage.rename(spark, f"{folder}/{parts[0]}", f"{folder}/{name}")
-        else:
-            stem = name[: -len(".csv")]
-            for i, part in enumerate(parts, 1):
-                storage.rename(spark, f"{folder}/{part}", f"{folder}/{stem}-{i:03d}of{len(parts):03d}.csv")
+        [part] = (n for n in storage.list_names(spark, folder) if n.startswith("part-"))
+        storage.rename(spark, f"{folder}/{part}", f"{folder}/{name}")
         result[date] = (name, rows)
     return result
 
@@ -119,9 +103,7 @@ def read_report_files(spark: SparkSession, out_dir: str, schema: T.StructType, h
     if not any(n.startswith("date=") for n in storage.list_names(spark, out_dir)):
         return spark.createDataFrame([], schema)
     as_written = T.StructType([T.StructField(h, f.dataType, True) for h, f in zip(headers, schema.fields)])
-    df = (spark.read.schema(as_written).options(**_COMMON).option("multiLine", "true")
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(out_dir.rstrip("/")))
+    df = spark.read.schema(as_written).options(**_COMMON, **_READ).csv(out_dir.rstrip("/"))
     if dates is not None:
         # partition discovery may type the folder value as a number
         df = df.where(F.col("date").cast("string").isin(list(dates)))

@@ -14,7 +14,7 @@ from pricefence.sources import schemas
 
 def test_hits_export_round_trip_keeps_everything(spark, scratch):
     # made-up awkward field values for the test
-    odd = ['a,b', 'say "hi"', "tab\there", "line\nbreak", "  outer  ", "", None, "全角，逗号"]
+    odd = ['a,b', 'say "hi"', "tab\there", "line\nbreak", "  outer  ", "", None, "全角，逗号", "\\N", '""']
     cols = schemas.ENRICHED_HITS.fieldNames()
     base = {c: None for c in cols}
     rows = []
@@ -87,16 +87,6 @@ def test_rerun_of_a_date_replaces_its_file(spark, scratch):
     assert names == ["价格异常_规则策略命中2套北京合租房源_pt20240131.csv"]
 
 
-def test_large_report_date_is_split_over_files(spark, scratch):
-    out = f"{scratch}/split"
-    written = csvio.write_report_files(_report(spark, 7), out, REPORT_HEADERS_ZH, ["20240131"], max_rows_per_file=3)
-    assert written["20240131"][1] == 7
-    files = sorted(n for n in os.listdir(f"{out}/date=20240131") if n.endswith(".csv"))
-    assert len(files) >= 2 and all(f.startswith("价格异常_规则策略命中7套北京合租房源_pt20240131-") for f in files)
-    assert csvio.read_report_files(spark, out, schemas.REPORT, REPORT_HEADERS_ZH).count() == 7
-    assert csvio.completed_report_dates(spark, out) == {"20240131"}
-
-
 def test_materialize_counts_empty_and_nonempty(spark):
     from pricefence.sources.storage import materialize
 
