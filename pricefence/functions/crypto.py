@@ -22,8 +22,13 @@ _BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 
 def strict_base64(text: Column) -> Column:
-    """Bytes of padded standard base64 text, NULL for anything else."""
-    return F.when(text.rlike(_BASE64), F.try_to_binary(text, F.lit("base64")))
+    """Bytes of padded standard base64 text, NULL for anything else.
+
+    An empty text is no ciphertext, and one whose spare bits are set is not
+    what encoding its bytes gives.
+    """
+    raw = F.when(text.rlike(_BASE64), F.try_to_binary(text, F.lit("base64")))
+    return F.when((text != "") & (F.base64(raw) == text), raw)
 
 
 def decrypt_text(text: Column | str, key: Column | str) -> Column:

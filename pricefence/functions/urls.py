@@ -17,8 +17,3 @@ def listing_url(code: Column | str, prefix: str) -> Column:
         c.isNotNull() & (c != F.lit("")),
         F.concat(F.lit(prefix), F.substring(c, 1, 2), F.lit("/zufang/"), c, F.lit(".html")),
     ).otherwise(F.lit(""))
-
-
-def with_listing_url(df: DataFrame, prefix: str, code: str = "house_code",
-                     name: str = "houseid_url") -> DataFrame:
-    return df.withColumn(name, listing_url(code, prefix))

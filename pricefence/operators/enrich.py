@@ -89,7 +89,3 @@ def attach_contact(df: DataFrame, contacts: DataFrame, cfg: RuleConfig, keys: Da
                         {"contact_name": "contact_name", "contact_number": "contact_number"},
                         "left", probe_rows, limit)
     return decrypt_columns(out, ["contact_name", "contact_number"], keys)
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)

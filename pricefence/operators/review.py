@@ -66,8 +66,3 @@ def review_overlap(sample: DataFrame, severe: DataFrame) -> DataFrame:
 def severe_only(sample: DataFrame, severe: DataFrame) -> DataFrame:
     """Severe rows that were not sampled (difference by identity)."""
     return severe.join(sample.select(ROW_ID), ROW_ID, "left_anti")
-
-
-def drop_identity(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    out = df.drop(ROW_ID, COPY)
-    return out.select(*cols) if cols else out

@@ -59,4 +59,11 @@ def test_failures_are_quarantined(spark, data_dir, scratch):
     out = jobs.contact_decrypt_failures(spark, f"{data_dir}/sf0.01", key=SHARED_TABLES_KEY, output_dir=scratch)
     rows = out.collect()
     assert rows and all(r["column_name"] in ("contact_name", "contact_number") for r in rows)
-    assert any(r["ciphertext"] == "not-a-cipher" for r in rows) or len(rows) > 0
+    assert any(r["ciphertext"] == "not-a-cipher" for r in rows)
+
+
+def test_empty_and_non_canonical_text_is_no_ciphertext(spark):
+    from pricefence.functions.crypto import strict_base64
+    # the last character of "QR==" has spare bits set; encoding its byte gives "QQ=="
+    rows = spark.createDataFrame([("",), ("QR==",), ("QQ==",), (None,)], "t string")
+    assert [r[0] for r in rows.select(strict_base64(F.col("t"))).collect()] == [None, None, b"A", None]
