@@ -70,19 +70,14 @@ def hit_changes(hits: DataFrame, all_pts: DataFrame) -> DataFrame:
     return both.select("pt", "prev_pt", "house_code", status.alias("status"))
 
 
-def merge_hit_history(history: DataFrame | None, day_hits: DataFrame) -> DataFrame:
-    """Upsert one snapshot's low-price hits into the running history by house_code."""
-    day = (day_hits.where(F.col("house_code").isNotNull() & (F.col("house_code") != ""))
-           .groupBy("house_code").agg(F.min("pt").alias("d_pt"), F.min("rent_price_listing").alias("d_min")))
-    if history is None:
-        return day.select("house_code", F.col("d_pt").alias("first_pt"), F.col("d_pt").alias("last_pt"),
-                          F.lit(1).cast("long").alias("snapshots_hit"), F.col("d_min").alias("min_price"))
-    j = history.join(day, "house_code", "full")
-    return j.select(
-        "house_code",
-        F.least("first_pt", "d_pt").alias("first_pt"),
-        F.greatest("last_pt", "d_pt").alias("last_pt"),
-        (F.coalesce(F.col("snapshots_hit"), F.lit(0))
-         + F.when(F.col("d_pt").isNotNull(), 1).otherwise(0)).cast("long").alias("snapshots_hit"),
-        F.least("min_price", "d_min").alias("min_price"),
-    )
+def day_hits(hits: DataFrame) -> DataFrame:
+    """The low-price codes of each snapshot, with their least price."""
+    return (hits.where(F.col("house_code").isNotNull() & (F.col("house_code") != ""))
+            .groupBy("pt", "house_code").agg(F.min("rent_price_listing").alias("min_price")))
+
+
+def hit_history(days: DataFrame) -> DataFrame:
+    """First and last snapshot, number of snapshots and least price of each code in `day_hits`."""
+    return days.groupBy("house_code").agg(
+        F.min("pt").alias("first_pt"), F.max("pt").alias("last_pt"),
+        F.count(F.lit(1)).alias("snapshots_hit"), F.min("min_price").alias("min_price"))

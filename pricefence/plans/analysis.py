@@ -143,7 +143,7 @@ def unit_integrity(run: RuleRun) -> DataFrame:
 def merchant_low_share(run: RuleRun) -> DataFrame:
     """Per merchant: online candidate listings, low-price listings among them, and their share.
 
-    Candidates reach their merchant through the listing-to-merchant map (a
+    Listings without a merchant form one group.  Candidates reach their merchant through the listing-to-merchant map (a
     shuffle join of two large tables); distinct codes per merchant are
     counted with partial aggregation, so one large merchant is never one task's
     whole input.
@@ -152,7 +152,7 @@ def merchant_low_share(run: RuleRun) -> DataFrame:
     cmap = run.tables.code_map.select(F.col("pt").alias("_mpt"), F.col("c_rent_unit_code").alias("_code"),
                                       "business_id")
     cands = run.candidates.select("pt", "house_code").join(
-        cmap, (F.col("pt") == F.col("_mpt")) & (F.col("house_code") == F.col("_code")), "inner")
+        cmap, (F.col("pt") == F.col("_mpt")) & (F.col("house_code") == F.col("_code")), "left")
     per_merchant = cands.groupBy("business_id").agg(F.count_distinct(code).alias("candidate_listings"))
     low = run.low_hits.groupBy("business_id").agg(F.count_distinct(code).alias("low_listings"))
     out = join_null_safe(per_merchant, low, ["business_id"], "left").select(

@@ -6,12 +6,13 @@ so a backfill costs one scan and one set of shuffles, not one per day.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefence.config import LABELS, REPORT_HEADERS_ZH
+from pricefence.config import DEFAULT, LABELS, REPORT_HEADERS_ZH, ReportLabels, RuleConfig
 from pricefence.operators import history
 from pricefence.plans.jobs import URL_PREFIX, _cfg, _out
 from pricefence.plans.rental import ENRICHED_COLUMNS, RuleRun
@@ -26,21 +27,29 @@ def _all_dates(tables: Tables) -> list[str]:
     return [pt[:8] for pt in snapshot_keys(tables.listings)]
 
 
+def _settings_folder(out: str, cfg: RuleConfig, labels: ReportLabels = LABELS) -> str:
+    """A folder of `out` for one set of parameters, so a restart only continues a run like itself."""
+    return f"{out}/settings={hashlib.sha256(repr((cfg, labels)).encode()).hexdigest()[:12]}"
+
+
 def report_backfill(spark: SparkSession, tables_dir: str, city="110000", url_prefix=URL_PREFIX, key=None,
-                    output_dir=None) -> DataFrame:
+                    output_dir=None, labels=LABELS, rule=DEFAULT, dates_per_group=31) -> DataFrame:
     """Low-price report of every snapshot date, one CSV file per date, restartable.
 
-    Dates whose file is already named are skipped; the rest (a partial date
-    included) are computed in one plan and written with dynamic partition
-    overwrite, which replaces a date instead of appending to it.
+    Runs with other parameters keep their files apart.  Dates whose file is
+    already named are skipped.  The rest are computed in groups, each in one
+    plan and complete before the next begins, and replace what a stop has left.
     """
     tables = Tables.load(spark, tables_dir)
-    out = _out(spark, output_dir, "backfill")
+    cfg = _cfg(city, url_prefix, rule)
+    out = _settings_folder(_out(spark, output_dir, "backfill"), cfg, labels)
     dates = _all_dates(tables)
-    pending = [d for d in dates if d not in csvio.completed_report_dates(spark, out)]
-    if pending:
-        run = RuleRun(spark, tables, pending, _cfg(city, url_prefix), resolve_key(key), LABELS)
-        csvio.write_report_files(run.low_price_report(), out, REPORT_HEADERS_ZH, pending)
+    done = csvio.completed_report_dates(spark, out)
+    pending = [d for d in dates if d not in done]
+    for i in range(0, len(pending), dates_per_group):
+        group = pending[i:i + dates_per_group]
+        run = RuleRun(spark, tables, group, cfg, resolve_key(key), labels)
+        csvio.write_report_files(run.low_price_report(), out, REPORT_HEADERS_ZH, group)
     return csvio.read_report_files(spark, out, schemas.REPORT, REPORT_HEADERS_ZH, dates)
 
 
@@ -72,47 +81,41 @@ def hit_changes(spark: SparkSession, tables_dir: str, city="110000", url_prefix=
     return history.hit_changes(low, tables.listings.select("pt"))
 
 
-def _complete_versions(spark: SparkSession, root: str) -> dict[str, str]:
-    """{pt: folder of its first complete merge attempt}; attempts without a success marker are ignored."""
+def _complete_days(spark: SparkSession, root: str) -> dict[str, str]:
+    """{pt: folder of its first complete attempt}; attempts without a success marker are ignored."""
     done = {}
-    for version in storage.list_names(spark, root):
-        if not version.startswith("merged="):
+    for day in storage.list_names(spark, root):
+        if not day.startswith("day="):
             continue
-        for attempt in storage.list_names(spark, f"{root}/{version}"):
-            path = f"{root}/{version}/{attempt}"
+        for attempt in storage.list_names(spark, f"{root}/{day}"):
+            path = f"{root}/{day}/{attempt}"
             if attempt.startswith("run=") and storage.path_exists(spark, f"{path}/_SUCCESS"):
-                done[version[len("merged="):]] = path
+                done[day[len("day="):]] = path
                 break
     return done
 
 
 def hit_history(spark: SparkSession, tables_dir: str, city="110000", url_prefix=URL_PREFIX, key=None,
                 output_dir=None) -> DataFrame:
-    """Running history of low-price codes, merged once per snapshot date.
+    """History of low-price codes over all snapshots, whatever order they arrive in.
 
-    Each merge writes a new version `merged=<pt>/run=<id>`; an attempt with
-    its success marker is complete, and an attempt cut short by a stop is
-    simply ignored.  A restart resumes after the newest complete version, and
-    re-running a merged date changes nothing.
+    Each snapshot's codes are stored once, as `day=<pt>/run=<id>`, and the
+    history is one aggregation over the days.  An attempt cut short by a stop
+    has no success marker and is ignored, so a restart stores that day again.
     """
     tables = Tables.load(spark, tables_dir)
-    root = _out(spark, output_dir, "hit_history")
-    pts = snapshot_keys(tables.listings)
-    done = _complete_versions(spark, root)
-    last = max(done) if done else None
-    pending = [pt for pt in pts if last is None or pt > last]
-    schema = "house_code string, first_pt string, last_pt string, snapshots_hit bigint, min_price double"
-    current = spark.read.schema(schema).parquet(done[last]) if last else None
+    root = _settings_folder(_out(spark, output_dir, "hit_history"), _cfg(city, url_prefix))
+    done = _complete_days(spark, root)
+    pending = [pt for pt in snapshot_keys(tables.listings) if pt not in done]
     if pending:
         low = _low_hits_all(spark, tables, [pt[:8] for pt in pending], city, url_prefix, key)
+        days, _ = storage.materialize(history.day_hits(low), "day_hits")
         for pt in pending:
-            merged = history.merge_hit_history(current, low.where(F.col("pt") == pt))
-            path = f"{root}/merged={pt}/run={uuid.uuid4().hex}"
-            merged.write.mode("errorifexists").parquet(path)
-            current = spark.read.schema(schema).parquet(path)
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return current
+            done[pt] = f"{root}/day={pt}/run={uuid.uuid4().hex}"
+            days.where(F.col("pt") == pt).write.parquet(done[pt])
+    schema = "pt string, house_code string, min_price double"
+    days = spark.read.schema(schema).parquet(*done.values()) if done else spark.createDataFrame([], schema)
+    return history.hit_history(days)
 
 
 def all_city_strong_hits(spark: SparkSession, tables_dir: str, date=None, url_prefix=URL_PREFIX,

@@ -1,6 +1,7 @@
 """Runnable jobs: each reads the six tables under `tables_dir` and returns a DataFrame.
 
-Every job takes `(spark, tables_dir)` plus keyword parameters.  The run
+Every job takes `(spark, tables_dir)` plus keyword parameters.  Report jobs also take the
+labels written into the report and a `rule` with its band parameters.  The run
 date defaults to the newest snapshot in listings; the contact key defaults
 to the run-time environment (see `pricefence.functions.crypto.resolve_key`);
 written tables go under `output_dir`, by default a new folder of this run
@@ -14,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefence.config import DEFAULT, LABELS, REPORT_HEADERS_ZH, REVIEW_FLAG_HEADERS_ZH, RuleConfig
+from pricefence.config import DEFAULT, LABELS, REPORT_HEADERS_ZH, REVIEW_FLAG_HEADERS_ZH, ReportLabels, RuleConfig
 from pricefence.functions.crypto import contact_key_frame, decrypt_columns, resolve_key
 from pricefence.functions.urls import listing_url
 from pricefence.operators import detect, quality, review
@@ -32,15 +33,15 @@ from pricefence.sources.storage import run_folder, write_snapshots
 URL_PREFIX = DEFAULT.url_prefix
 
 
-def _cfg(city: str | None = "110000", url_prefix: str = URL_PREFIX, **extra) -> RuleConfig:
-    return DEFAULT.with_(city=city, url_prefix=url_prefix, **extra)
+def _cfg(city: str | None = "110000", url_prefix: str = URL_PREFIX, rule: RuleConfig = DEFAULT, **extra) -> RuleConfig:
+    return rule.with_(city=city, url_prefix=url_prefix, **extra)
 
 
 def _run(spark: SparkSession, tables_dir: str, date: str | None, cfg: RuleConfig,
-         key=None, needs_key: bool = False) -> RuleRun:
+         key=None, needs_key: bool = False, labels: ReportLabels = LABELS) -> RuleRun:
     tables = Tables.load(spark, tables_dir)
     date = date or latest_snapshot(tables.listings)
-    return RuleRun(spark, tables, date, cfg, resolve_key(key) if needs_key else None, LABELS)
+    return RuleRun(spark, tables, date, cfg, resolve_key(key) if needs_key else None, labels)
 
 
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -121,7 +122,7 @@ def band_parameter_sweep(spark, tables_dir, date=None, city="110000") -> DataFra
 
 def _decrypted(spark, tables_dir, date, key) -> tuple[DataFrame, DataFrame]:
     tables = Tables.load(spark, tables_dir)
-    date = date or latest_snapshot(tables.listings)
+    date = date or latest_snapshot(tables.contacts)
     pt = snapshot_key(date)
     stored = tables.contacts.where(F.col("pt") == pt)
     keys = contact_key_frame(spark, resolve_key(key), [pt])
@@ -150,7 +151,7 @@ def _failures(stored: DataFrame, keys: DataFrame) -> DataFrame:
 def contact_decrypt_failures(spark, tables_dir, date=None, key=None, output_dir=None) -> DataFrame:
     """Stored contact values that cannot be decrypted, written next to the decrypted table."""
     tables = Tables.load(spark, tables_dir)
-    date = date or latest_snapshot(tables.listings)
+    date = date or latest_snapshot(tables.contacts)
     pt = snapshot_key(date)
     stored = tables.contacts.where(F.col("pt") == pt)
     keys = contact_key_frame(spark, resolve_key(key), [pt])
@@ -277,29 +278,32 @@ def negative_fence_hits(spark, tables_dir, date=None, city="110000", url_prefix=
 
 
 def low_price_report(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None,
-                     output_dir=None) -> DataFrame:
+                     output_dir=None,
+                     labels=LABELS, rule=DEFAULT) -> DataFrame:
     """The flagship daily report: enriched hits below both lower fences, 25 columns.
 
     Also writes the report as one CSV file with the Chinese headers under
     `output_dir/date=<yyyyMMdd>/`, named from its row count and date.
     """
-    run = _run(spark, tables_dir, date, _cfg(city, url_prefix), key, True)
+    run = _run(spark, tables_dir, date, _cfg(city, url_prefix, rule), key, True, labels)
     report = run.low_price_report()
     dates = [pt[:8] for pt in run.snapshot_pts]
     csvio.write_report_files(report, _out(spark, output_dir, "report"), REPORT_HEADERS_ZH, dates)
     return report
 
 
-def high_price_report(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None) -> DataFrame:
+def high_price_report(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None,
+                      labels=LABELS, rule=DEFAULT) -> DataFrame:
     """Companion report: enriched hits above both upper fences."""
-    return _run(spark, tables_dir, date, _cfg(city, url_prefix), key, True).high_price_report()
+    return _run(spark, tables_dir, date, _cfg(city, url_prefix, rule), key, True, labels).high_price_report()
 
 
 def positive_fence_low_report(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX,
-                              key=None) -> DataFrame:
+                              key=None,
+                              labels=LABELS, rule=DEFAULT) -> DataFrame:
     """Low-price report restricted to rows whose two lower fences are positive."""
-    cfg = _cfg(city, url_prefix, positive_fences_only=True)
-    return _run(spark, tables_dir, date, cfg, key, True).low_price_report()
+    cfg = _cfg(city, url_prefix, rule, positive_fences_only=True)
+    return _run(spark, tables_dir, date, cfg, key, True, labels).low_price_report()
 
 
 def low_hits_by_merchant(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX,
@@ -331,9 +335,10 @@ def hit_counts_by_area(spark, tables_dir, date=None, city="110000", key=None) ->
 # -- samples and review -------------------------------------------------------------
 
 def review_sample(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None,
-                  n=80, seed=42) -> DataFrame:
+                  n=80, seed=42,
+                  labels=LABELS, rule=DEFAULT) -> DataFrame:
     """Exactly min(n, rows) low-price report rows drawn under a seed, flagged as sampled."""
-    report = _run(spark, tables_dir, date, _cfg(city, url_prefix), key, True).low_price_report()
+    report = _run(spark, tables_dir, date, _cfg(city, url_prefix, rule), key, True, labels).low_price_report()
     picked = review.seeded_sample(report, n, seed)
     flagged = picked.withColumn("in_sample", F.lit(1)).withColumn("is_severe", F.lit(0))
     return report_flags_columns(flagged)
@@ -345,12 +350,13 @@ def report_flags_columns(df: DataFrame) -> DataFrame:
 
 
 def review_set(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None, n=80,
-               seed=42, output_dir=None) -> DataFrame:
+               seed=42, output_dir=None,
+               labels=LABELS, rule=DEFAULT) -> DataFrame:
     """Seeded sample of the report merged with every severe row, with both flags.
 
     Also written as a CSV with the Chinese headers and the two flag headers.
     """
-    run = _run(spark, tables_dir, date, _cfg(city, url_prefix), key, True)
+    run = _run(spark, tables_dir, date, _cfg(city, url_prefix, rule), key, True, labels)
     rows = review.with_row_identity(run.low_price_report())
     sample = review.seeded_sample(rows, n, seed)
     severe = detect.below_ratio(run.cfg.severe_ratio, "area_low_ratio", "brand_low_ratio")
@@ -381,9 +387,10 @@ def hits_csv_roundtrip(spark, tables_dir, date=None, city="110000", url_prefix=U
 
 
 def daily_report_run(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None,
-                     output_dir=None) -> DataFrame:
+                     output_dir=None,
+                     labels=LABELS, rule=DEFAULT) -> DataFrame:
     """The daily entry point: export hits, read back, write the report, return its manifest."""
-    run = _run(spark, tables_dir, date, _cfg(city, url_prefix), key, True)
+    run = _run(spark, tables_dir, date, _cfg(city, url_prefix, rule), key, True, labels)
     out = _out(spark, output_dir, "daily")
     date = run.snapshot_pts[0][:8]
     export = f"{out}/hits/date={date}/run={uuid.uuid4().hex}"

@@ -395,7 +395,7 @@ FROM low WHERE house_code IS NOT NULL AND house_code <> '' GROUP BY house_code
 
 MERCHANT_LOW_SHARE_SQL = NEWEST + """, per_merchant AS (
   SELECT m.business_id, count(DISTINCT CASE WHEN c.house_code <> '' THEN c.house_code END) AS candidate_listings
-  FROM cand c JOIN code_map m ON m.pt = c.pt AND m.c_rent_unit_code = c.house_code GROUP BY m.business_id
+  FROM cand c LEFT JOIN code_map m ON m.pt = c.pt AND m.c_rent_unit_code = c.house_code GROUP BY m.business_id
 ),
 low_m AS (
   SELECT business_id, count(DISTINCT CASE WHEN house_code <> '' THEN house_code END) AS low_listings

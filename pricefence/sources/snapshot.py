@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +46,8 @@ def snapshot_scan(df: DataFrame, pts: str | Iterable[str] | None) -> DataFrame:
     return df.where(F.col("pt").isin(list(pts)))
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The six inputs of the job, as lazy DataFrames."""
+    """The six inputs of the job, as lazy DataFrames; each table is opened when first used."""
 
     listings: DataFrame
     rent_units: DataFrame
@@ -57,22 +56,36 @@ class Tables:
     brands: DataFrame
     contacts: DataFrame
 
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in schemas.INPUTS:
+            raise AttributeError(name)
+        table = self._tables[name]
+        if callable(table):
+            table = self._tables[name] = table()
+        return table
+
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Tables":
-        return cls(**{name: read_table(spark, root, name) for name in schemas.INPUTS})
+        return cls(**{name: partial(read_table, spark, root, name) for name in schemas.INPUTS})
+
+    def with_listings(self, listings: DataFrame) -> "Tables":
+        return Tables(**self._tables | {"listings": listings})
 
     def snapshot(self, pts: str | Iterable[str] | None) -> "Tables":
         """Every table restricted to the given partition value(s)."""
         if pts is not None and not isinstance(pts, str):
             pts = list(pts)
-        return Tables(**{name: snapshot_scan(getattr(self, name), pts) for name in schemas.INPUTS})
+        return Tables(**{name: lambda name=name: snapshot_scan(getattr(self, name), pts) for name in schemas.INPUTS})
 
 
-def latest_snapshot(listings: DataFrame) -> str:
-    """Run date of the newest listings snapshot (one scalar, from min/max statistics)."""
-    row = listings.agg(F.max("pt").alias("pt")).first()
+def latest_snapshot(table: DataFrame) -> str:
+    """Run date of a table's newest snapshot (one scalar, from min/max statistics)."""
+    row = table.agg(F.max("pt").alias("pt")).first()
     if row is None or row["pt"] is None:
-        raise ValueError("listings has no snapshot")
+        raise ValueError("the table has no snapshot")
     return str(row["pt"])[:8]
 
 

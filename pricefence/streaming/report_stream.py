@@ -19,13 +19,12 @@ uncommitted batch and redoes it.
 
 from __future__ import annotations
 
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricefence.config import DEFAULT, LABELS, RuleConfig
+from pricefence.config import DEFAULT, LABELS, ReportLabels, RuleConfig
 from pricefence.functions.crypto import resolve_key
 from pricefence.plans.rental import RuleRun
 from pricefence.sources import schemas
@@ -33,7 +32,8 @@ from pricefence.sources.snapshot import Tables
 from pricefence.sources.storage import write_snapshots
 
 
-def _process_batch(spark: SparkSession, tables: Tables, landing: str, reports: str, cfg: RuleConfig, key):
+def _process_batch(spark: SparkSession, tables: Tables, landing: str, reports: str, cfg: RuleConfig, key,
+                   labels: ReportLabels):
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -45,14 +45,14 @@ def _process_batch(spark: SparkSession, tables: Tables, landing: str, reports: s
         landed = (spark.read.schema(T.StructType(schemas.LISTINGS.fields + [T.StructField("batch", T.LongType())]))
                   .parquet(landing)
                   .where(F.col("pt").isin(touched) & (F.col("batch") <= int(batch_id))).drop("batch"))
-        run = RuleRun(spark, replace(tables, listings=landed), [pt[:8] for pt in touched], cfg, key, LABELS)
+        run = RuleRun(spark, tables.with_listings(landed), [pt[:8] for pt in touched], cfg, key, labels)
         write_snapshots(run.low_price_report(), reports, touched)
 
     return handle
 
 
 def run_report_stream(spark: SparkSession, listing_stream: DataFrame, tables_dir: str, output_dir: str,
-                      cfg: RuleConfig = DEFAULT, key: str | bytes | None = None,
+                      cfg: RuleConfig = DEFAULT, key: str | bytes | None = None, labels: ReportLabels = LABELS,
                       available_now: bool = True):
     """Starts the stream; with `available_now` it processes what has arrived and stops.
 
@@ -62,7 +62,7 @@ def run_report_stream(spark: SparkSession, listing_stream: DataFrame, tables_dir
     out = output_dir.rstrip("/")
     writer = (listing_stream.writeStream
               .foreachBatch(_process_batch(spark, tables, f"{out}/landing", f"{out}/reports", cfg,
-                                           resolve_key(key)))
+                                           resolve_key(key), labels))
               .option("checkpointLocation", f"{out}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -75,19 +75,21 @@ def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(schemas.REPORT).parquet(path).select(*cols)
 
 
-def listing_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Listing rows arriving as Parquet files in `source_dir`, a few files per micro-batch."""
-    return (spark.readStream.schema(schemas.LISTINGS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def listing_file_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing rows arriving as Parquet files in `source_dir`.
+
+    A trigger takes all files that have arrived, so each snapshot they touch is recomputed once.
+    """
+    return spark.readStream.schema(schemas.LISTINGS).parquet(source_dir)
 
 
 def report_stream(spark: SparkSession, source_dir: str, tables_dir: str, output_dir: str,
                   city: str | None = "110000", url_prefix: str = DEFAULT.url_prefix, key=None,
-                  files_per_batch: int = 1) -> DataFrame:
+                  labels: ReportLabels = LABELS, rule: RuleConfig = DEFAULT) -> DataFrame:
     """Runs the stream over the files that have arrived and returns the report table."""
-    cfg = DEFAULT.with_(city=city, url_prefix=url_prefix)
-    query = run_report_stream(spark, listing_file_stream(spark, source_dir, files_per_batch), tables_dir,
-                              output_dir, cfg, key, available_now=True)
+    cfg = rule.with_(city=city, url_prefix=url_prefix)
+    query = run_report_stream(spark, listing_file_stream(spark, source_dir), tables_dir,
+                              output_dir, cfg, key, labels, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -28,6 +28,12 @@ def test_backfill_equals_daily_reports_and_restarts(spark, data_dir, scratch):
     sf = f"{data_dir}/sf0.01"
     out = f"{scratch}/backfill"
     all_rows = backfill.report_backfill(spark, sf, output_dir=out)
+    other = backfill.report_backfill(spark, sf, city="310000", output_dir=out, dates_per_group=2)
+    fresh = backfill.report_backfill(spark, sf, city="310000", output_dir=f"{scratch}/fresh")
+    assert diff_multisets(rows(other), rows(fresh)) is None
+    given = out
+    [out] = (f"{out}/{n}" for n in os.listdir(out) if any("_pt" in f and os.stat(f"{out}/{n}").st_mtime_ns for f in [
+        "_pt"]) and n == os.path.basename(backfill._settings_folder("", backfill._cfg())))
     dates = sorted(n[5:] for n in os.listdir(out) if n.startswith("date="))
     assert len(dates) == 4
     for d in dates:
@@ -41,7 +47,7 @@ def test_backfill_equals_daily_reports_and_restarts(spark, data_dir, scratch):
     named = [n for n in os.listdir(f"{out}/date={partial}") if n.endswith(".csv")][0]
     os.rename(f"{out}/date={partial}/{named}", f"{out}/date={partial}/part-00000-left-by-stop.csv")
     kept = {d: os.stat(f"{out}/date={d}").st_mtime_ns for d in dates[:-1]}
-    again = backfill.report_backfill(spark, sf, output_dir=out)
+    again = backfill.report_backfill(spark, sf, output_dir=given)
     assert diff_multisets(rows(again), rows(all_rows)) is None
     assert {d: os.stat(f"{out}/date={d}").st_mtime_ns for d in dates[:-1]} == kept
     assert os.listdir(f"{out}/date={partial}").count(named) == 1
@@ -76,24 +82,21 @@ def test_stream_with_late_rows_and_a_restart_equals_backfill(spark, data_dir, sc
     assert diff_multisets(rows(again), rows(batch)) is None
 
 
-def test_hit_history_rerun_is_unchanged(spark, data_dir, scratch):
+def test_hit_history_takes_snapshots_in_any_order(spark, data_dir, scratch):
     sf = f"{data_dir}/sf0.01"
+    whole = rows(backfill.hit_history(spark, sf, output_dir=f"{scratch}/whole"))
+    assert whole
     out = f"{scratch}/history"
-    first = rows(backfill.hit_history(spark, sf, output_dir=out))
-    versions = sorted(n for n in os.listdir(out) if n.startswith("merged="))
-    assert len(versions) == 4
-    second = rows(backfill.hit_history(spark, sf, output_dir=out))
-    assert diff_multisets(first, second) is None
-    assert sorted(n for n in os.listdir(out) if n.startswith("merged=")) == versions
-    # an attempt cut short before its success marker is ignored and the date is merged again
-    last = versions[-1]
-    attempt = os.listdir(f"{out}/{last}")[0]
-    os.rename(f"{out}/{last}/{attempt}/_SUCCESS", f"{out}/{last}/{attempt}/_STOPPED")
-    third = rows(backfill.hit_history(spark, sf, output_dir=out))
-    assert diff_multisets(first, third) is None
-    assert len([a for a in os.listdir(f"{out}/{last}") if a.startswith("run=")]) == 2
-    for r in first:
-        assert r[1] <= r[2] and 1 <= r[3] <= 4
+    first = backfill.hit_history(spark, sf, output_dir=out)
+    assert diff_multisets(rows(first), whole) is None
+    folder = backfill._settings_folder(out, backfill._cfg())
+    days = sorted(os.listdir(folder))
+    assert len(days) == 4
+    # a snapshot between others was cut short before its success marker, so it is stored last
+    attempt = os.listdir(f"{folder}/{days[1]}")[0]
+    os.rename(f"{folder}/{days[1]}/{attempt}/_SUCCESS", f"{folder}/{days[1]}/{attempt}/_STOPPED")
+    assert diff_multisets(rows(backfill.hit_history(spark, sf, output_dir=out)), whole) is None
+    assert len(os.listdir(f"{folder}/{days[1]}")) == 2
 
 
 def test_all_city_matches_each_city(spark, data_dir):
@@ -102,8 +105,5 @@ def test_all_city_matches_each_city(spark, data_dir):
     cities = [r[0] for r in every.select("hdic_city_id").distinct().collect()]
     assert len(cities) > 1
     for c in cities:
-        alone = jobs.strong_hits(spark, sf, city=c).count()
-        from pricefence.plans.rental import RuleRun
-        assert every.where(F.col("hdic_city_id") == c).count() >= 0 and alone >= 0
-    total = sum(jobs.enriched_strong_hits(spark, sf, city=c).count() for c in cities)
-    assert every.count() == total
+        alone = jobs.enriched_strong_hits(spark, sf, city=c).count()
+        assert every.where(F.col("hdic_city_id") == c).count() == alone
