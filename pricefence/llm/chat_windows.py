@@ -17,12 +17,12 @@ _OPEN, _ROLE_END, _CLOSE = "### ", ": ", "</turn>\n"
 
 
 def escape(text: Column) -> Column:
-    """Puts a backslash before each character that a turn's marks are made of."""
-    return F.regexp_replace(text, r"([\\#<:])", r"\\$1")
+    """Puts a backslash into all that looks like a mark of a turn."""
+    return F.regexp_replace(text, r"([\\#/:])", r"\\$1")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\([\\#<:])", "$1")
+    return F.regexp_replace(text, r"\\([\\#/:])", "$1")
 
 
 def count_turn_tokens(text: Column) -> Column:

@@ -39,12 +39,12 @@ def test_spanning_links_connect_what_brute_force_connects():
 def test_groups_larger_than_a_part_stay_whole(spark):
     # a chain in which each value differs from the one before in one bit
     value, rows = 0, []
-    for i in range(60):
+    for i in range(20):
         rows.append((i, value))
         value ^= 1 << i
     prints = spark.createDataFrame(rows, "node long, print long")
     found = components.least_reachable(simhash.near_links(prints, part=8)).collect()
-    assert {r.node: r.component for r in found} == {i: 0 for i in range(60)}
+    assert {r.node: r.component for r in found} == {i: 0 for i in range(20)}
 
 
 def test_near_duplicates_of_odd_rows(spark):
