@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefence.config import RuleConfig
-from pricefence.functions.crypto import decrypt_columns
 from pricefence.operators.detect import exclude_sources
 
 
@@ -82,10 +81,8 @@ def eligible_contacts(contacts: DataFrame, cfg: RuleConfig) -> DataFrame:
     return exclude_sources(contacts, cfg.excluded_brands, cfg.excluded_sources)
 
 
-def attach_contact(df: DataFrame, contacts: DataFrame, cfg: RuleConfig, keys: DataFrame,
-                   probe_rows=None, limit=0) -> DataFrame:
-    """Adds decrypted contact name and number; only the joined rows are decrypted."""
-    out = attach_lookup(df, eligible_contacts(contacts, cfg), "house_code", "house_code",
-                        {"contact_name": "contact_name", "contact_number": "contact_number"},
-                        "left", probe_rows, limit)
-    return decrypt_columns(out, ["contact_name", "contact_number"], keys)
+def attach_contact(df: DataFrame, contacts: DataFrame, cfg: RuleConfig, probe_rows=None, limit=0) -> DataFrame:
+    """Adds contact name and number as they are stored, encrypted."""
+    return attach_lookup(df, eligible_contacts(contacts, cfg), "house_code", "house_code",
+                         {"contact_name": "contact_name", "contact_number": "contact_number"},
+                         "left", probe_rows, limit)

@@ -161,6 +161,25 @@ def merchant_low_share(run: RuleRun) -> DataFrame:
                                                     F.col("candidate_listings").cast("double")))
 
 
+def bait_price_listings(run: RuleRun, lowest: float = 100.0, highest: float = 890.0) -> DataFrame:
+    """Candidates at bait or placeholder prices with their merchant, whether or not they are hits.
+
+    Each is paired with all its rows of the listing-to-merchant map; one without
+    any stays.  `merchant_listings` counts the merchant's codes among these
+    rows; listings without a merchant form one group.
+    """
+    price = F.col("rent_price_listing")
+    kind = (F.when(F.isnan(price), None).when(price < 0, "negative").when(price == 0, "zero").when(price == 1, "one")
+            .when(price.between(lowest, highest), "bait"))
+    cmap = run.tables.code_map.select("pt", F.col("c_rent_unit_code").alias("house_code"), "business_id")
+    rows = (run.candidates.select("pt", "house_code", "app_source_pkid", "rent_price_listing", kind.alias("price_kind"))
+            .where("price_kind is not null").join(cmap, ["pt", "house_code"], "left"))
+    code = F.when(F.col("house_code") != "", F.col("house_code"))
+    sizes = rows.groupBy("business_id").agg(F.count_distinct(code).alias("merchant_listings"))
+    return join_null_safe(rows, sizes, ["business_id"]).select(
+        "business_id", "house_code", "app_source_pkid", "rent_price_listing", "price_kind", "merchant_listings", "pt")
+
+
 def band_width_profile(run: RuleRun) -> DataFrame:
     """Per snapshot and grouping: groups, groups with prices, banded groups, candidates and banded candidates."""
     from pricefence.operators.quartiles import X, quartiles_from_counts, value_counts

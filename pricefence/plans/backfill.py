@@ -27,7 +27,7 @@ def _all_dates(tables: Tables) -> list[str]:
     return [pt[:8] for pt in snapshot_keys(tables.listings)]
 
 
-def _settings_folder(out: str, cfg: RuleConfig, labels: ReportLabels = LABELS) -> str:
+def settings_folder(out: str, cfg: RuleConfig, labels: ReportLabels = LABELS) -> str:
     """A folder of `out` for one set of parameters, so a restart only continues a run like itself."""
     return f"{out}/settings={hashlib.sha256(repr((cfg, labels)).encode()).hexdigest()[:12]}"
 
@@ -42,7 +42,7 @@ def report_backfill(spark: SparkSession, tables_dir: str, city="110000", url_pre
     """
     tables = Tables.load(spark, tables_dir)
     cfg = _cfg(city, url_prefix, rule)
-    out = _settings_folder(_out(spark, output_dir, "backfill"), cfg, labels)
+    out = settings_folder(_out(spark, output_dir, "backfill"), cfg, labels)
     dates = _all_dates(tables)
     done = csvio.completed_report_dates(spark, out)
     pending = [d for d in dates if d not in done]
@@ -104,7 +104,7 @@ def hit_history(spark: SparkSession, tables_dir: str, city="110000", url_prefix=
     has no success marker and is ignored, so a restart stores that day again.
     """
     tables = Tables.load(spark, tables_dir)
-    root = _settings_folder(_out(spark, output_dir, "hit_history"), _cfg(city, url_prefix))
+    root = settings_folder(_out(spark, output_dir, "hit_history"), _cfg(city, url_prefix))
     done = _complete_days(spark, root)
     pending = [pt for pt in snapshot_keys(tables.listings) if pt not in done]
     if pending:

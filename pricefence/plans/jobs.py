@@ -409,6 +409,11 @@ def merchant_low_share(spark, tables_dir, date=None, city="110000", url_prefix=U
     return analysis.merchant_low_share(_run(spark, tables_dir, date, _cfg(city, url_prefix), key, True))
 
 
+def bait_price_listings(spark, tables_dir, date=None, city="110000") -> DataFrame:
+    """Online listings at bait or placeholder prices, to keep them apart from genuine low prices."""
+    return analysis.bait_price_listings(_run(spark, tables_dir, date, _cfg(city)))
+
+
 def band_group_sizes(spark, tables_dir, date=None, city="110000") -> DataFrame:
     """Every band of the snapshot with its group's rows and usable prices.
 

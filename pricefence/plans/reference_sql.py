@@ -406,6 +406,21 @@ SELECT p.business_id, p.candidate_listings, coalesce(l.low_listings, 0) AS low_l
 FROM per_merchant p LEFT JOIN low_m l ON p.business_id IS NOT DISTINCT FROM l.business_id
 """
 
+BAIT_PRICE_LISTINGS_SQL = NEWEST + """, kinds AS (
+  SELECT m.business_id, c.house_code, c.app_source_pkid, c.rent_price_listing,
+    CASE WHEN isnan(c.rent_price_listing) THEN NULL WHEN c.rent_price_listing < 0 THEN 'negative'
+      WHEN c.rent_price_listing = 0 THEN 'zero' WHEN c.rent_price_listing = 1 THEN 'one'
+      WHEN c.rent_price_listing BETWEEN 100 AND 890 THEN 'bait' END AS price_kind, c.pt
+  FROM cand c LEFT JOIN code_map m ON m.pt = c.pt AND m.c_rent_unit_code = c.house_code
+),
+sizes AS (
+  SELECT business_id, count(DISTINCT CASE WHEN house_code <> '' THEN house_code END) AS merchant_listings
+  FROM kinds WHERE price_kind IS NOT NULL GROUP BY business_id
+)
+SELECT k.business_id, k.house_code, k.app_source_pkid, k.rent_price_listing, k.price_kind, s.merchant_listings, k.pt
+FROM kinds k JOIN sizes s ON k.business_id IS NOT DISTINCT FROM s.business_id WHERE k.price_kind IS NOT NULL
+"""
+
 BAND_WIDTH_PROFILE_SQL = EVERY + """, groups AS (
   SELECT pt, 'brand' AS band_kind, house_number, q1, q3 FROM brand_stats
   UNION ALL SELECT pt, 'area', house_number, q1, q3 FROM bizcircle_stats

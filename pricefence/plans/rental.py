@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefence.config import DEFAULT, LABELS, ReportLabels, RuleConfig
-from pricefence.functions.crypto import contact_key_frame
+from pricefence.functions.crypto import contact_key_frame, decrypt_columns
 from pricefence.functions.urls import listing_url
 from pricefence.operators import detect, enrich
 from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, grouped_bands, price_stats, rename_band
@@ -229,17 +229,17 @@ class RuleRun:
         return contact_key_frame(self.spark, self._key, self.snapshot_pts)
 
     def enrich(self, rows: DataFrame, rows_count: int | None) -> DataFrame:
-        """Store, merchant, brand name and decrypted contact for `rows`."""
+        """Store, merchant, brand name and encrypted contact for `rows`."""
         limit = self.cfg.broadcast_rows
         t = self.tables
         out = enrich.attach_store(rows, t.code_map, rows_count, limit)
-        if rows_count is not None:
-            out, stored = materialize(out, "hits_with_store")
-        else:
-            stored = None
-        out = enrich.attach_merchant(out, t.businesses, stored, limit)
+        out = enrich.attach_merchant(out, t.businesses, None, limit)
         out = enrich.attach_brand_name(out, t.brands)
-        return enrich.attach_contact(out, t.contacts, self.cfg, self.key_frame(), rows_count, limit)
+        return enrich.attach_contact(out, t.contacts, self.cfg, rows_count, limit)
+
+    def decrypted(self, rows: DataFrame) -> DataFrame:
+        """`rows` with readable contacts, which no stage table holds."""
+        return decrypt_columns(rows, ["contact_name", "contact_number"], self.key_frame())
 
     @cached_property
     def _enriched(self) -> tuple[DataFrame, int]:
@@ -248,12 +248,12 @@ class RuleRun:
 
     @property
     def enriched_strong_hits(self) -> DataFrame:
-        return self._enriched[0]
+        return self.decrypted(self._enriched[0])
 
     @cached_property
     def listing_details(self) -> DataFrame:
         """Every candidate enriched, hit or not (no band or unit test)."""
-        return self.enrich(self.candidates, None).select(*DETAIL_COLUMNS)
+        return self.decrypted(self.enrich(self.candidates, None)).select(*DETAIL_COLUMNS)
 
     @cached_property
     def fence_ratios(self) -> DataFrame:

@@ -32,8 +32,7 @@ def test_backfill_equals_daily_reports_and_restarts(spark, data_dir, scratch):
     fresh = backfill.report_backfill(spark, sf, city="310000", output_dir=f"{scratch}/fresh")
     assert diff_multisets(rows(other), rows(fresh)) is None
     given = out
-    [out] = (f"{out}/{n}" for n in os.listdir(out) if any("_pt" in f and os.stat(f"{out}/{n}").st_mtime_ns for f in [
-        "_pt"]) and n == os.path.basename(backfill._settings_folder("", backfill._cfg())))
+    out = backfill.settings_folder(given, backfill._cfg())
     dates = sorted(n[5:] for n in os.listdir(out) if n.startswith("date="))
     assert len(dates) == 4
     for d in dates:
@@ -89,7 +88,7 @@ def test_hit_history_takes_snapshots_in_any_order(spark, data_dir, scratch):
     out = f"{scratch}/history"
     first = backfill.hit_history(spark, sf, output_dir=out)
     assert diff_multisets(rows(first), whole) is None
-    folder = backfill._settings_folder(out, backfill._cfg())
+    folder = backfill.settings_folder(out, backfill._cfg())
     days = sorted(os.listdir(folder))
     assert len(days) == 4
     # a snapshot between others was cut short before its success marker, so it is stored last

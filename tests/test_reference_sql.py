@@ -38,6 +38,7 @@ CASES = {
     "merchant_low_share": (jobs.merchant_low_share, ref.MERCHANT_LOW_SHARE_SQL),
     "band_width_profile": (backfill.band_width_profile, ref.BAND_WIDTH_PROFILE_SQL),
     "price_change_hits": (backfill.price_change_hits, ref.PRICE_CHANGE_HITS_SQL),
+    "bait_price_listings": (jobs.bait_price_listings, ref.BAIT_PRICE_LISTINGS_SQL),
     "band_group_sizes": (jobs.band_group_sizes, ref.BAND_GROUP_SIZES_SQL),
 }
 KEYED = {"hit_counts_by_brand", "hit_counts_by_area", "low_hits_by_merchant", "low_hits_by_store",
