@@ -6,8 +6,8 @@ emits a token as soon as no later byte can change it.
 
 It rests on one property of BPE: a sequence of tokens is the encoding of its
 bytes exactly when each two neighbours are the encoding of theirs.  Every
-prefix of a piece thus has one last token, and a state needs only those of the
-positions that a longer token could still start from.
+prefix of a piece thus has one last token, and which one depends only on the
+last tokens of the positions that a token could have started from.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import base64
 import codecs
 import gc
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,45 +36,53 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 # How texts are cut into pieces before merging, as the rank file requires.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A piece may go on across a space only if white space stands before it.
+_CUT, _RUN = re.compile(r"(?<!\s) "), re.compile(r"\s ")
+# Longer words than this are not kept.
+_KEPT_CHARS = 64
+
 
 def parse_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in content.splitlines() if line)}
 
 
 class _State:
-    """`tail` is the encoding of what was read since the last emitted token."""
+    """Every start of a token that may be under way, told by the longest one: `read`.
+
+    `ends` lists the tokens that end here, longest first: their length, id, and
+    what is known of the tokens that they may follow.
+    """
 
-    __slots__ = ("steps", "last", "open", "tail")
+    __slots__ = ("read", "ends", "steps")
 
-    def __init__(self, last: int | None, open_: tuple[tuple[bytes, tuple[int, ...]], ...]) -> None:
-        self.last, self.open, self.steps = last, open_, {}
-        self.tail = open_[-1][1]
+    def __init__(self, read: bytes, ends: tuple[tuple[int, int, dict[int | None, bool]], ...]) -> None:
+        self.read, self.ends, self.steps = read, ends, {}
 
 
 class MergeTransducer:
     """Encodes pieces of bytes; states are built when first reached.
 
-    An open position is a pair: the bytes read since it, which some longer
-    token starts with, and the tokens from the last emitted one up to it.
-    Tokens that all open positions share are emitted.  Beyond `max_states` the
-    states are dropped and built anew, which bounds memory.
+    What a step emits also depends on the last tokens of the open positions.
+    They are kept beside the state, so there are no more states than starts of
+    tokens.  Which tokens may be neighbours is worked out once per pair.  Beyond
+    `max_learned` steps and pairs all are dropped and built anew, which bounds
+    memory.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000) -> None:
-        self.ranks, self.max_states = ranks, max_states
+    def __init__(self, ranks: dict[bytes, int], max_learned: int = 1_000_000) -> None:
+        self.ranks, self.max_learned = ranks, max_learned
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.starts = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.starts = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
+        self.longest = max(map(len, ranks))
         self.parts: dict[int, tuple[int, int] | None] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
         self._reset()
 
     def _reset(self) -> None:
-        """Starts with one state.  The old ones refer to each other, so they need a collection to go."""
-        self.start = None
-        self.states = {}
-        gc.collect()
-        self.start = _State(None, ((b"", ()),))
-        self.states = {(None, self.start.open): self.start}
+        """Starts with one state.  The old ones refer to each other, so they are taken apart first."""
+        for state in getattr(self, "states", {}).values():
+            state.steps.clear()
+        self.start = _State(b"", ())
+        self.states, self.fits, self.learned = {b"": self.start}, {}, 0
 
     def merge(self, piece: bytes, below: int | None = None) -> list[int]:
         """The encoding by its definition: join the neighbours of lowest rank until none join.
@@ -109,92 +118,116 @@ class MergeTransducer:
             return False
         if last is None:
             return True
-        known = self.fits.get((last, token))
-        if known is not None:
-            return known
         left, right, due = last, token, len(self.ranks) + 1
         while True:
             if self.ranks.get(self.bytes_of[left] + self.bytes_of[right], due) < due:
-                fits = False
-                break
+                return False
             of_left, of_right = self._parts_of(left), self._parts_of(right)
             if of_left is None and of_right is None:
-                fits = True
-                break
+                return True
             if of_right is None or of_left is not None and left > right:
                 due, left = left, of_left[1]
             else:
                 due, right = right + 1, of_right[0]
-        self.fits[last, token] = fits
-        return fits
-
-    def _step(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        still_open, whole = [], None
-        for read, path in state.open:
-            read += bytes((byte,))
-            token = self.ranks.get(read)
-            if whole is None and token is not None and self._follows(path[-1] if path else state.last, token):
-                whole = path + (token,)
-            if read in self.starts:
-                still_open.append((read, path))
-        still_open.append((b"", whole))
-        shared = len(whole)
-        for _, path in still_open:
-            shared = min(shared, len(path))
-            while path[:shared] != whole[:shared]:
-                shared -= 1
-        emitted = whole[:shared]
-        last = emitted[-1] if emitted else state.last
-        key = (last, tuple((read, path[shared:]) for read, path in still_open))
-        after = self.states.get(key)
+
+    def _step(self, state: _State, byte: int) -> _State:
+        read = state.read + bytes((byte,))
+        while read not in self.starts:
+            read = read[1:]
+        after = self.states.get(read)
         if after is None:
-            after = self.states[key] = _State(*key)
-        state.steps[byte] = (after, emitted)
-        return after, emitted
+            ends = [self.ranks[read[i:]] for i in range(len(read)) if read[i:] in self.ranks]
+            after = self.states[read] = _State(read, tuple(
+                (len(self.bytes_of[token]), token, self.fits.setdefault(token, {})) for token in ends))
+        state.steps[byte] = after
+        self.learned += 1
+        return after
+
+    def _settled(self, path: list[int | None], open_: int) -> int:
+        """The latest position that the encoding passes, whichever of the last `open_` ones a token starts from."""
+        ways = set(range(len(path) - 1 - open_, len(path)))
+        while len(ways) > 1:
+            latest = max(ways)
+            ways.remove(latest)
+            ways.add(latest - len(self.bytes_of[path[latest]]))
+        return ways.pop()
+
+    def _trace(self, path: list[int | None], at: int) -> list[int]:
+        """The tokens that lead to position `at`."""
+        tokens = []
+        while at:
+            tokens.append(path[at])
+            at -= len(self.bytes_of[path[at]])
+        return tokens[::-1]
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
-        """Tokens of one piece; a piece that is a token itself is that token."""
+        """Tokens of one piece; a piece that is a token itself is that token.
+
+        `path` holds the last token of each position since the last emitted one.
+        """
         token = self.ranks.get(piece)
         if token is not None:
             return (token,)
-        if len(self.states) > self.max_states:
+        if self.learned > self.max_learned:
             self._reset()
-        if len(self.fits) > 2 * self.max_states:
-            self.fits = {}
         state, out = self.start, []
+        path, look_at = [None], 16 * self.longest
         for byte in piece:
-            step = state.steps.get(byte)
-            state, emitted = step if step is not None else self._step(state, byte)
-            out += emitted
-        return (*out, *state.tail)
-
-
-class PieceTokens(dict):
-    """Tokens by piece of text, filled by the transducer and started anew at `limit` pieces."""
+            state = state.steps.get(byte) or self._step(state, byte)
+            for size, token, fits in state.ends:
+                last = path[-size]
+                fit = fits.get(last)
+                if fit is None:
+                    fit = fits[last] = self._follows(last, token)
+                    self.learned += 1
+                if fit:
+                    path.append(token)
+                    break
+            if len(path) > look_at:
+                settled = self._settled(path, len(state.read))
+                out += self._trace(path, settled)
+                path = path[settled:]
+                look_at = len(path) + 16 * self.longest
+        return (*out, *self._trace(path, len(path) - 1))
+
+
+class WordTokens(dict):
+    """Tokens by word, with the space before it; started anew at `limit` words.
+
+    A word is what stands between two cuts.  The split pattern may part it further.
+    """
 
-    def __init__(self, transducer: MergeTransducer, limit: int = 300_000) -> None:
+    def __init__(self, transducer: MergeTransducer, limit: int = 500_000) -> None:
         super().__init__()
         self.transducer, self.limit = transducer, limit
         self.pieces = regex.compile(SPLIT_PATTERN)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        tokens = self[piece] = self.transducer.encode(piece.encode("utf-8", "surrogatepass"))
+    def tokens_of(self, text: str) -> tuple[int, ...]:
+        found = [self.transducer.encode(p.encode("utf-8", "surrogatepass")) for p in self.pieces.findall(text)]
+        return found[0] if len(found) == 1 else tuple(chain.from_iterable(found))
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        tokens = self.tokens_of(" " + word)
+        if len(word) <= _KEPT_CHARS:
+            self[word] = tokens
         return tokens
 
     def encode(self, text: str) -> array:
         """Token ids of a whole text."""
-        if len(self) >= self.limit:
-            self.clear()
         ids = array("i")
         for part in safe_parts(text):
-            ids.extend(chain.from_iterable(map(self.__getitem__, self.pieces.findall(part))))
+            if len(self) >= self.limit:
+                self.clear()
+            first, *words = _CUT.split(part) if _RUN.search(part) else part.split(" ")
+            ids.extend(self.tokens_of(first))
+            ids.extend(chain.from_iterable(map(self.__getitem__, words)))
         return ids
 
 
 @lru_cache(maxsize=1)
-def worker_tokens(ranks: str) -> PieceTokens:
+def worker_tokens(ranks: str) -> WordTokens:
     """The encoder of this Python worker, which keeps what it has learned from one task to the next."""
-    return PieceTokens(MergeTransducer(parse_ranks(ranks)))
+    return WordTokens(MergeTransducer(parse_ranks(ranks)))
 
 
 def decode(ids: array, bytes_of: dict[int, bytes]) -> str:

@@ -31,9 +31,12 @@ def test_transducer_equals_the_library():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as file:
         ranks = byte_bpe.parse_ranks(file.read())
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    tokens = byte_bpe.PieceTokens(byte_bpe.MergeTransducer(ranks, max_states=500), limit=100)
+    tokens = byte_bpe.WordTokens(byte_bpe.MergeTransducer(ranks, max_learned=500), limit=100)
     draw = random.Random(3)
     made = ["".join(draw.choice("aaabbe éñß1 .~中\n'st") for _ in range(draw.randint(1, 40))) for _ in range(3000)]
+    # Pieces far longer than any token, and white space runs of every kind before words.
+    made += ["a" * 20_001, "ab" * 9000, "=-" * 3000, "".join(draw.choice("etaoins") for _ in range(9000)),
+             " " * 3000 + "x", "a \n b", "a\n  b\x1c c", "\t \x85 c ", " \nb", "x" * 70 + " " + "x" * 70]
     for text in made + [t for t in TEXTS if t]:
         ids = tokens.encode(text)
         assert list(ids) == library.encode_ordinary(text)
