@@ -85,17 +85,17 @@ def linked_weak_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     stretches of text, so a text with very many parts is spread over tasks, and
     the join only asks whether a partner exists.
     """
-    cell = lambda at: F.floor(at / scope)
+    cells = lambda first, last: F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope)))
     secret = F.col("kind").isin(*SECRET_PARTS)
-    weak = parts.where(F.col("kind").isin(*WEAK)).withColumn("cell", cell(F.col("start"))).withColumn("secret", secret)
+    # A part and a partner stretched by `scope` overlap wherever the gap is small enough, so they share a cell.
+    weak = parts.where(F.col("kind").isin(*WEAK)).select(
+        "key", "kind", "start", "end", secret.alias("secret"), cells(F.col("start"), F.col("end")).alias("cell"))
     other = parts.select(F.col("key").alias("o_key"), F.col("start").alias("o_start"), F.col("end").alias("o_end"),
-                         secret.alias("o_secret"),
-                         F.explode(F.sequence(cell(F.col("start")) - 1, cell(F.col("end") + scope))).alias("o_cell"))
-    # The gap is measured from the weak part's start, so only other parts are stretched over cells.
+                         secret.alias("o_secret"), cells(F.col("start") - scope, F.col("end") + scope).alias("o_cell"))
     near = (F.col("o_start") - F.col("end") <= scope) & (F.col("start") - F.col("o_end") <= scope)
     same = (F.col("key") == F.col("o_key")) & (F.col("cell") == F.col("o_cell"))
     return (weak.join(other, same & near & (F.col("secret") != F.col("o_secret")), "left_semi")
-            .select("key", "kind", "start", "end"))
+            .select("key", "kind", "start", "end").distinct())
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:

@@ -77,6 +77,14 @@ def test_weak_parts_count_only_together(spark):
     assert len(found) == len(texts)
 
 
+# Made-up credentials.
+def test_long_weak_part_is_linked_to_a_partner_after_it(spark):
+    blob = "aB3" * 166 + "xY"
+    texts = [" " * gap + blob + " user=alice" for gap in (0, 1, 99, 150, 199)] + [blob + " " * 201 + "user=alice"]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secrets.find_secrets(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(6)] == [["blob", "login"]] * 5 + [[]]
+
+
 def test_redaction_replaces_overlapping_spans_once(spark):
     rows = spark.createDataFrame([("ab secret cd", [("x", 3, 7), ("y", 5, 9)]), (None, [])],
                                  "text string, spans array<struct<kind string, start int, end int>>")
