@@ -5,10 +5,16 @@ keeps its template when its people and figures change.  Windows of template
 words are joined by hash.  Windows that line up form a copy, and a copy counts
 only if its slots are filled consistently: equal values stay equal, and
 different ones stay different.
+
+Windows of the plain words are joined as well, in lower case.  They find
+verbatim copies however they are capitalised, and items that are too short or
+too full of slots to have a template of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +23,6 @@ from pricefence.operators.joins import join_small
 from pricefence.sources.storage import materialize
 
 WINDOW = 8
-# Every STRIDE-th window of a document is looked up first, which finds any run
-# of WINDOW + STRIDE - 1 template words.
-STRIDE = 4
 MIN_LITERAL = 4
 MIN_WORDS = 13
 # Rows of a counted table that may be sent to every task.
@@ -48,41 +51,71 @@ def _template(words: Column) -> Column:
     return F.split(F.regexp_replace(F.array_join(words, " "), f"([{_SLOTS}])[^ ]*+", "$1"), " ")
 
 
-def _starts(words: Column, stride: int) -> Column:
-    """First positions (from 1) of the windows; none for a text shorter than one."""
-    return F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - (WINDOW - 1), F.lit(stride)))
+def _plain(words: Column) -> Column:
+    return F.array_remove(F.split(F.translate(F.array_join(words, " "), _NAME + _NUMBER + _UNIT, ""), " "), "")
+
+
+def _forms(words: Column) -> Column:
+    return F.struct(words.alias("words"), _template(words).alias("template"), _plain(words).alias("plain"))
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """All windows of `texts` (key, words) with the values of their slots.
+def _each_window(words: Column, width: int, plain: bool, use: Callable[[Column, Column], Column]) -> Column:
+    """`use(at, window)` for each window's position (from 1) and hash; none for a text shorter than one."""
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - (width - 1)))
+    return F.transform(F.coalesce(starts, F.expr("cast(array() as array<int>)")), lambda at: use(
+        at, F.xxhash64(F.lit(width if plain else 0), F.slice(words, at, width))))
 
-    Only the windows leave the row that holds the text, not the text with each of them.
+
+def _windows(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
+    """Template windows of `texts` (key, words) with the values of their slots, and plain ones of each width.
+
+    `width` is 0 for a template window.  Only the windows leave the row that
+    holds the text, not the text with each of them.
     """
     def cut(text: Column) -> Column:
+        row = lambda at, window, width, slots: F.struct(
+            at.alias("at"), window.alias("window"), F.lit(width).alias("width"), slots.alias("slots"))
         slots = lambda at: F.filter(F.slice(text["words"], at, WINDOW), lambda w: w.rlike(f"^[{_SLOTS}]"))
-        return F.transform(_starts(text["template"], 1), lambda at: F.struct(
-            at.alias("at"), F.xxhash64(F.slice(text["template"], at, WINDOW)).alias("window"), slots(at).alias("slots")))
+        none = F.expr("cast(array() as array<string>)")
+        return F.concat(
+            _each_window(text["template"], WINDOW, False, lambda at, window: row(at, window, 0, slots(at))),
+            *(_each_window(text["plain"], width, True, lambda at, window, width=width: row(at, window, width, none))
+              for width in widths))
 
-    both = let(F.col("words"), lambda words: F.struct(words.alias("words"), _template(words).alias("template")))
-    return (texts.select(key, F.explode(let(both, cut)).alias("cut")).select(key, "cut.*")
+    return (texts.select(key, F.explode(let(_forms(F.col("words")), cut)).alias("cut")).select(key, "cut.*")
             .where(F.size("slots") <= WINDOW - MIN_LITERAL))
 
 
+def _counts(templates: str, plain: str) -> list[Column]:
+    """Numbers of different template windows and plain windows in a group."""
+    count = lambda which: F.size(F.collect_set(F.when(which, F.col("at"))))
+    return [count(F.col("width") == 0).alias(templates), count(F.col("width") > 0).alias(plain)]
+
+
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                           item: str = "item_id", item_text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Documents that hold a benchmark item or at least `min_words` words of one.
 
-    Returns a row for each key and item, with the template `words` matched and
-    `changed_slots`, the number of values that differ from the item's.  NULL
-    texts and items of fewer than eight words match nothing.
+    Returns a row for each key and item, with the `words` matched and
+    `changed_slots`, the number of values that differ from the item's.  An item
+    of fewer than eight words is found wherever all of them follow each other.
+    NULL texts and items without a word match nothing.
     """
     items = benchmark.select(F.col(item).alias("item"), slotted_words(F.col(item_text)).alias("words"))
-    wanted, n_wanted = materialize(_windows(items, "item").distinct(), "benchmark_windows")
+    n_words = F.size("words")
+    is_short = (n_words > 0) & (n_words < WINDOW)
+    short = sorted(r["n"] for r in items.where(is_short).select(n_words.alias("n")).distinct().collect())
+    wanted = _windows(items.where(n_words >= WINDOW), "item", [WINDOW])
+    for width in short:
+        wanted = wanted.unionByName(_windows(items.where(n_words == width), "item", [width]))
+    wanted, n_wanted = materialize(wanted.distinct(), "benchmark_windows")
+    widths = [*short, WINDOW]
 
     rows = docs.select(F.col(key).alias("key"), slotted_words(F.col(text)).alias("words"))
-    rows = rows.select("key", _template(F.col("words")).alias("template"))
-    probes = rows.select("key", F.explode(let(F.col("template"), lambda words: F.transform(
-        _starts(words, STRIDE), lambda at: F.xxhash64(F.slice(words, at, WINDOW))))).alias("window"))
+    only = lambda at, window: window
+    probes = rows.select("key", F.explode(let(_forms(F.col("words")), lambda forms: F.concat(
+        _each_window(forms["template"], WINDOW, False, only),
+        *(_each_window(forms["plain"], width, True, only) for width in widths)))).alias("window"))
     suspects, n_suspects = materialize(
         join_small(probes, wanted.select("window").distinct(), n_wanted, BROADCAST_ROWS, "window", "left_semi")
         .select("key").distinct(), "suspects")
@@ -90,23 +123,24 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, key: str = "doc
     texts = join_small(docs.select(F.col(key).alias("key"), F.col(text).alias("text")),
                        suspects, n_suspects, BROADCAST_ROWS, "key", "left_semi")
     texts = texts.select("key", slotted_words(F.col("text")).alias("words"))
-    found = _windows(texts, "key").select("key", "window", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
+    found = _windows(texts, "key", widths).select("key", "window", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
     pairs = F.arrays_zip(F.col("slots").alias("theirs"), F.col("doc_slots").alias("ours"))
     lined_up = (join_small(found, wanted, n_wanted, BROADCAST_ROWS, "window")
-                .select("key", "item", (F.col("doc_at") - F.col("at")).alias("shift"), "at", pairs.alias("pairs"))
+                .select("key", "item", (F.col("doc_at") - F.col("at")).alias("shift"), "at", "width", pairs.alias("pairs"))
                 # The windows of one copy share their shift, and an item has few of them.
-                .groupBy("key", "item", "shift")
-                .agg(F.count_distinct("at").alias("windows"),
-                     F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")))
+                .groupBy("key", "item", "shift").agg(*_counts("templates", "plain"),
+                                                     F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")))
     field = lambda name: F.size(F.array_distinct(F.transform("pairs", lambda p: p[name])))
     consistent = (field("theirs") == F.size("pairs")) & (field("ours") == F.size("pairs"))
-    sizes = wanted.groupBy("item").agg(F.count_distinct("at").alias("of"))
-    enough = F.col("windows") >= F.least(F.lit(min_words - WINDOW + 1), F.col("of"))
+    sizes = wanted.groupBy("item").agg(*_counts("of_templates", "of_plain"), F.max("width").alias("width"))
+    enough = lambda n, of: (F.col(n) > 0) & (F.col(n) >= F.least(F.lit(min_words - WINDOW + 1), F.col(of)))
+    in_templates = F.when(F.col("templates") > 0, F.col("templates") + (WINDOW - 1))
+    words = F.greatest(in_templates, F.col("plain") + F.col("width") - 1)
     changed = F.size(F.filter("pairs", lambda p: p["theirs"] != p["ours"]))
-    return (join_small(lined_up.where(consistent), sizes, n_wanted, BROADCAST_ROWS, "item").where(enough)
-            .groupBy("key", "item").agg(F.max("windows").alias("windows"), F.min(changed).alias("changed_slots"))
-            .select(F.col("key").alias(key), F.col("item").alias(item),
-                    (F.col("windows") + WINDOW - 1).alias("words"), "changed_slots"))
+    return (join_small(lined_up.where(consistent), sizes, n_wanted, BROADCAST_ROWS, "item")
+            .where(enough("templates", "of_templates") | enough("plain", "of_plain"))
+            .groupBy("key", "item").agg(F.max(words).alias("words"), F.min(changed).alias("changed_slots"))
+            .select(F.col("key").alias(key), F.col("item").alias(item), "words", "changed_slots"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

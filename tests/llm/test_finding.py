@@ -68,6 +68,18 @@ def test_reparameterised_question_is_found_and_inconsistent_one_is_not(spark):
     assert decontaminate.find_benchmark_copies(documents(spark).limit(0), benchmark).count() == 0
 
 
+# Made-up questions.
+def test_short_and_number_heavy_items_are_found_at_every_position(spark):
+    items = ["why does the moon always look so bright", "what colour is old copper",
+             "find 3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 + 11", "!!!"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["far " * pad + text + " far away" for text in items[:3] for pad in range(4)]
+    texts += ["what colour is new copper", items[2].replace("7", "12"), *TEXTS]
+    found = decontaminate.find_benchmark_copies(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.words, r.changed_slots) for r in found} == {
+        (4 * i + pad, i, n, 0) for i, n in enumerate((8, 5, 10)) for pad in range(4)}
+
+
 # Made-up credentials.
 def test_weak_parts_count_only_together(spark):
     texts = ["password: hunter22", "user=alice then password: hunter22", "see https://example.com/a", "api_key = 'abcdefghijklmnop'",
