@@ -39,8 +39,9 @@ def slotted_words(text: Column) -> Column:
     """Words of a text in lower case without punctuation; those that fill a slot begin with its placeholder."""
     marked = F.regexp_replace(text, f"[{_SLOTS}]", " ")
     marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}])\p{Lu}", f"{_NAME}$0")
+    # A unit right after its number is set apart in any case, so that words do not depend on capitals.
     marked = F.when(marked.rlike("[0-9]"), F.regexp_replace(
-        F.regexp_replace(marked, rf"(?<=[0-9])( ?)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {_UNIT}$2"),
+        F.regexp_replace(marked, rf"(?<=[0-9])( ?)((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])", f" {_UNIT}$2"),
         r"(?<![\p{L}\p{N}.,])[0-9]", f"{_NUMBER}$0")).otherwise(marked)
     # Points and commas within a number stay.
     plain = F.regexp_replace(F.lower(marked), rf"(?:[^\p{{L}}\p{{N}}{_SLOTS}.,]|[.,](?![0-9])|(?<![0-9])[.,])++", " ")

@@ -80,6 +80,14 @@ def test_short_and_number_heavy_items_are_found_at_every_position(spark):
         (4 * i + pad, i, n, 0) for i, n in enumerate((8, 5, 10)) for pad in range(4)}
 
 
+def test_copies_are_found_in_any_case(spark):
+    text = QUESTION + " Each weighs 5kg."
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    texts = [PROSE + text.lower(), PROSE + text.upper() + PROSE, text.title(), PROSE.upper()]
+    found = decontaminate.find_benchmark_copies(documents(spark, texts), benchmark).collect()
+    assert {r.doc_id for r in found} == {0, 1, 2}
+
+
 # Made-up credentials.
 def test_weak_parts_count_only_together(spark):
     texts = ["password: hunter22", "user=alice then password: hunter22", "see https://example.com/a", "api_key = 'abcdefghijklmnop'",
