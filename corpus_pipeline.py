@@ -25,8 +25,13 @@ def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go."""
+    """Documents whose language can be told; texts without a letter go.
+
+    Where no row has a language to learn from, all texts with a letter stay.
+    """
     model = language_id.learn_languages(docs.where(~language_id.held_out("doc_id")))
+    if not model.languages:
+        return docs.where(language_id.has_letter("text"))
     guess = language_id.predict_language(spark, model, "text")
     return docs.where(guess["lang"] != language_id.UNDETERMINED)
 

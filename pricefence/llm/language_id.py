@@ -144,6 +144,15 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
     return predict(text)
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a letter, as the n-grams count them; false for NULL."""
+    @F.arrow_udf("boolean")
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], pa.bool_())
+
+    return find(text)
+
+
 def held_out(key: Column | str) -> Column:
     """True for the fixed quarter of rows that the model never learns from."""
     key = F.col(key) if isinstance(key, str) else key

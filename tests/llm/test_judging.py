@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from odd_rows import PROSE, TEXTS, documents
 from pricefence.llm import language_id, quality
 
@@ -26,6 +28,20 @@ def test_languages_of_odd_rows(spark):
     assert {r[0].lang for r in documents(spark).select(language_id.predict_language(spark, untaught, "text")).collect()} == {"und"}
 
 
+def test_corpus_without_labels_is_kept(spark):
+    import corpus_pipeline
+    letters = {i for i, t in enumerate(TEXTS) if any(c.isalpha() for c in t or "")}
+    unlabelled = documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    # the only label is in the part that the model does not learn from
+    one_label = documents(spark).withColumn("lang", F.when(F.col("doc_id") == held_out_id(spark), "en"))
+    for table in (unlabelled, one_label):
+        assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == letters
+
+
+def held_out_id(spark):
+    return documents(spark).where(language_id.held_out("doc_id") & F.col("text").rlike("[a-z]")).first().doc_id
+
+
 def test_measures_equal_brute_force(spark):
     texts = [*TEXTS, "a b c a b c a b\nsame line\nsame line\n\n", PROSE]
     for row in quality.text_measures(documents(spark, texts)).collect():
