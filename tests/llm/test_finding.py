@@ -120,6 +120,21 @@ def test_personal_data_spans(spark):
     assert len(found) == len(texts)
 
 
+# Made-up personal data, and numbers that are none.
+def test_national_numbers_and_masked_addresses_are_added(spark):
+    name = lambda i: ["ann", "jo.smith", "maria", "t.king", "robert.brown"][i % 5] + str(i)
+    texts = [f"call +1 (555) 010-{i} or mail {name(i)}@example.com today" for i in range(1000, 1300)]
+    texts += [f"order {i * 7919} of 2024-01-{i % 28 + 1:02} by build@{i}" for i in range(1000, 1300)]
+    # a form that is common must not be taken for an error
+    near = [(f"(555) 012-{i}", f"{name(i)} [at] example [dot] com") for i in range(1300, 1600)]
+    texts += [f"call {phone} or mail {address} today" for phone, address in near]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    added = [{texts[i][s.start:s.end] for s in found[i].spans if s not in found[i].strict} for i in range(len(texts))]
+    assert not any(added[:600])
+    for k in (0, 1):
+        assert sum(pair[k] in spans for pair, spans in zip(near, added[600:])) >= 0.9 * len(near)
+
+
 # Made-up chat turns, some of which look like the template's own marks.
 def test_chat_windows_give_conversations_back(spark):
     rows = [(1, 0, "system", "Be brief.")]
