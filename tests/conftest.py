@@ -16,9 +16,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-# Contact key of the shared test tables, as stated with those tables.
-SHARED_TABLES_KEY = "demo-key-0x1b7e!"
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import SHARED_TABLES_KEY
 from pricefence.functions.crypto import contact_key_frame, decrypt_columns
 from pricefence.plans import jobs
-from tables import TEST_KEY
+from tables import SHARED_TABLES_KEY, TEST_KEY
 
 PT = "20240131000000"
 

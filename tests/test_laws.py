@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_multisets
-from conftest import SHARED_TABLES_KEY
+from tables import SHARED_TABLES_KEY
 from pricefence.plans import backfill, jobs
 
 SF = "sf0.01"

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import diff_multisets
-from conftest import SHARED_TABLES_KEY
+from tables import SHARED_TABLES_KEY
 from pricefence.plans import backfill, jobs
 from pricefence.sources.snapshot import read_table
 from pricefence.streaming.report_stream import report_stream

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import SHARED_TABLES_KEY
+from tables import SHARED_TABLES_KEY
 from pricefence.plans import jobs
 
 

@@ -47,7 +47,7 @@ KEYED = {"hit_counts_by_brand", "hit_counts_by_area", "low_hits_by_merchant", "l
 
 @pytest.fixture(autouse=True)
 def contact_key(monkeypatch):
-    from conftest import SHARED_TABLES_KEY
+    from tables import SHARED_TABLES_KEY
     monkeypatch.setenv("PRICEFENCE_CONTACT_KEY", SHARED_TABLES_KEY)
 
 

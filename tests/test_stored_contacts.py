@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
-from conftest import SHARED_TABLES_KEY
+from tables import SHARED_TABLES_KEY
 from pricefence.plans.rental import RuleRun
 from pricefence.sources.snapshot import Tables
 from pricefence.sources.storage import checkpoint_root
