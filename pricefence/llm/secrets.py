@@ -3,13 +3,15 @@
 Some patterns are secret by themselves.  Others, such as a user name, a short
 password or an address, mean little alone.  Those weak parts are reported only
 where a complementary part lies close by: a secret next to an identifier or an
-endpoint, and the other way round.
+endpoint, and the other way round.  Both must be text of their own: the long
+name of a picture in a link is a part of that link, and no key to it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,64 +40,81 @@ _BLOB = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
 _ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""", re.ASCII)
 
 
-def _parts(text: str) -> Iterator[tuple[str, int, int]]:
+def _parts(text: str) -> Iterator[tuple[int, int, int, bool]]:
+    """Start, kind, end and whether it may be evidence of each part."""
     lowered = text.lower()
+    links = [m.span() for m in _ENDPOINT.finditer(text)] if "://" in text else []
+    ends = [end for _, end in links]
+
+    def free(start: int) -> bool:
+        """Whether no link holds this place."""
+        i = bisect_right(ends, start)
+        return i == len(links) or start < links[i][0]
+
     if any(word in lowered for word in _ASSIGN_WORDS):
         for m in _ASSIGN.finditer(text):
             size = m.end(2) - m.start(2)
             if size >= 6:
-                yield ("assign" if size >= 12 else "short"), *m.span()
+                yield m.start(), _RANK["assign" if size >= 12 else "short"], m.end(), True
     for m in _ACCESS.finditer(text) if "AKIA" in text else ():
         if m.end() - m.start() >= 18:
-            yield "access", *m.span()
+            yield m.start(), _RANK["access"], m.end(), True
     for m in _HEX.finditer(text):
-        yield "hex", *m.span()
+        yield m.start(), _RANK["hex"], m.end(), free(m.start())
     if any(word in lowered for word in _LOGIN_WORDS):
         for m in _LOGIN.finditer(text):
-            yield "login", *m.span()
+            yield m.start(), _RANK["login"], m.end(), True
     for m in _BLOB.finditer(text):
         found = m.group()
-        if re.search("[a-z]", found) and re.search("[A-Z]", found) and re.search("[0-9]", found):
-            yield "blob", *m.span()
-    for m in _ENDPOINT.finditer(text) if "://" in text else ():
-        yield "endpoint", *m.span()
+        if free(m.start()) and re.search("[a-z]", found) and re.search("[A-Z]", found) and re.search("[0-9]", found):
+            yield m.start(), _RANK["blob"], m.end(), True
+    for start, end in links:
+        yield start, _RANK["endpoint"], end, True
 
 
-_ORDER = {kind: i for i, kind in enumerate(STRONG + WEAK)}
+_RANK = {kind: i for i, kind in enumerate(STRONG + WEAK)}
 
 
 def credential_parts(text: Column | str) -> Column:
     """Every strong and weak part of each text, by start and then kind.
 
-    Offsets count code points and `end` is exclusive.  Parts of one kind do not overlap.
+    `rank` is the place of the kind in STRONG + WEAK.  Offsets count code points
+    and `end` is exclusive.  Parts of one kind do not overlap.  A part that only
+    spells out a link is no `evidence` for others.
     """
-    @F.arrow_udf("array<struct<kind string, start int, end int>>")
+    @F.arrow_udf("array<struct<start int, rank int, end int, evidence boolean>>")
     def find(texts: pa.Array) -> pa.Array:
-        found = [sorted(_parts(t.as_py() or ""), key=lambda p: (p[1], _ORDER[p[0]])) for t in texts]
-        return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in parts] for parts in found],
-                        pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+        fields = [("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()), ("evidence", pa.bool_())]
+        names = [name for name, _ in fields]
+        return pa.array([[dict(zip(names, part)) for part in sorted(_parts(t.as_py() or ""))] for t in texts],
+                        pa.list_(pa.struct(fields)))
 
     return find(text)
 
 
+def _rank_in(kinds: tuple[str, ...]) -> Callable[[Column], Column]:
+    return lambda rank: rank.isin(*(_RANK[kind] for kind in kinds))
+
+
 def linked_weak_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Weak parts with a complementary part within `scope` characters in the same text.
 
-    `parts` has `key`, `kind`, `start` and `end`.  Both sides are dealt out by
-    stretches of text, so a text with very many parts is spread over tasks, and
-    the join only asks whether a partner exists.
+    `parts` has `row`, `start`, `rank`, `end` and `evidence`.  The two must not
+    overlap.  Both sides are dealt out by stretches of text, so a text with very
+    many parts is spread over tasks, and the join only asks whether a partner exists.
     """
     cells = lambda first, last: F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope)))
-    secret = F.col("kind").isin(*SECRET_PARTS)
+    secret = _rank_in(SECRET_PARTS)(F.col("rank"))
     # A part and a partner stretched by `scope` overlap wherever the gap is small enough, so they share a cell.
-    weak = parts.where(F.col("kind").isin(*WEAK)).select(
-        "key", "kind", "start", "end", secret.alias("secret"), cells(F.col("start"), F.col("end")).alias("cell"))
-    other = parts.select(F.col("key").alias("o_key"), F.col("start").alias("o_start"), F.col("end").alias("o_end"),
-                         secret.alias("o_secret"), cells(F.col("start") - scope, F.col("end") + scope).alias("o_cell"))
-    near = (F.col("o_start") - F.col("end") <= scope) & (F.col("start") - F.col("o_end") <= scope)
-    same = (F.col("key") == F.col("o_key")) & (F.col("cell") == F.col("o_cell"))
+    weak = parts.where(_rank_in(WEAK)(F.col("rank"))).select(
+        "row", "start", "rank", "end", secret.alias("secret"), cells(F.col("start"), F.col("end")).alias("cell"))
+    other = parts.where("evidence").select(
+        F.col("row").alias("o_row"), F.col("start").alias("o_start"), F.col("end").alias("o_end"),
+        secret.alias("o_secret"), cells(F.col("start") - scope, F.col("end") + scope).alias("o_cell"))
+    near = (F.col("o_start") - F.col("end")).between(0, scope) | (F.col("start") - F.col("o_end")).between(0, scope)
+    same = (F.col("row") == F.col("o_row")) & (F.col("cell") == F.col("o_cell"))
     return (weak.join(other, same & near & (F.col("secret") != F.col("o_secret")), "left_semi")
-            .select("key", "kind", "start", "end").distinct())
+            .select("row", "start", "rank", "end").distinct())
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -103,14 +122,16 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
 
     A NULL or empty text has no spans.  Of rows that repeat a key, each keeps its own spans.
     """
-    parts, _ = materialize(docs.select(F.col(key).alias("key"), credential_parts(text).alias("parts")), "credentials")
-    each = parts.select("key", F.inline("parts"))
-    linked = (linked_weak_parts(each, scope).groupBy("key")
-              .agg(F.collect_set(F.struct("kind", "start", "end")).alias("linked")))
-    known = F.filter("parts", lambda p: p["kind"].isin(*STRONG) | F.array_contains("linked", p))
-    strong = F.filter("parts", lambda p: p["kind"].isin(*STRONG))
-    return (parts.join(linked, "key", "left")
-            .select(F.col("key").alias(key), F.when(F.col("linked").isNull(), strong).otherwise(known).alias("spans")))
+    found = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), credential_parts(text).alias("parts"))
+    parts, _ = materialize(found, "credentials")
+    linked = (linked_weak_parts(parts.select("row", F.inline("parts")), scope).groupBy("row")
+              .agg(F.collect_list(F.struct("start", "rank", "end")).alias("linked")))
+    strong = F.transform(F.filter("parts", lambda p: _rank_in(STRONG)(p["rank"])),
+                         lambda p: F.struct(p["start"], p["rank"], p["end"]))
+    spans = F.when(F.col("linked").isNull(), strong).otherwise(F.array_sort(F.concat(strong, "linked")))
+    kinds = F.array(*map(F.lit, STRONG + WEAK))
+    named = F.transform(spans, lambda s: F.struct(F.get(kinds, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return parts.join(linked, "row", "left").select(F.col("key").alias(key), named.alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
