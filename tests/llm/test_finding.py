@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from odd_rows import PROSE, TEXTS, documents
 from pricefence.llm import chat_windows, components, decontaminate, personal_data, secrets, simhash
@@ -97,6 +99,41 @@ def test_weak_parts_count_only_together(spark):
     assert len(found) == len(texts)
 
 
+# Made-up links.
+def test_names_within_links_are_no_credentials(spark):
+    name = "aB3" * 11 + "xY"
+    texts = [f"https://cdn.example.com/img/{name}.png", f"https://git.example.com/c/{'0123456789abcdef' * 2}",
+             f"https://a.example.com/{name} https://b.example.com/{name}", f"user=alice https://a.example.com/ {name}"]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secrets.find_secrets(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(4)] == [[], ["hex"], [], ["login", "endpoint", "blob"]]
+
+
+# Made-up credentials, by rules written out once more.
+def strong_secrets(text):
+    found = []
+    for m in re.finditer(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A):
+        found += [(m.start(), 0, "assign", m.end())] if len(m[2]) >= 12 else []
+    for i, (kind, pattern, least) in enumerate((("access", "AKIA[A-Z0-9]+", 18), ("hex", "[0-9a-f]+", 16)), 1):
+        found += [(m.start(), i, kind, m.end()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_strong_secrets_equal_plain_patterns_and_weak_ones_equal_all_pairs(spark):
+    draw = random.Random(6)
+    bits = ["Password", "token", "api_key", "=", ": ", "'", '"', "AKIA", "ABCDEFGH1234567", "0123456789abcdef", "hunter22",
+            "user=", "alice", " ", " " * 90, "\n", "é", "https://", "a.example.com/", "aB3" * 12]
+    texts = ["".join(draw.choice(bits) for _ in range(draw.randint(1, 30))) for _ in range(1000)]
+    rows = documents(spark, texts)
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(rows).collect()}
+    kinds = secrets.STRONG + secrets.WEAK
+    for r in rows.select("doc_id", secrets.credential_parts("text").alias("parts")).collect():
+        assert [s for s in found[r.doc_id] if s[0] in secrets.STRONG] == strong_secrets(texts[r.doc_id])
+        secret = lambda p: kinds[p.rank] in secrets.SECRET_PARTS
+        linked = [(kinds[p.rank], p.start, p.end) for p in r.parts if kinds[p.rank] in secrets.WEAK and any(
+            o.evidence and secret(o) != secret(p) and 0 <= max(o.start - p.end, p.start - o.end) <= secrets.SCOPE for o in r.parts)]
+        assert [s for s in found[r.doc_id] if s[0] in secrets.WEAK] == linked
+
+
 # Made-up credentials.
 def test_long_weak_part_is_linked_to_a_partner_after_it(spark):
     blob = "aB3" * 166 + "xY"
@@ -120,6 +157,39 @@ def test_personal_data_spans(spark):
     assert len(found) == len(texts)
 
 
+def passes_luhn(digits):
+    doubled = (int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits)))
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def strict_personal_data(text):
+    """The strict patterns by plain searches, for comparison."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+                "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
+                "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    valid = {"email": lambda m, d: True, "ip": lambda m, d: all(int(part) <= 255 for part in m.split(".")),
+             "card": lambda m, d: 14 <= len(d) <= 19 and passes_luhn(d), "phone": lambda m, d: 10 <= len(d) <= 15}
+    return sorted((m.start(), i, m.end(), kind) for i, (kind, pattern) in enumerate(patterns.items())
+                  for m in re.finditer(pattern, text) if valid[kind](m[0], re.sub("[^0-9]", "", m[0])))
+
+
+# Made-up fragments of personal data.
+def test_strict_spans_equal_plain_patterns(spark):
+    draw = random.Random(4)
+    bits = ["a@b.c", "@", ".", "x-1", "+1 (55", " ", "4111 1111 1111 1111", "-", "0", "12", "255.", "1.2.3.4", "300", ")",
+            "é", "\n", "+49 ", "0151 23456789", "%"]
+    texts = ["".join(draw.choice(bits) for _ in range(draw.randint(1, 30))) for _ in range(2000)]
+    for r in personal_data.find_personal_data(documents(spark, texts)).collect():
+        assert [(s.start, s.rank, s.end, s.kind) for s in r.strict] == strict_personal_data(texts[r.doc_id])
+
+
+# Made-up addresses.
+def test_very_many_addresses_in_one_text(spark):
+    text = " ".join(f"user{i}@mail{i}.example.com" for i in range(30_000))
+    [found] = personal_data.find_personal_data(documents(spark, [text])).select(F.size("strict"), F.size("spans")).collect()
+    assert tuple(found) == (30_000, 30_000)
+
+
 # Made-up personal data, and numbers that are none.
 def test_national_numbers_and_masked_addresses_are_added(spark):
     name = lambda i: ["ann", "jo.smith", "maria", "t.king", "robert.brown"][i % 5] + str(i)
