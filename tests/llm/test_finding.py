@@ -70,6 +70,58 @@ def test_reparameterised_question_is_found_and_inconsistent_one_is_not(spark):
     assert decontaminate.find_benchmark_copies(documents(spark).limit(0), benchmark).count() == 0
 
 
+# Made-up questions under one instruction.
+def test_shared_instruction_is_no_evidence(spark):
+    rule = ("Read the following problem with care and think about each step before you write down the final answer "
+            "on a line of its own. ")
+    items = [rule + "Why did the old miller leave his house before the first snow?",
+             rule + "Which of the four rivers reaches the northern sea after the spring?", rule + QUESTION, rule + QUESTION]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [PROSE + rule + PROSE, PROSE + items[1] + PROSE, items[3], items[2].replace("Tom", "Anna").replace("12", "30")]
+    found = decontaminate.find_benchmark_copies(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed_slots) for r in found) == [(1, 1, 0), (2, 2, 0), (3, 2, 2)]
+
+
+def copied_items(texts, items, width=8, least=6):
+    """Pairs of text and item by comparing all positions, for items of at least `width` lower-case words without figures."""
+    cut = lambda text: [tuple(text.split()[i:i + width]) for i in range(len(text.split()) - width + 1)]
+    windows = [cut(item) for item in items]
+    held = {w: sum(w in other for other in windows) for own in windows for w in own}
+
+    def longest(hits):
+        best = now = 0
+        for hit in hits:
+            now = now + 1 if hit else 0
+            best = max(best, now)
+        return best
+
+    found = set()
+    for k, own in enumerate(windows):
+        rare = [held[w] == min(held[v] for v in own) for w in own]
+        needs = min(least, longest(rare))
+        for d, text in enumerate(map(cut, texts)):
+            if any(longest(r and 0 <= i + shift < len(text) and text[i + shift] == w for i, (w, r) in enumerate(zip(own, rare))) >= needs
+                   for shift in range(-len(own), len(text))):
+                found.add((d, k))
+    return found
+
+
+# Made-up words.
+def test_copies_equal_a_comparison_of_all_positions(spark):
+    draw = random.Random(8)
+    some = lambda n: " ".join(draw.choice("ab cd ef gh ij kl mn op qr st uv wx".split()) for _ in range(n))
+    shared = some(12)
+    items = [draw.choice(["", shared + " "]) + some(draw.randint(8, 25)) for _ in range(30)]
+    texts = []
+    for _ in range(300):
+        words = draw.choice(items).split()
+        start = draw.randint(0, len(words) - 1)
+        texts.append(f"{some(9)} {' '.join(words[start:start + draw.randint(6, 40)])} {some(9)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_benchmark_copies(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == copied_items(texts, items) and len(found) > 50
+
+
 # Made-up questions.
 def test_short_and_number_heavy_items_are_found_at_every_position(spark):
     items = ["why does the moon always look so bright", "what colour is old copper",
