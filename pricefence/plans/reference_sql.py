@@ -474,6 +474,61 @@ FROM bizcircle_band
 
 # The jobs below return decrypted contacts, which DuckDB cannot compute; these state every other
 # column, and tests compare them with the jobs' output without the two contact columns.
+LOW_UNIT_HITS = """, low_unit_hits AS (
+  SELECT * FROM unit_hits
+  WHERE rent_price_listing / nullif(low_price_brand_beijing, 0) < 1
+    AND rent_price_listing / nullif(low_price_bizcircle_beijing, 0) < 1 AND house_code <> ''
+)"""
+
+HIT_COMPARABLES_SQL = NEWEST + LOW_UNIT_HITS + """, sought AS (
+  SELECT DISTINCT house_code, hdic_bizcircle_id, hdic_resblock_id,
+    CASE WHEN isnan(rent_area) THEN NULL ELSE rent_area END AS rent_area, rent_price_listing
+  FROM low_unit_hits
+), pairs AS (
+  SELECT DISTINCT s.*, f.house_code AS comparable_code, f.rent_price_listing AS comparable_price,
+    CASE WHEN isnan(f.rent_area) THEN NULL ELSE f.rent_area END AS comparable_area,
+    coalesce(f.hdic_resblock_id = s.hdic_resblock_id, FALSE) AS same_block
+  FROM sought s JOIN flags f ON f.hdic_bizcircle_id = s.hdic_bizcircle_id AND f.house_code <> s.house_code
+  WHERE f.house_code <> '' AND NOT f.area_outlier
+)
+SELECT house_code, hdic_bizcircle_id, hdic_resblock_id, rent_area, rent_price_listing,
+  row_number() OVER (PARTITION BY house_code, hdic_bizcircle_id, hdic_resblock_id, rent_area, rent_price_listing
+    ORDER BY same_block DESC, abs(rent_area - comparable_area) NULLS LAST, comparable_code,
+      comparable_price NULLS LAST, comparable_area NULLS LAST) AS rank,
+  comparable_code, comparable_price, comparable_area, same_block
+FROM pairs QUALIFY rank <= 5"""
+
+HIT_OUTCOMES_SQL = EVERY + LOW_UNIT_HITS + """, links AS (
+  SELECT pt, lead(pt) OVER (ORDER BY pt) AS next_pt FROM (SELECT DISTINCT pt FROM listings)
+), hit AS (
+  SELECT pt, house_code, min(rent_price_listing) AS price FROM low_unit_hits GROUP BY ALL
+), later AS (
+  SELECT l.pt, l.house_code, bool_or(coalesce(house_status = '202300000001', FALSE)) AS online,
+    min(rent_price_listing) FILTER (house_status = '202300000001' AND NOT isnan(rent_price_listing)) AS next_price,
+    bool_or(coalesce(house_status = '202300000001', FALSE) AND EXISTS (
+      FROM rent_units u WHERE u.pt = l.pt AND u.state = 2 AND u.rent_unit_code = l.app_source_pkid)) AS has_unit
+  FROM listings l GROUP BY ALL
+)
+SELECT h.pt, k.next_pt, h.house_code, h.price, l.next_price,
+  CASE WHEN l.online IS NULL THEN 'removed' WHEN NOT l.online THEN 'offline'
+    WHEN EXISTS (FROM hit g WHERE g.pt = k.next_pt AND g.house_code = h.house_code) THEN 'still_reported'
+    WHEN l.next_price > h.price THEN 'repriced' WHEN NOT l.has_unit THEN 'unit_lost' ELSE 'other' END AS outcome
+FROM hit h JOIN links k ON k.pt = h.pt AND k.next_pt IS NOT NULL
+LEFT JOIN later l ON l.pt = k.next_pt AND l.house_code = h.house_code"""
+
+LISTING_PRICE_HISTORY_SQL = """
+WITH days AS (SELECT pt, row_number() OVER (ORDER BY pt) AS day FROM (SELECT DISTINCT pt FROM listings)),
+states AS (
+  SELECT house_code, pt, min(CASE WHEN isnan(rent_price_listing) THEN NULL ELSE rent_price_listing END) AS price,
+    bool_or(coalesce(house_status = '202300000001', FALSE)) AS online
+  FROM listings WHERE house_code <> '' GROUP BY ALL
+), runs AS (
+  SELECT *, day - row_number() OVER (PARTITION BY house_code, price, online ORDER BY day) AS run
+  FROM states JOIN days USING (pt)
+)
+SELECT house_code, min(pt) AS from_pt, max(pt) AS to_pt, count(*) AS snapshots, price, online
+FROM runs GROUP BY house_code, price, online, run"""
+
 _ENRICHED_COLS = """houseid_url, house_code, rent_unit_code, hdic_city_id, hdic_district_id, hdic_bizcircle_id,
   hdic_resblock_id, business_id, full_name, apartment_code, main_contacts_name, app_source_brand, brand_name,
   rent_area, rent_price_listing, app_plat_ctime, app_plat_mtime, app_source_pkid, house_number_brand_beijing,

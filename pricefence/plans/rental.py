@@ -179,7 +179,8 @@ class RuleRun:
     def area_bands(self) -> DataFrame:
         return self._area_bands[0]
 
-    def _attach_bands(self, df: DataFrame, how: str) -> DataFrame:
+    def attach_bands(self, df: DataFrame, how: str) -> DataFrame:
+        """`df` with its brand and area band and a three-valued flag for each."""
         b, b_rows = self._brand_bands
         a, a_rows = self._area_bands
         limit = self.cfg.broadcast_rows
@@ -191,15 +192,20 @@ class RuleRun:
         return detect.flag_outliers(out, PRICE, ["brand", "bizcircle"])
 
     # -- detection ---------------------------------------------------------
+    @cached_property
+    def flagged_candidates(self) -> DataFrame:
+        """Every candidate, all its columns kept, with both bands and flags."""
+        return self.attach_bands(self.candidates, "left")
+
     @cached_property
     def outlier_flags(self) -> DataFrame:
         """Every candidate with both bands (left joins) and a three-valued flag per band."""
-        return self._attach_bands(self.candidates, "left").select(*FLAG_COLUMNS)
+        return self.flagged_candidates.select(*FLAG_COLUMNS)
 
     @cached_property
     def strong_hits(self) -> DataFrame:
         """Candidates outside both bands; inner band joins give the same rows as left joins."""
-        hits = detect.strong_hits_filter(self._attach_bands(self.candidates, "inner"))
+        hits = detect.strong_hits_filter(self.attach_bands(self.candidates, "inner"))
         return hits.withColumn("houseid_url", listing_url("house_code", self.cfg.url_prefix)).select(*HIT_COLUMNS)
 
     @cached_property

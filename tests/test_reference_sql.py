@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff_multisets, duckdb_rows
-from pricefence.plans import backfill, jobs
+from pricefence.plans import backfill, follow_up, jobs
 from pricefence.plans import reference_sql as ref
 
 CASES = {
@@ -39,6 +39,9 @@ CASES = {
     "band_width_profile": (backfill.band_width_profile, ref.BAND_WIDTH_PROFILE_SQL),
     "price_change_hits": (backfill.price_change_hits, ref.PRICE_CHANGE_HITS_SQL),
     "bait_price_listings": (jobs.bait_price_listings, ref.BAIT_PRICE_LISTINGS_SQL),
+    "hit_comparables": (follow_up.hit_comparables, ref.HIT_COMPARABLES_SQL),
+    "hit_outcomes": (follow_up.hit_outcomes, ref.HIT_OUTCOMES_SQL),
+    "listing_price_history": (follow_up.listing_price_history, ref.LISTING_PRICE_HISTORY_SQL),
     "band_group_sizes": (jobs.band_group_sizes, ref.BAND_GROUP_SIZES_SQL),
 }
 KEYED = {"hit_counts_by_brand", "hit_counts_by_area", "low_hits_by_merchant", "low_hits_by_store",
@@ -51,7 +54,7 @@ def contact_key(monkeypatch):
     monkeypatch.setenv("PRICEFENCE_CONTACT_KEY", SHARED_TABLES_KEY)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, data_dir, scale, name):
     job, sql = CASES[name]
