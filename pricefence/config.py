@@ -17,7 +17,7 @@ class RuleConfig:
     # city code of the peer population; None means every non-NULL city
     city: str | None = "110000"
     house_type: int = 107500000003  # ordinary home
-    rent_type: str = "200600000002"  # shared room
+    rent_type: str | None = "200600000002"  # shared room; None means every type
     online_status: str = "202300000001"  # listed and online
     # the platform's own brands, left out of the peer population
     excluded_brands: tuple[str, ...] = ("200301001000", "200302002000")
@@ -45,6 +45,26 @@ class ReportLabels:
 
     city: str = "北京市"  # "Beijing"
     rental_type: str = "合租"  # "shared rental"
+    file: str = "北京合租"  # what the report's file name calls the market
+
+
+@dataclass(frozen=True)
+class Market:
+    """A city and rental type with its own band parameters and report labels."""
+
+    city: str
+    rent_type: str
+    labels: ReportLabels
+    k: float = 0.5
+    min_width: float = 300.0
+
+
+# Shared and whole flats of Beijing, and shared flats of Shanghai.
+MARKETS: tuple[Market, ...] = (
+    Market("110000", "200600000002", ReportLabels("北京市", "合租", "北京合租")),
+    Market("110000", "200600000001", ReportLabels("北京市", "整租", "北京整租")),
+    Market("310000", "200600000002", ReportLabels("上海市", "合租", "上海合租"), 1.0, 600.0),
+)
 
 
 # Chinese column headers of the 25-column low-price report, in report order.
@@ -59,11 +79,11 @@ REPORT_HEADERS_ZH: tuple[str, ...] = (
 # Headers of the two review flags, inserted after the brand count column.
 REVIEW_FLAG_HEADERS_ZH: tuple[str, str] = ("是否方案1", "是否方案2")
 
-# Report file name: rows, then the run date yyyyMMdd.
-REPORT_FILE_NAME = "价格异常_规则策略命中{rows}套北京合租房源_pt{date}.csv"
+# Report file name: rows, the market, then the run date yyyyMMdd.
+REPORT_FILE_NAME = "价格异常_规则策略命中{rows}套{market}房源_pt{date}.csv"
 
 DEFAULT = RuleConfig()
 LABELS = ReportLabels()
 
-__all__ = ["RuleConfig", "ReportLabels", "REPORT_HEADERS_ZH", "REVIEW_FLAG_HEADERS_ZH",
+__all__ = ["RuleConfig", "ReportLabels", "Market", "MARKETS", "REPORT_HEADERS_ZH", "REVIEW_FLAG_HEADERS_ZH",
            "REPORT_FILE_NAME", "DEFAULT", "LABELS", "field"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefence.operators.joins import join_null_safe
@@ -38,18 +38,19 @@ def group_quartiles(df: DataFrame, keys: Sequence[str], value: str, method: str
     return quartiles_from_counts(value_counts(df, keys, value), keys)
 
 
-def with_fences(stats: DataFrame, k: float) -> DataFrame:
+def with_fences(stats: DataFrame, k: float | Column) -> DataFrame:
     """Adds iqr, low, high and width = (1 + 2k) * iqr; nothing is rounded or clamped."""
+    k = F.lit(k)
     iqr = F.col("q3") - F.col("q1")
     return (stats.withColumn("iqr", iqr)
-            .withColumn("low", F.col("q1") - F.lit(k) * F.col("iqr"))
-            .withColumn("high", F.col("q3") + F.lit(k) * F.col("iqr"))
-            .withColumn("width", F.lit(1.0 + 2.0 * k) * F.col("iqr")))
+            .withColumn("low", F.col("q1") - k * F.col("iqr"))
+            .withColumn("high", F.col("q3") + k * F.col("iqr"))
+            .withColumn("width", (1.0 + 2.0 * k) * F.col("iqr")))
 
 
-def min_width_gate(stats: DataFrame, min_width: float) -> DataFrame:
+def min_width_gate(stats: DataFrame, min_width: float | Column) -> DataFrame:
     """Keeps groups whose band is strictly wider than `min_width` (NULL width fails)."""
-    return stats.where(F.col("width") > F.lit(float(min_width)))
+    return stats.where(F.col("width") > F.lit(min_width))
 
 
 def price_stats(df: DataFrame, keys: Sequence[str], value: str, k: float = 0.5) -> DataFrame:

@@ -49,7 +49,7 @@ def report_backfill(spark: SparkSession, tables_dir: str, city="110000", url_pre
     for i in range(0, len(pending), dates_per_group):
         group = pending[i:i + dates_per_group]
         run = RuleRun(spark, tables, group, cfg, resolve_key(key), labels)
-        csvio.write_report_files(run.low_price_report(), out, REPORT_HEADERS_ZH, group)
+        csvio.write_report_files(run.low_price_report(), out, REPORT_HEADERS_ZH, group, labels.file)
     return csvio.read_report_files(spark, out, schemas.REPORT, REPORT_HEADERS_ZH, dates)
 
 

@@ -288,7 +288,7 @@ def low_price_report(spark, tables_dir, date=None, city="110000", url_prefix=URL
     run = _run(spark, tables_dir, date, _cfg(city, url_prefix, rule), key, True, labels)
     report = run.low_price_report()
     dates = [pt[:8] for pt in run.snapshot_pts]
-    csvio.write_report_files(report, _out(spark, output_dir, "report"), REPORT_HEADERS_ZH, dates)
+    csvio.write_report_files(report, _out(spark, output_dir, "report"), REPORT_HEADERS_ZH, dates, labels.file)
     return report
 
 
@@ -364,7 +364,7 @@ def review_set(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFI
     headers = list(REPORT_HEADERS_ZH[:22]) + list(REVIEW_FLAG_HEADERS_ZH) + list(REPORT_HEADERS_ZH[22:])
     out = _out(spark, output_dir, "review")
     dates = [pt[:8] for pt in run.snapshot_pts]
-    csvio.write_report_files(merged, out, headers, dates)
+    csvio.write_report_files(merged, out, headers, dates, labels.file)
     return csvio.read_report_files(spark, out, schemas.REVIEW, headers, dates)
 
 
@@ -399,9 +399,9 @@ def daily_report_run(spark, tables_dir, date=None, city="110000", url_prefix=URL
     low = detect.low_price_hits(detect.fence_ratios(back), run.cfg.low_ratio)
     city_column = "hdic_city_id" if run.cfg.city is None else None
     csvio.write_report_files(report_columns(low, run.labels, city_column), f"{out}/report", REPORT_HEADERS_ZH,
-                             [date])
+                             [date], labels.file)
     written = csvio.read_report_files(spark, f"{out}/report", schemas.REPORT, REPORT_HEADERS_ZH, [date])
-    return csvio.report_manifest(written, date)
+    return csvio.report_manifest(written, date, labels.file)
 
 
 def merchant_low_share(spark, tables_dir, date=None, city="110000", url_prefix=URL_PREFIX, key=None) -> DataFrame:

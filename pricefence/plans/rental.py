@@ -58,14 +58,15 @@ AREA_BAND_COLUMNS = ["hdic_city_id", "hdic_bizcircle_id", "house_number_bizcircl
 
 
 def peer_population(listings: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFrame:
-    """Ordinary, shared, third-party, non-crawled listings of the city; status is not tested.
+    """Ordinary, third-party, non-crawled listings of the city and rental type; status is not tested.
 
     Codes compare exactly; a NULL brand or source leaves the population.
     """
     city = (F.col("hdic_city_id") == F.lit(cfg.city)) if cfg.city is not None \
         else F.col("hdic_city_id").isNotNull()
-    scoped = listings.where(
-        (F.col("house_type") == F.lit(cfg.house_type)) & city & (F.col("rent_type") == F.lit(cfg.rent_type)))
+    rent_type = (F.col("rent_type") == F.lit(cfg.rent_type)) if cfg.rent_type is not None \
+        else F.col("rent_type").isNotNull()
+    scoped = listings.where((F.col("house_type") == F.lit(cfg.house_type)) & city & rent_type)
     return detect.exclude_sources(scoped, cfg.excluded_brands, cfg.excluded_sources)
 
 
@@ -82,11 +83,16 @@ def area_price_stats(population: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFr
 
 
 def report_columns(df: DataFrame, labels: ReportLabels = LABELS, city: str | None = None,
-                   flags: bool = False) -> DataFrame:
-    """Maps fence-ratio rows to the 25 report columns (and the two review flags)."""
+                   flags: bool = False, rental_type: str | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """Maps fence-ratio rows to the 25 report columns (and the two review flags).
+
+    `city` and `rental_type` name columns that hold these labels; otherwise they come from `labels`.
+    Columns in `keep` follow the others.
+    """
     city_col = F.lit(labels.city) if city is None else F.col(city)
+    type_col = F.lit(labels.rental_type) if rental_type is None else F.col(rental_type)
     cols = [
-        city_col.cast("string").alias("city"), F.lit(labels.rental_type).alias("rental_type"),
+        city_col.cast("string").alias("city"), type_col.alias("rental_type"),
         F.col("houseid_url").alias("listing_url"), F.col("rent_unit_code").alias("unit_id"),
         F.col("full_name").alias("merchant"), F.col("brand_name").alias("brand"),
         F.col("apartment_code").alias("store_id"), F.col("main_contacts_name").alias("manager"),
@@ -105,7 +111,7 @@ def report_columns(df: DataFrame, labels: ReportLabels = LABELS, city: str | Non
     ]
     if flags:
         cols += [F.col("in_sample").cast("int").alias("in_sample"), F.col("is_severe").cast("int").alias("is_severe")]
-    cols += [F.col("app_plat_ctime").alias("listed_at"), F.col("app_plat_mtime").alias("modified_at"), F.col("pt")]
+    cols += [F.col("app_plat_ctime").alias("listed_at"), F.col("app_plat_mtime").alias("modified_at"), F.col("pt"), *keep]
     return df.select(*cols)
 
 

@@ -12,13 +12,14 @@ count and date.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricefence.config import REPORT_FILE_NAME
+from pricefence.config import LABELS, REPORT_FILE_NAME
 from pricefence.sources import storage
 
 _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -40,8 +41,8 @@ def read_hits(spark: SparkSession, path: str, schema: T.StructType, sep: str = "
             .option("mode", "FAILFAST").csv(path))
 
 
-def report_file_name(rows: int, date: str) -> str:
-    return REPORT_FILE_NAME.format(rows=int(rows), date=date)
+def report_file_name(rows: int, date: str, market: str = LABELS.file) -> str:
+    return REPORT_FILE_NAME.format(rows=int(rows), market=market, date=date)
 
 
 def with_headers(df: DataFrame, headers: Sequence[str]) -> DataFrame:
@@ -54,37 +55,52 @@ def _report_writer(df: DataFrame):
     return df.write.options(**_COMMON, **_WRITE)
 
 
-def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str],
-                       dates: Sequence[str]) -> dict[str, tuple[str, int]]:
-    """One CSV file per run date under `out_dir/date=<yyyyMMdd>/`, named from its rows and date.
+def _write_named_files(df: DataFrame, out_dir: str, part: str,
+                       name: dict[str, Callable[[int], str]]) -> dict[str, tuple[str, int]]:
+    """One CSV file for each key of `name` under `out_dir/<part>=<key>/`, named from its number of rows.
 
-    All dates are written by one job, partitioned by date, with dynamic
-    partition overwrite, so re-running a date replaces it.  A date with no rows
-    still gets a file with only the header.  Returns {date: (file name, rows)}.
+    One job writes all files and counts their rows, with dynamic partition
+    overwrite, so writing a key again replaces it.  A key without rows gets a
+    file with only the header.  Returns {key: (file name, rows)}.
     """
     spark = df.sparkSession
     out_dir = out_dir.rstrip("/")
-    dated = with_headers(df, headers).withColumn("date", F.substring(F.col("pt"), 1, 8))
-    # rows per date of what is about to be written (one small row per date)
-    counts = {r["date"]: int(r["n"]) for r in
-              dated.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    (_report_writer(dated.repartition(max(1, len(counts)), "date"))
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("date").csv(out_dir))
+    rows = storage.count_while_writing(df.repartition(max(1, len(name)), part), part, list(name), lambda dealt: (
+        _report_writer(dealt).option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(part).csv(out_dir)))
     result = {}
-    for date in dates:
-        folder = f"{out_dir}/date={date}"
-        rows = counts.get(date, 0)
-        name = report_file_name(rows, date)
-        if rows == 0:
-            # no rows: replace the date's folder with a header-only file
-            empty = spark.createDataFrame([], with_headers(df, headers).schema).repartition(1)
+    for key, file_name in name.items():
+        folder = f"{out_dir}/{part}={key}"
+        if not rows[key]:
+            empty = spark.createDataFrame([], df.drop(part).schema).repartition(1)
             _report_writer(empty).mode("overwrite").csv(folder)
-        [part] = (n for n in storage.list_names(spark, folder) if n.startswith("part-"))
-        storage.rename(spark, f"{folder}/{part}", f"{folder}/{name}")
-        result[date] = (name, rows)
+        [written] = (n for n in storage.list_names(spark, folder) if n.startswith("part-"))
+        storage.rename(spark, f"{folder}/{written}", f"{folder}/{file_name(rows[key])}")
+        result[key] = (file_name(rows[key]), rows[key])
     return result
 
 
+def write_report_files(df: DataFrame, out_dir: str, headers: Sequence[str], dates: Sequence[str],
+                       market: str = LABELS.file) -> dict[str, tuple[str, int]]:
+    """One CSV file per run date under `out_dir/date=<yyyyMMdd>/`, also for a date without rows.
+
+    Files are named from their rows, the market and the date.  Returns {date: (file name, rows)}.
+    """
+    dated = with_headers(df, headers).withColumn("date", F.substring(F.col("pt"), 1, 8))
+    return _write_named_files(dated, out_dir, "date", {date: partial(report_file_name, date=date, market=market) for date in dates})
+
+
+def write_market_files(df: DataFrame, out_dir: str, headers: Sequence[str], date: str,
+                       markets: Sequence[str]) -> dict[str, tuple[str, int]]:
+    """One CSV file for each of `markets` under `out_dir/date=<date>/market=<number>/`, also for one without rows.
+
+    `df` holds the number of each row's market, from 0, in its last column,
+    `market`.  Returns {number: (file name, rows)}.
+    """
+    named = with_headers(df.withColumn("market", F.col("market").cast("string")), [*headers, "market"])
+    return _write_named_files(named, f"{out_dir.rstrip('/')}/date={date}", "market", {
+        str(i): partial(report_file_name, date=date, market=market) for i, market in enumerate(markets)})
+
+
 def completed_report_dates(spark: SparkSession, out_dir: str) -> set[str]:
     """Dates whose report file has been named, the last step of writing a date."""
     done = set()
@@ -110,14 +126,14 @@ def read_report_files(spark: SparkSession, out_dir: str, schema: T.StructType, h
     return df.select(*[F.col(h).alias(f.name) for h, f in zip(headers, schema.fields)])
 
 
-def report_manifest(report: DataFrame, date: str) -> DataFrame:
+def report_manifest(report: DataFrame, date: str, market: str = LABELS.file) -> DataFrame:
     """One row: file name, row count and run date of a report, counted by Spark.
 
     The date is the run parameter, never read from the rows, so a report of
     zero or one row still gets a valid name.
     """
     prefix, rest = REPORT_FILE_NAME.split("{rows}")
-    middle = rest.replace("{date}", date)
+    middle = rest.format(market=market, date=date)
     rows = F.count(F.lit(1)).cast("long")
     return report.agg(rows.alias("row_count")).select(
         F.concat(F.lit(prefix), F.col("row_count").cast("string"), F.lit(middle)).alias("file_name"),

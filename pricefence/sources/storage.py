@@ -8,6 +8,7 @@ that setting uses a folder of its SQL warehouse, which is shared as well.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,23 @@ def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     return table, rows
 
 
+def count_while_writing(df: DataFrame, column: str, keys: Sequence[str], write: Callable[[DataFrame], None]) -> dict[str, int]:
+    """Runs `write(df)` and returns the rows of each of `keys`, counted by the same job.
+
+    `df` should end in the shuffle that deals out its files: a stage before one can
+    run twice when an executor is lost, and would count twice.
+    """
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    write(df.observe(seen, *(F.count(F.when(F.col(column) == key, 1)).alias(f"n{i}") for i, key in enumerate(keys))))
+    try:
+        found = seen.get
+        return {key: int(found[f"n{i}"]) for i, key in enumerate(keys)}
+    except Exception:
+        # a plan the optimizer proves empty drops its observation
+        found = {r[column]: r["count"] for r in df.groupBy(column).count().collect()}
+        return {key: found.get(key, 0) for key in keys}
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path for `path` (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -92,11 +110,10 @@ def write_snapshots(df: DataFrame, path: str, pts, fmt: str = "parquet") -> Data
     """
     spark = df.sparkSession
     pts = sorted(set(pts))
-    present = {r["pt"] for r in df.groupBy("pt").count().collect()}
-    (df.hint("rebalance", "pt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pt").format(fmt).save(path))
+    rows = count_while_writing(df.hint("rebalance", "pt"), "pt", pts, lambda dealt: (
+        dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pt").format(fmt).save(path)))
     data_schema = df.drop("pt").schema
     for pt in pts:
-        if pt not in present:
+        if not rows[pt]:
             spark.createDataFrame([], data_schema).write.mode("overwrite").format(fmt).save(f"{path}/pt={pt}")
     return spark.read.schema(df.schema).format(fmt).load(path).where(F.col("pt").isin(pts))
