@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +27,9 @@ UNKNOWN = "und"
 SCALE = 1_000_000
 # Rows of a counted table that may be sent to every task.
 BROADCAST_ROWS = 1_000_000
-# Words whose phrases one step counts together, and bytes of text that it holds as words.
+# Words whose phrases one step counts together, and bytes of text that are cut into words at once.
 _STEP_WORDS = 1 << 20
-_STEP_BYTES = 1 << 22
+_STEP_BYTES = 1 << 18
 
 # No UTF-8 text has this byte; it stands where a phrase cannot go on.
 _STOP = b"\xff"
@@ -52,32 +53,47 @@ class PhraseCounter:
 
     def __init__(self, lengths: tuple[int, ...]) -> None:
         self.lengths = lengths
+        self.texts: list[bytes] = []
+        self.waiting = 0
         self._begin([])
 
     def _begin(self, context: list[bytes]) -> None:
         self.known: dict[bytes, int] = {_STOP: 0}
-        self.ids = [np.fromiter((self.known.setdefault(w, len(self.known)) for w in context), dtype=np.int64, count=len(context))]
-        self.old, self.held = len(context), len(context)
+        self.ids = [np.fromiter((self.known.setdefault(w, len(self.known)) for w in context), dtype=np.int32, count=len(context))]
+        self.old = self.held = len(context)
 
-    def add(self, text: bytes) -> Iterator[tuple[list[pa.Array], np.ndarray]]:
+    def add(self, text: bytes) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """Takes in one text; yields counts whenever a step is full."""
-        for block in _blocks(text.translate(_BYTES) + _STOP):
+        self.texts.append(text)
+        self.waiting += len(text)
+        if self.waiting >= _STEP_BYTES:
+            yield from self._take_in()
+
+    def _take_in(self) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        joined = b"\n".join([*self.texts, b""]).translate(_BYTES)
+        self.texts, self.waiting = [], 0
+        for block in _blocks(joined):
             words = pa.array(block.replace(_STOP, b" \xff ").split(), pa.binary()).dictionary_encode()
             here = np.fromiter((self.known.setdefault(w, len(self.known)) for w in words.dictionary.to_pylist()),
-                               dtype=np.int64, count=len(words.dictionary))
+                               dtype=np.int32, count=len(words.dictionary))
             if len(words):
                 self.ids.append(here[words.indices.to_numpy()])
                 self.held += len(words)
             if self.held >= _STEP_WORDS:
-                yield from self.counts()
+                yield from self._count()
 
-    def counts(self) -> Iterator[tuple[list[pa.Array], np.ndarray]]:
-        """The words of each phrase since the last call, and how often it occurs.
+    def counts(self) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """The phrases since the last step and how often each occurs.
 
-        With single words comes their total, as a phrase of no word.
+        With single words comes their total, as an empty phrase.
         """
+        yield from self._take_in()
+        yield from self._count()
+
+    def _count(self) -> Iterator[tuple[pa.Array, np.ndarray]]:
         ids = np.concatenate(self.ids)
         names = pa.array(self.known, pa.binary())
+        size = np.uint64(len(names))
         for length in self.lengths:
             # Words kept from the last step only begin phrases that end in this one.
             first = max(self.old - length + 1, 0)
@@ -85,40 +101,41 @@ class PhraseCounter:
             whole = np.logical_and.reduce([part > 0 for part in parts])
             code = np.zeros(int(whole.sum()), dtype=np.uint64)
             for part in parts:
-                code = code * np.uint64(len(names)) + part[whole].astype(np.uint64)
+                code *= size
+                code += part[whole].astype(np.uint64)
             found, n = np.unique(code, return_counts=True)
             words = []
             for _ in range(length):
-                found, word = np.divmod(found, np.uint64(len(names)))
+                found, word = np.divmod(found, size)
                 words.insert(0, names.take(pa.array(word)))
-            yield words, n
+            yield pc.binary_join_element_wise(*words, b" "), n
             if length == 1:
-                yield [], n.sum(keepdims=True)
-        last = [name.as_py() for name in names.take(pa.array(ids[-(max(self.lengths) - 1):]))] if max(self.lengths) > 1 else []
-        self._begin(last)
+                yield pa.array([b""]), n.sum(keepdims=True)
+        longest = max(self.lengths)
+        self._begin(names.take(pa.array(ids[-(longest - 1):])).to_pylist() if longest > 1 else [])
 
 
 def count_phrases(texts: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
-    """(lang, w1, w2, w3, n): partial counts of all phrases of these lengths in `texts` (lang, text).
+    """(lang, phrase, n): partial counts of all phrases of these lengths in `texts` (lang, text).
 
-    A to Z are lower-cased, a phrase does not go on over punctuation or a line
-    break, and words that it lacks are NULL.
+    A to Z are lower-cased, and a phrase does not go on over punctuation or a
+    line break.  Its words are joined by a space, which no word holds.
     """
-    names = ["w1", "w2", "w3"]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, PhraseCounter] = {}
 
-        def rows(lang: str, found: Iterator[tuple[list[pa.Array], np.ndarray]]) -> Iterator[pa.RecordBatch]:
-            for words, n in found:
-                columns = [w.cast(pa.string()) for w in words] + [pa.nulls(len(n), pa.string())] * (3 - len(words))
-                table = pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), *columns, pa.array(n, pa.int64())],
-                                                   names=["lang", *names, "n"])
-                yield from (table.slice(i, 1 << 16) for i in range(0, len(n), 1 << 16))
+        def rows(lang: str, found: Iterator[tuple[pa.Array, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            for phrases, n in found:
+                for at in range(0, len(n), 1 << 16):
+                    part = phrases.slice(at, 1 << 16).cast(pa.string())
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(part), pa.string()), "phrase": part,
+                                                      "n": n[at:at + (1 << 16)]})
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
-                yield from rows(lang, counters.setdefault(lang, PhraseCounter(lengths)).add(text.as_py() or b""))
+                if lang not in counters:
+                    counters[lang] = PhraseCounter(lengths)
+                yield from rows(lang, counters[lang].add(text.as_py() or b""))
             # Many languages share the room of one.
             if sum(c.held for c in counters.values()) >= _STEP_WORDS:
                 for lang, counter in counters.items():
@@ -127,7 +144,7 @@ def count_phrases(texts: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
         for lang, counter in counters.items():
             yield from rows(lang, counter.counts())
 
-    return texts.mapInArrow(count, "lang string, w1 string, w2 string, w3 string, n long")
+    return texts.mapInArrow(count, "lang string, phrase string, n long")
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -160,10 +177,11 @@ def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", top: i
     are empty, and NULL languages count as `und`.
     """
     texts = docs.select(F.coalesce(lang, F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    counts = count_phrases(texts, (1, 2)).groupBy("lang", "w1", "w2").agg(F.sum("n").alias("n"))
-    counts, _ = materialize(counts.where((F.col("n") >= min_count) | F.col("w1").isNull()), "phrase_counts")
-    words = counts.where("w1 is not null and w2 is null")
-    pairs = (counts.where("w2 is not null").withColumnRenamed("n", "a")
+    counts = count_phrases(texts, (1, 2)).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts, _ = materialize(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrase_counts")
+    is_pair = F.col("phrase").contains(" ")
+    words = counts.where(~is_pair & (F.col("phrase") != "")).withColumnRenamed("phrase", "w1")
+    pairs = (counts.where(is_pair).select("lang", *_parts("w1", "w2"), F.col("n").alias("a"))
              .join(words.select("lang", "w1", F.col("n").alias("l")), ["lang", "w1"])
              .join(words.select("lang", F.col("w1").alias("w2"), F.col("n").alias("r")), ["lang", "w2"]))
     pairs, _ = materialize(pairs.withColumn("score", _score("a", "l", "r")), "word_pairs")
@@ -182,11 +200,16 @@ def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", top: i
 
     found = reduce(DataFrame.unionByName, rounds) if rounds else _phrases(pairs.limit(0), "w1", "w2")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    totals = counts.where("w1 is null").select("lang", "n")
+    totals = counts.where("phrase = ''").select("lang", "n")
     return (found.withColumn("rank", rank).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
+def _parts(*names: str) -> list[Column]:
+    """The words of `phrase` as columns."""
+    return [F.split_part("phrase", F.lit(" "), F.lit(i)).alias(name) for i, name in enumerate(names, 1)]
+
+
 def _phrases(rows: DataFrame, *words: str) -> DataFrame:
     return rows.select("lang", F.concat_ws(" ", *words).alias("phrase"), "a", "l", "r", "score")
 
@@ -200,13 +223,15 @@ def _above_frontier(texts: DataFrame, pairs: DataFrame, levels: DataFrame, n_lev
     growing = levelled.select("lang", "w1", "w2", (F.col("score") >= F.col("least")).alias("high"),
                               bound("l").alias("starts"), bound("r").alias("ends")).where("high or starts or ends")
     growing, n_growing = materialize(growing, "growing_pairs")
-    begin = growing.select("lang", "w1", "w2", F.col("high").alias("high1"), "starts")
-    end = growing.select("lang", F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("high").alias("high2"), "ends")
+    pair = F.concat_ws(" ", "w1", "w2")
+    begin = growing.select("lang", pair.alias("begin"), F.col("high").alias("high1"), "starts")
+    end = growing.select("lang", pair.alias("end"), F.col("high").alias("high2"), "ends")
     triples = count_phrases(join_small(texts, levels, n_levels, BROADCAST_ROWS, "lang", "left_semi"), (3,))
-    triples = join_small(triples, begin, n_growing, BROADCAST_ROWS, ["lang", "w1", "w2"], "left")
-    triples = join_small(triples, end, n_growing, BROADCAST_ROWS, ["lang", "w2", "w3"], "left")
-    triples = (triples.where("high1 or high2 or (starts and ends)").groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("a"))
-               .where(F.col("a") >= min_count))
+    triples = triples.withColumn("begin", F.substring_index("phrase", " ", 2)).withColumn("end", F.substring_index("phrase", " ", -2))
+    triples = join_small(triples, begin, n_growing, BROADCAST_ROWS, ["lang", "begin"], "left")
+    triples = join_small(triples, end, n_growing, BROADCAST_ROWS, ["lang", "end"], "left")
+    triples = (triples.where("high1 or high2 or (starts and ends)").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+               .where(F.col("a") >= min_count).select("lang", *_parts("w1", "w2", "w3"), "a"))
     begin = pairs.select("lang", "w1", "w2", F.col("a").alias("a12"), F.col("l").alias("a1"))
     end = pairs.select("lang", F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("a23"), F.col("r").alias("a3"))
     triples = triples.join(begin, ["lang", "w1", "w2"]).join(end, ["lang", "w2", "w3"])

@@ -58,18 +58,16 @@ def test_steps_do_not_change_counts(monkeypatch):
 
     def count():
         counter, total = phrases.PhraseCounter((1, 2, 3)), Counter()
-        for part in (text, b"", text[::-1], b"one"):
-            for words, n in counter.add(part):
-                total.update(dict(zip(zip(*(w.to_pylist() for w in words)) if words else [()], n.tolist())))
-        for words, n in counter.counts():
-            for phrase, times in zip(zip(*(w.to_pylist() for w in words)) if words else [()], n.tolist()):
-                total[phrase] += times
+        for found in (*(counter.add(part) for part in (text, b"", text[::-1], b"one")), counter.counts()):
+            for phrase, n in found:
+                for key, times in zip(phrase.to_pylist(), n.tolist()):
+                    total[key] += times
         return total
 
     whole = count()
     monkeypatch.setattr(phrases, "_STEP_WORDS", 40)
     monkeypatch.setattr(phrases, "_STEP_BYTES", 100)
-    assert count() == whole and whole[(b"w1", b"b1")] > 10
+    assert count() == whole and whole[b"w1 b1"] > 10
 
 
 def test_phrases_of_odd_rows(spark):
