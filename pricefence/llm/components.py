@@ -5,24 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricefence.operators.joins import join_small
 from pricefence.sources.storage import materialize
 
+# Rows of a counted table that may be sent to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def _with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """`edges` (node, other) with the `least` of each node.
+
+    The least ones are stored first.  Edges are combined before they are
+    shuffled for that, and then need no shuffle, so a node with very many edges
+    is no task of its own.
+    """
+    least, n = materialize(least, "least")
+    return join_small(edges, least, n, BROADCAST_ROWS, "node")
+
 
 def _point_to_least(edges: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node to the least of the node and its neighbours."""
-    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    both = edges.select("high", "low").unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     both = both.toDF("node", "other")
-    least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
-    return (both.where("other > node").join(least, "node")
-            .select(F.col("other").alias("high"), F.col("least").alias("low")))
+    least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("least", "node").alias("least"))
+    return _with_least(both.where("other > node"), least).select(F.col("other").alias("high"), F.col("least").alias("low"))
 
 
 def _join_smaller(edges: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = (edges.join(least, "high").where("low > least")
-             .select(F.col("low").alias("high"), F.col("least").alias("low")))
-    return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
+    edges = edges.toDF("node", "other")
+    moved = _with_least(edges, edges.groupBy("node").agg(F.min("other").alias("least")))
+    return (moved.where("other > least").select(F.col("other").alias("high"), F.col("least").alias("low"))
+            .unionByName(moved.select(F.col("node").alias("high"), F.col("least").alias("low"))).distinct())
 
 
 def least_reachable(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -44,4 +58,5 @@ def least_reachable(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
                 edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
         before = sums
-        edges, _ = materialize(_join_smaller(_point_to_least(edges)), "links")
+        pointed, _ = materialize(_point_to_least(edges).distinct(), "pointed_links")
+        edges, _ = materialize(_join_smaller(pointed), "links")

@@ -35,7 +35,8 @@ class WordTokens:
     """What a tokenizer gives for each word, kept for the words seen so far.
 
     `keep` picks what is kept of a word's ids, such as their number.  At
-    `limit` words the store starts anew, so memory stays bounded.
+    `limit` words the store starts anew with those that come up again, so memory
+    stays bounded and common words are encoded once.
     """
 
     def __init__(self, tokenizer_json: str, keep: Callable[[list[int]], Any], limit: int = 400_000) -> None:
@@ -44,15 +45,17 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.keep, self.limit, self.known = keep, limit, {}
+        self.keep, self.limit, self.known, self.earlier = keep, limit, {}, {}
 
     def look_up(self, texts: list[str]) -> Iterator[Iterator[Any]]:
         """For each text, what is kept of each of its words."""
         words = [words_of(t) for t in texts]
         if len(self.known) > self.limit:
-            self.known = {}
-        known = self.known
-        new = list(set().union(*words).difference(known))
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
+        missing = set().union(*words).difference(known)
+        known.update((word, earlier[word]) for word in missing.intersection(earlier))
+        new = list(missing.difference(earlier))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = self.keep(found.ids)
         return (map(known.__getitem__, w) for w in words)

@@ -70,7 +70,7 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, scratch, data_dir):
     import corpus_pipeline
     # made up: the last text holds a made-up key
     texts = [*TEXTS, PROSE[::-1] * 3 + " api_key=abcdefghijklmnopqrs"]
-    table = documents(spark, texts).drop("key", "spans")
+    table = documents(spark, texts)
     for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
         before = table
         stage(spark, table, f"{data_dir}/sf0.001").write.parquet(f"{scratch}/{i}")
@@ -80,3 +80,22 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, scratch, data_dir):
         if i == 3:
             assert table.where("text like '%abcdefghijklmnopqrs%'").count() == 0
     assert {r.doc_id for r in table.collect()} >= {3, 4, 6, 12} and table.where("doc_id in (0, 1, 2, 5)").count() == 0
+
+
+# Made up: rows that repeat an id, lack one, or are equal, some with a made-up key.
+def test_pipeline_decides_by_row(spark, data_dir):
+    import corpus_pipeline
+    secret = PROSE[::-1] + " api_key=abcdefghijklmnopqrs"
+    question = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").first()["text"]
+    rows = [(1, PROSE), (1, PROSE), (1, secret), (None, secret), (None, secret), (2, question), (2, "another text of its own"), (None, question)]
+    table = spark.createDataFrame([(i, text, "x", "y") for i, text in rows], "doc_id long, text string, text_digest string, row string")
+    stage = dict(corpus_pipeline.STAGES)
+    tables = f"{data_dir}/sf0.001"
+    kept = stage["near duplicates"](spark, table, tables)
+    key = lambda r: (str(r[0]), r[1])
+    assert kept.columns == table.columns
+    assert sorted([(r.doc_id, r.text) for r in kept.collect()], key=key) == sorted([(1, PROSE), (1, secret), (2, question), (2, "another text of its own")], key=key)
+    clean = stage["benchmark decontamination"](spark, table, tables).collect()
+    assert len(clean) == 6 and question not in {r.text for r in clean}
+    redacted = stage["secret scan"](spark, table, tables).collect()
+    assert len(redacted) == len(rows) and sum("[secret]" in r.text for r in redacted) == 3 and not any("abcdefghij" in r.text for r in redacted)
