@@ -14,14 +14,21 @@ from pricefence.llm import byte_bpe, decontaminate, language_id, secrets, simhas
 from pricefence.operators.joins import join_small
 from pricefence.sources.storage import materialize, run_folder
 
-# Rows of a counted list of document ids that may be sent to every task.
+# Rows of a counted list of decisions that may be sent to every task.
 BROADCAST_ROWS = 1_000_000
 
 
-def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """`docs` without those whose doc_id is in `rejected`."""
-    ids, n = materialize(rejected.select("doc_id").distinct(), name)
-    return join_small(docs, ids, n, BROADCAST_ROWS, "doc_id", "left_anti")
+def _unused(docs: DataFrame, name: str) -> str:
+    """`name`, longer where a column of `docs` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def _by_text(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a digest of each text, by which decisions about texts find their rows, whatever the ids."""
+    digest = _unused(docs, "text_digest")
+    return docs.withColumn(digest, F.md5("text")), digest
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,24 +44,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs.select("doc_id", "text"))
-    return _without(docs, found.where("doc_id <> component_id"), "near_duplicates")
+    """The document with the least id of each group of near duplicates; one without an id only stays if none has one.
+
+    Rows are numbered and stored, so equal rows and rows without an id are told apart.
+    """
+    row = _unused(docs, "row")
+    stored, _ = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = simhash.near_duplicates(stored.select(row, "text"), row).select(F.col("doc_id").alias(row), "component_id")
+    groups, n_groups = materialize(found.join(found.groupBy("component_id").count().where("count > 1"), "component_id"), "groups")
+    members = join_small(stored.select(row, F.col("doc_id").alias("id")), groups, n_groups, BROADCAST_ROWS, row)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", row))[row].alias(row))
+    rejected, n = materialize(members.select(row).join(first, row, "left_anti"), "near_duplicates")
+    return join_small(stored, rejected, n, BROADCAST_ROWS, row, "left_anti").select(*docs.columns)
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return _without(docs, decontaminate.find_benchmark_copies(docs, benchmark), "contaminated")
+    marked, digest = _by_text(docs)
+    copies, n = materialize(decontaminate.find_benchmark_copies(marked, benchmark, digest).select(digest).distinct(), "contaminated")
+    return join_small(marked, copies, n, BROADCAST_ROWS, digest, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with secrets replaced in their texts; n_chars follows the text."""
-    found, n = materialize(secrets.find_secrets(docs).where(F.size("spans") > 0), "secrets")
-    marked = join_small(docs, found.withColumnRenamed("spans", "_secret_spans"), n, BROADCAST_ROWS // 10, "doc_id", "left")
-    hidden = marked.where("_secret_spans is not null").withColumn("text", secrets.redact("text", "_secret_spans"))
-    hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return marked.where("_secret_spans is null").unionByName(hidden).select(*docs.columns)
+    """All documents, with secrets replaced in their texts; n_chars, if there is one, follows the text."""
+    marked, digest = _by_text(docs)
+    spans = _unused(docs, "secret_spans")
+    found = secrets.find_secrets(marked, digest).where(F.size("spans") > 0).select(digest, F.col("spans").alias(spans))
+    found, n = materialize(found.dropDuplicates([digest]), "secrets")
+    marked = join_small(marked, found, n, BROADCAST_ROWS // 10, digest, "left")
+    hidden = marked.where(F.col(spans).isNotNull()).withColumn("text", secrets.redact("text", spans))
+    if "n_chars" in docs.columns:
+        hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return marked.where(F.col(spans).isNull()).unionByName(hidden).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
