@@ -49,7 +49,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Rows are numbered and stored, so equal rows and rows without an id are told apart.
     """
     row = _unused(docs, "row")
-    stored, _ = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    path = f"{run_folder(spark, 'numbered')}/documents"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
     found = simhash.near_duplicates(stored.select(row, "text"), row).select(F.col("doc_id").alias(row), "component_id")
     groups, n_groups = materialize(found.join(found.groupBy("component_id").count().where("count > 1"), "component_id"), "groups")
     members = join_small(stored.select(row, F.col("doc_id").alias("id")), groups, n_groups, BROADCAST_ROWS, row)
