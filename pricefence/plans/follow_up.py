@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricefence.config import RuleConfig
 from pricefence.operators import detect, enrich, history
+from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, grouped_bands
 from pricefence.operators.effects import fit_group_effects
 from pricefence.operators.joins import join_small
 from pricefence.operators.nearest import nearest_peers
@@ -94,6 +95,33 @@ def expected_rents(spark: SparkSession, tables_dir: str, date: str | None = None
             .select(*shown, "expected_price", F.try_divide(clean_value(PRICE), F.col("expected_price")).alias("price_ratio"), "pt"))
 
 
+# The peers of a listing, closest first, and the column that names each group.
+LEVELS = {"block": "hdic_resblock_id", "area": "hdic_bizcircle_id", "district": "hdic_district_id", "city": "hdic_city_id"}
+
+
+def local_band_check(spark: SparkSession, tables_dir: str, date: str | None = None, city: str | None = "110000",
+                     least_prices: int = 30) -> DataFrame:
+    """Every online listing judged by the narrowest group around it that has a band and enough prices.
+
+    The bands of all levels come from one scan.  A listing whose block has few
+    prices is judged by its business circle, district or city.
+    """
+    run = _run(spark, tables_dir, date, _cfg(city))
+    cfg = run.cfg
+    bands = grouped_bands(run.population, ["pt"], LEVELS, PRICE, cfg.k, cfg.min_width, cfg.quartiles, cfg.approx_accuracy)
+    usable = bands.where((F.col("price_count") >= least_prices) & F.col(GROUP_CODE).isNotNull())
+    usable, n = materialize(usable.select("pt", GROUP_KIND, GROUP_CODE, "price_count", "low", "high"), "local_bands")
+    rows = run.candidates.select("house_code", "app_source_pkid", PRICE, "pt", *LEVELS.values())
+    for level, column in LEVELS.items():
+        band = usable.where(F.col(GROUP_KIND) == level).select("pt", F.col(GROUP_CODE).cast(rows.schema[column].dataType).alias(column), F.struct(
+            F.col(GROUP_KIND).alias("level"), F.col(GROUP_CODE), "price_count", "low", "high").alias(level))
+        rows = join_small(rows, band, n, cfg.broadcast_rows, ["pt", column], "left")
+    price = clean_value(PRICE)
+    rows = rows.withColumn("band", F.coalesce(*LEVELS)).select("house_code", "app_source_pkid", PRICE, "band.*", "pt")
+    side = F.when(price.isNotNull() & F.col("level").isNotNull(), F.coalesce(detect.side_label(price, F.col("low"), F.col("high")), F.lit("normal")))
+    return rows.select("house_code", "app_source_pkid", PRICE, "level", GROUP_CODE, "price_count", "low", "high", side.alias("side"), "pt")
+
+
 def hit_outcomes(spark: SparkSession, tables_dir: str, city: str | None = "110000") -> DataFrame:
     """What became of each reported low-price listing by the next snapshot.
 

@@ -516,6 +516,36 @@ SELECT h.pt, k.next_pt, h.house_code, h.price, l.next_price,
 FROM hit h JOIN links k ON k.pt = h.pt AND k.next_pt IS NOT NULL
 LEFT JOIN later l ON l.pt = k.next_pt AND l.house_code = h.house_code"""
 
+LOCAL_BAND_CHECK_SQL = NEWEST + """, placed AS (
+  SELECT 1 AS place, 'block' AS level, hdic_resblock_id::VARCHAR AS code, rent_price_listing AS x FROM pop
+  UNION ALL SELECT 2, 'area', hdic_bizcircle_id::VARCHAR, rent_price_listing FROM pop
+  UNION ALL SELECT 3, 'district', hdic_district_id::VARCHAR, rent_price_listing FROM pop
+  UNION ALL SELECT 4, 'city', hdic_city_id, rent_price_listing FROM pop
+), counted AS (
+  SELECT place, level, code, x, count(*) AS w FROM placed WHERE x IS NOT NULL AND NOT isnan(x) AND code IS NOT NULL GROUP BY ALL
+), running AS (
+  SELECT *, sum(w) OVER (PARTITION BY level, code ORDER BY x) AS c, lag(x) OVER (PARTITION BY level, code ORDER BY x) AS xp,
+    sum(w) OVER (PARTITION BY level, code) AS n
+  FROM counted
+), quartiles AS (
+  SELECT place, level, code, max(n)::BIGINT AS price_count,
+    max(CASE WHEN c >= 0.25::DOUBLE * n AND c - w < 0.25::DOUBLE * n THEN
+        CASE WHEN xp IS NULL THEN x ELSE xp + (0.25::DOUBLE * n - (c - w)) * (x - xp) / w END END) AS q1,
+    max(CASE WHEN c >= 0.75::DOUBLE * n AND c - w < 0.75::DOUBLE * n THEN
+        CASE WHEN xp IS NULL THEN x ELSE xp + (0.75::DOUBLE * n - (c - w)) * (x - xp) / w END END) AS q3
+  FROM running GROUP BY ALL
+), local_bands AS (
+  SELECT *, q1 - 0.5 * (q3 - q1) AS low, q3 + 0.5 * (q3 - q1) AS high FROM quartiles
+  WHERE 2 * (q3 - q1) > 300 AND price_count >= 30
+), numbered AS (SELECT *, row_number() OVER () AS id FROM cand)
+SELECT house_code, app_source_pkid, rent_price_listing, level, code AS group_code, price_count, low, high,
+  CASE WHEN level IS NULL OR rent_price_listing IS NULL OR isnan(rent_price_listing) THEN NULL
+    WHEN rent_price_listing < low THEN 'low' WHEN rent_price_listing > high THEN 'high' ELSE 'normal' END AS side, pt
+FROM numbered LEFT JOIN local_bands ON (level = 'block' AND code = hdic_resblock_id::VARCHAR)
+  OR (level = 'area' AND code = hdic_bizcircle_id::VARCHAR) OR (level = 'district' AND code = hdic_district_id::VARCHAR)
+  OR (level = 'city' AND code = hdic_city_id)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY place) = 1"""
+
 LISTING_PRICE_HISTORY_SQL = """
 WITH days AS (SELECT pt, row_number() OVER (ORDER BY pt) AS day FROM (SELECT DISTINCT pt FROM listings)),
 states AS (

@@ -40,6 +40,7 @@ CASES = {
     "price_change_hits": (backfill.price_change_hits, ref.PRICE_CHANGE_HITS_SQL),
     "bait_price_listings": (jobs.bait_price_listings, ref.BAIT_PRICE_LISTINGS_SQL),
     "hit_comparables": (follow_up.hit_comparables, ref.HIT_COMPARABLES_SQL),
+    "local_band_check": (follow_up.local_band_check, ref.LOCAL_BAND_CHECK_SQL),
     "hit_outcomes": (follow_up.hit_outcomes, ref.HIT_OUTCOMES_SQL),
     "listing_price_history": (follow_up.listing_price_history, ref.LISTING_PRICE_HISTORY_SQL),
     "band_group_sizes": (jobs.band_group_sizes, ref.BAND_GROUP_SIZES_SQL),
