@@ -559,6 +559,96 @@ states AS (
 SELECT house_code, min(pt) AS from_pt, max(pt) AS to_pt, count(*) AS snapshots, price, online
 FROM runs GROUP BY house_code, price, online, run"""
 
+RULE_BACKTEST_SQL = EVERY + """, links AS (
+  SELECT pt, lead(pt) OVER (ORDER BY pt) AS next_pt FROM (SELECT DISTINCT pt FROM listings)
+), later AS (
+  SELECT pt, house_code, min(rent_price_listing) FILTER (NOT isnan(rent_price_listing)) AS price
+  FROM listings WHERE house_status = '202300000001' GROUP BY ALL
+), cases AS (
+  SELECT CASE WHEN isnan(c.rent_price_listing) THEN NULL ELSE c.rent_price_listing END AS p,
+    b.q1 AS bq1, b.q3 AS bq3, a.q1 AS aq1, a.q3 AS aq3,
+    l.pt IS NULL OR coalesce(NOT isnan(c.rent_price_listing) AND l.price > c.rent_price_listing, FALSE) AS corrected
+  FROM cand c JOIN links k ON k.pt = c.pt AND k.next_pt IS NOT NULL
+  LEFT JOIN later l ON l.pt = k.next_pt AND l.house_code = c.house_code
+  LEFT JOIN brand_stats b ON b.pt = c.pt AND b.hdic_city_id = c.hdic_city_id AND b.app_source_brand = c.app_source_brand
+  LEFT JOIN bizcircle_stats a ON a.pt = c.pt AND a.hdic_city_id = c.hdic_city_id AND a.hdic_bizcircle_id = c.hdic_bizcircle_id
+  WHERE c.house_code <> ''
+), settings AS (
+  SELECT k, min_width, max_ratio FROM (VALUES (0.5::DOUBLE), (1.0), (1.5)) x(k), (VALUES (0.0::DOUBLE), (300.0), (600.0)) y(min_width),
+    (VALUES (0.8::DOUBLE), (1.0)) z(max_ratio)
+), fences AS (
+  SELECT s.*, p, corrected, (1 + 2 * k) * least(bq3 - bq1, aq3 - aq1) > min_width AND bq1 IS NOT NULL AND aq1 IS NOT NULL AS banded,
+    bq1 - k * (bq3 - bq1) AS bl, bq3 + k * (bq3 - bq1) AS bh, aq1 - k * (aq3 - aq1) AS al, aq3 + k * (aq3 - aq1) AS ah
+  FROM settings s LEFT JOIN cases ON TRUE
+), judged AS (
+  SELECT *, coalesce(banded AND (p < bl OR p > bh) AND (p < al OR p > ah) AND p / nullif(bl, 0) < max_ratio AND p / nullif(al, 0) < max_ratio,
+    FALSE) AS r FROM fences
+)
+SELECT k, min_width, max_ratio, count(*) FILTER (r) AS reported, count(*) FILTER (r AND corrected) AS reported_corrected,
+  count(*) FILTER (NOT r AND corrected IS NOT NULL) AS others, count(*) FILTER (NOT r AND corrected) AS others_corrected,
+  (reported_corrected::DOUBLE / nullif(reported, 0)) / nullif(others_corrected::DOUBLE / nullif(others, 0), 0) AS lift
+FROM judged GROUP BY ALL"""
+
+SNAPSHOT_READINESS_SQL = EVERY + """, sizes AS (
+  SELECT 'listings' AS table_name, pt, count(*) AS n FROM listings GROUP BY pt
+  UNION ALL SELECT 'rent_units', pt, count(*) FROM rent_units GROUP BY pt
+  UNION ALL SELECT 'code_map', pt, count(*) FROM code_map GROUP BY pt
+  UNION ALL SELECT 'businesses', pt, count(*) FROM businesses GROUP BY pt
+  UNION ALL SELECT 'brands', pt, count(*) FROM brands GROUP BY pt
+  UNION ALL SELECT 'contacts', pt, count(*) FROM contacts GROUP BY pt
+), places AS (SELECT * FROM (SELECT DISTINCT pt FROM sizes), (SELECT DISTINCT table_name FROM sizes)
+), found AS (
+  SELECT pt, 'listings' AS table_name, TRUE AS hit FROM cand
+  UNION ALL SELECT pt, 'rent_units', EXISTS (FROM rent_units u WHERE u.pt = c.pt AND u.state = 2 AND u.rent_unit_code = c.app_source_pkid) FROM cand c
+  UNION ALL SELECT pt, 'code_map', EXISTS (FROM code_map m WHERE m.pt = c.pt AND m.c_rent_unit_code = c.house_code) FROM cand c
+  UNION ALL SELECT pt, 'businesses', EXISTS (FROM code_map m JOIN businesses b ON b.pt = m.pt AND b.id = m.business_id
+    WHERE m.pt = c.pt AND m.c_rent_unit_code = c.house_code) FROM cand c
+  UNION ALL SELECT pt, 'brands', EXISTS (FROM brands b WHERE b.pt = c.pt AND b.code = c.app_source_brand) FROM cand c
+  UNION ALL SELECT pt, 'contacts', EXISTS (FROM contacts x WHERE x.pt = c.pt AND x.house_code = c.house_code
+    AND x.app_source_brand NOT IN ('200301001000', '200302002000') AND x.app_source <> '200100000001') FROM cand c
+), counted AS (
+  SELECT p.pt, p.table_name, coalesce(any_value(s.n), 0) AS row_count, count(f.hit) AS candidates, count(*) FILTER (f.hit) AS matched,
+    count(*) FILTER (f.hit)::DOUBLE / nullif(count(f.hit), 0) AS matched_share
+  FROM places p LEFT JOIN sizes s USING (pt, table_name) LEFT JOIN found f USING (pt, table_name) GROUP BY ALL
+)
+SELECT pt, table_name, row_count, candidates, matched, matched_share, row_count > 0 AND candidates > 0
+  AND coalesce(row_count >= 0.9::DOUBLE * max(row_count) OVER before, TRUE)
+  AND coalesce(matched_share >= 0.9::DOUBLE * max(matched_share) OVER before, TRUE) AS ready
+FROM counted WINDOW before AS (PARTITION BY table_name ORDER BY pt ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"""
+
+ROLLING_BAND_HITS_SQL = EVERY + """, days AS (SELECT pt, row_number() OVER (ORDER BY pt) AS day FROM (SELECT DISTINCT pt FROM listings)),
+served AS (
+  SELECT w.pt, p.house_code, p.app_source_brand, p.hdic_bizcircle_id, p.rent_price_listing AS x, d.day,
+    max(d.day) OVER (PARTITION BY w.pt, p.house_code) AS newest, w.day AS today
+  FROM pop p JOIN days d USING (pt) JOIN days w ON d.day BETWEEN w.day - 2 AND w.day
+), pooled AS (
+  SELECT * FROM served WHERE NOT isnan(x) AND CASE WHEN house_code <> '' THEN day = newest ELSE day = today END
+), counted AS (
+  SELECT pt, 'brand' AS kind, app_source_brand AS code, x, count(*) AS w FROM pooled GROUP BY ALL
+  UNION ALL SELECT pt, 'area', hdic_bizcircle_id::VARCHAR, x, count(*) FROM pooled GROUP BY ALL
+), running AS (
+  SELECT *, sum(w) OVER (PARTITION BY pt, kind, code ORDER BY x) AS c, lag(x) OVER (PARTITION BY pt, kind, code ORDER BY x) AS xp,
+    sum(w) OVER (PARTITION BY pt, kind, code) AS n
+  FROM counted
+), quartiles AS (
+  SELECT pt, kind, code,
+    max(CASE WHEN c >= 0.25::DOUBLE * n AND c - w < 0.25::DOUBLE * n THEN
+        CASE WHEN xp IS NULL THEN x ELSE xp + (0.25::DOUBLE * n - (c - w)) * (x - xp) / w END END) AS q1,
+    max(CASE WHEN c >= 0.75::DOUBLE * n AND c - w < 0.75::DOUBLE * n THEN
+        CASE WHEN xp IS NULL THEN x ELSE xp + (0.75::DOUBLE * n - (c - w)) * (x - xp) / w END END) AS q3
+  FROM running GROUP BY ALL
+), pooled_bands AS (
+  SELECT *, q1 - 0.5 * (q3 - q1) AS low, q3 + 0.5 * (q3 - q1) AS high FROM quartiles WHERE 2 * (q3 - q1) > 300
+), judged AS (
+  SELECT f.pt, house_code, app_source_pkid, app_source_brand, hdic_bizcircle_id, rent_price_listing AS p,
+    b.low AS brand_low, b.high AS brand_high, a.low AS area_low, a.high AS area_high,
+    coalesce(NOT isnan(p) AND (p < b.low OR p > b.high) AND (p < a.low OR p > a.high), FALSE) AS by_window,
+    coalesce(brand_outlier AND area_outlier, FALSE) AS by_day
+  FROM flags f LEFT JOIN pooled_bands b ON b.kind = 'brand' AND b.pt = f.pt AND b.code = f.app_source_brand
+  LEFT JOIN pooled_bands a ON a.kind = 'area' AND a.pt = f.pt AND a.code = f.hdic_bizcircle_id::VARCHAR
+)
+SELECT * RENAME (p AS rent_price_listing) FROM judged WHERE by_window OR by_day"""
+
 _ENRICHED_COLS = """houseid_url, house_code, rent_unit_code, hdic_city_id, hdic_district_id, hdic_bizcircle_id,
   hdic_resblock_id, business_id, full_name, apartment_code, main_contacts_name, app_source_brand, brand_name,
   rent_area, rent_price_listing, app_plat_ctime, app_plat_mtime, app_source_pkid, house_number_brand_beijing,

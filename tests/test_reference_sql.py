@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff_multisets, duckdb_rows
-from pricefence.plans import backfill, follow_up, jobs
+from pricefence.plans import backfill, follow_up, jobs, rule_checks
 from pricefence.plans import reference_sql as ref
 
 CASES = {
@@ -43,6 +43,9 @@ CASES = {
     "local_band_check": (follow_up.local_band_check, ref.LOCAL_BAND_CHECK_SQL),
     "hit_outcomes": (follow_up.hit_outcomes, ref.HIT_OUTCOMES_SQL),
     "listing_price_history": (follow_up.listing_price_history, ref.LISTING_PRICE_HISTORY_SQL),
+    "rolling_band_hits": (rule_checks.rolling_band_hits, ref.ROLLING_BAND_HITS_SQL),
+    "rule_backtest": (rule_checks.rule_backtest, ref.RULE_BACKTEST_SQL),
+    "snapshot_readiness": (rule_checks.snapshot_readiness, ref.SNAPSHOT_READINESS_SQL),
     "band_group_sizes": (jobs.band_group_sizes, ref.BAND_GROUP_SIZES_SQL),
 }
 KEYED = {"hit_counts_by_brand", "hit_counts_by_area", "low_hits_by_merchant", "low_hits_by_store",
