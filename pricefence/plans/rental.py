@@ -24,6 +24,7 @@ from pricefence.functions.crypto import contact_key_frame, decrypt_columns
 from pricefence.functions.urls import listing_url
 from pricefence.operators import detect, enrich
 from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, grouped_bands, price_stats, rename_band
+from pricefence.operators.joins import join_small
 from pricefence.sources import schemas
 from pricefence.sources.snapshot import Tables, snapshot_key, snapshot_keys
 from pricefence.sources.storage import materialize
@@ -31,6 +32,8 @@ from pricefence.sources.storage import materialize
 PRICE = "rent_price_listing"
 BRAND_KEYS = ["pt", "hdic_city_id", "app_source_brand"]
 AREA_KEYS = ["pt", "hdic_city_id", "hdic_bizcircle_id"]
+# Kinds of peer groups and the column that names each group.
+PEERS = {"brand": "app_source_brand", "area": "hdic_bizcircle_id"}
 
 FLAG_COLUMNS = [
     "house_code", "hdic_city_id", "hdic_bizcircle_id", "app_source_brand", "app_source_pkid",
@@ -82,6 +85,19 @@ def area_price_stats(population: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFr
     return price_stats(population, AREA_KEYS, PRICE, cfg.k)
 
 
+def attach_groups(rows: DataFrame, groups: DataFrame, n: int, limit: int, columns: Iterable[str]) -> DataFrame:
+    """`rows` with `<kind>_<column>` of their brand and business circle, NULL where `groups` has none.
+
+    `groups` is keyed by group_kind, pt, city and group_code; `n` is its counted size.
+    """
+    for kind, key in PEERS.items():
+        side = groups.where((F.col(GROUP_KIND) == kind) & F.col(GROUP_CODE).isNotNull()).select(
+            "pt", "hdic_city_id", F.col(GROUP_CODE).cast(rows.schema[key].dataType).alias(key),
+            *(F.col(c).alias(f"{kind}_{c}") for c in columns))
+        rows = join_small(rows, side, n, limit, ["pt", "hdic_city_id", key], "left")
+    return rows
+
+
 def report_columns(df: DataFrame, labels: ReportLabels = LABELS, city: str | None = None,
                    flags: bool = False, rental_type: str | None = None, keep: Iterable[str] = ()) -> DataFrame:
     """Maps fence-ratio rows to the 25 report columns (and the two review flags).

@@ -10,28 +10,14 @@ from pyspark.sql import functions as F
 from pricefence.functions.ratios import fence_ratio
 from pricefence.operators import detect, enrich
 from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, group_quartiles, min_width_gate, stack_groupings, with_fences
-from pricefence.operators.joins import join_small
 from pricefence.operators.pooling import pooled_counts
 from pricefence.operators.quartiles import clean_value, quartiles_from_counts
 from pricefence.operators.repeats import find_repeats, same_unit
 from pricefence.plans.jobs import _cfg, _run
-from pricefence.plans.rental import PRICE, RuleRun
+from pricefence.plans.rental import PEERS, PRICE, RuleRun, attach_groups
 from pricefence.sources.snapshot import Tables, snapshot_keys
 from pricefence.sources.storage import materialize
 
-PEERS = {"brand": "app_source_brand", "area": "hdic_bizcircle_id"}
-
-
-def _attach_groups(rows: DataFrame, groups: DataFrame, n: int, limit: int, columns: Sequence[str]) -> DataFrame:
-    """`rows` with `<kind>_<column>` of their brand and business circle, NULL where `groups` has none."""
-    for kind, key in PEERS.items():
-        side = groups.where((F.col(GROUP_KIND) == kind) & F.col(GROUP_CODE).isNotNull()).select(
-            "pt", "hdic_city_id", F.col(GROUP_CODE).cast(rows.schema[key].dataType).alias(key),
-            *(F.col(c).alias(f"{kind}_{c}") for c in columns))
-        rows = join_small(rows, side, n, limit, ["pt", "hdic_city_id", key], "left")
-    return rows
-
-
 def rolling_band_hits(spark: SparkSession, tables_dir: str, city: str | None = "110000", days: int = 3) -> DataFrame:
     """Strong hits of every snapshot under bands pooled over several days, next to the one-day result.
 
@@ -46,7 +32,7 @@ def rolling_band_hits(spark: SparkSession, tables_dir: str, city: str | None = "
                            "pooled_bands")
     by_day = F.coalesce(F.col("brand_outlier") & F.col("area_outlier"), F.lit(False)).alias("by_day")
     shown = ["pt", "house_code", "app_source_pkid", "app_source_brand", "hdic_bizcircle_id", PRICE]
-    rows = _attach_groups(run.flagged_candidates.select(*shown, "hdic_city_id", by_day), bands, n, cfg.broadcast_rows, ["low", "high"])
+    rows = attach_groups(run.flagged_candidates.select(*shown, "hdic_city_id", by_day), bands, n, cfg.broadcast_rows, ["low", "high"])
     both = detect.outside(F.col(PRICE), F.col("brand_low"), F.col("brand_high")) & detect.outside(
         F.col(PRICE), F.col("area_low"), F.col("area_high"))
     return (rows.withColumn("by_window", F.coalesce(both, F.lit(False))).where("by_window or by_day")
@@ -99,7 +85,7 @@ def rule_backtest(spark: SparkSession, tables_dir: str, city: str | None = "1100
     cases = run.candidates.where("house_code <> ''").select("pt", "house_code", "hdic_city_id", *PEERS.values(), PRICE)
     cases = cases.join(later, ["pt", "house_code"], "left").withColumn(
         "corrected", F.col("online").isNull() | F.coalesce(F.col("next_price") > price, F.lit(False)))
-    cases = _attach_groups(cases, groups, n, cfg.broadcast_rows, ["q1", "q3"])
+    cases = attach_groups(cases, groups, n, cfg.broadcast_rows, ["q1", "q3"])
 
     def low_outside(kind: str, k: float, width: float, ratio: float) -> Column:
         q1, q3 = F.col(f"{kind}_q1"), F.col(f"{kind}_q3")

@@ -106,3 +106,25 @@ def test_all_city_matches_each_city(spark, data_dir):
     for c in cities:
         alone = jobs.enriched_strong_hits(spark, sf, city=c).count()
         assert every.where(F.col("hdic_city_id") == c).count() == alone
+
+
+def test_late_rows_judge_earlier_listings_anew_when_fences_move(spark, scratch):
+    from tables import TEST_KEY, listing, make_tables
+    # Made-up prices: the first rows leave "low" inside its bands, the late ones narrow them around 3000.
+    low = listing("BJlow", 1500)
+    wide = [listing(f"BJ{i}", 1000 + 100 * i) for i in range(30)]
+    narrow = [listing(f"BJn{i}", 2800 + 10 * i) for i in range(60)]
+    # groups of their own that no late row touches
+    other = [listing(f"BJo{i}", 2000 + 50 * i, brand="B2", area=2) for i in range(30)] + [listing("BJolow", 300, brand="B2", area=2)]
+    arrivals = [[low, *wide, *other], narrow, [listing("BJoff", 5, status="202300000002", brand=None)]]
+    tables = make_tables(spark, [row for rows_ in arrivals for row in rows_])
+    for name in ("listings", "rent_units", "code_map", "businesses", "brands", "contacts"):
+        getattr(tables, name).write.parquet(f"{scratch}/all/{name}.parquet")
+    seen = []
+    for rows_ in arrivals:
+        spark.createDataFrame(rows_, tables.listings.schema).write.mode("append").parquet(f"{scratch}/arrivals")
+        reports = report_stream(spark, f"{scratch}/arrivals", f"{scratch}/all", f"{scratch}/out", key=TEST_KEY)
+        seen.append({r.unit_id for r in reports.collect()})
+    assert "UBJlow" not in seen[0] and "UBJlow" in seen[1] and all("UBJolow" in s for s in seen)
+    whole = jobs.low_price_report(spark, f"{scratch}/all", key=TEST_KEY, output_dir=f"{scratch}/whole")
+    assert diff_multisets(rows(reports), rows(whole)) is None
