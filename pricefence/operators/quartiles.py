@@ -55,16 +55,11 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*keys, clean_value(value).alias(X)).agg(F.count(F.lit(1)).alias(W))
 
 
-def quartiles_from_counts(counts: DataFrame, keys: Sequence[str],
-                          probs: Sequence[float] = (0.25, 0.75),
-                          names: Sequence[str] = ("q1", "q3"),
-                          resolution: float = DEFAULT_RESOLUTION) -> DataFrame:
-    """(keys, house_number, price_count, q...) for groups with at least one non-NULL value.
+def running_counts(counts: DataFrame, keys: Sequence[str], resolution: float = DEFAULT_RESOLUTION) -> DataFrame:
+    """Every distinct value of a group with the rows up to it, computed bucket by bucket.
 
-    `counts` may hold a NULL value per group (its missing or NaN rows): it
-    forms a bucket of its own, sorted last, so it adds to house_number but
-    not to the running counts.  Everything downstream of `counts` works on
-    distinct values only, so the raw rows are read and shuffled once.
+    Adds `_c` (rows up to and including the value), `_x_prev` (the value
+    before), `_n` (rows with a value) and `_all` (all rows of the group).
     """
     keys = list(keys)
     vc = counts.withColumn("_b", value_bucket(F.col(X), resolution))
@@ -91,11 +86,26 @@ def quartiles_from_counts(counts: DataFrame, keys: Sequence[str],
           .withColumn("_c_in", F.sum(W).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
           .withColumn("_prev_in", F.lag(X).over(in_bucket)))
 
-    j = join_null_safe(vc, per_bucket, [*keys, "_b"])
-    c = F.col("_before") + F.col("_c_in")
+    return (join_null_safe(vc, per_bucket, [*keys, "_b"])
+            .select(*keys, X, W, "_n", "_all", (F.col("_before") + F.col("_c_in")).alias("_c"),
+                    F.coalesce("_prev_in", "_prev_max").alias("_x_prev")))
+
+
+def quartiles_from_counts(counts: DataFrame, keys: Sequence[str],
+                          probs: Sequence[float] = (0.25, 0.75),
+                          names: Sequence[str] = ("q1", "q3"),
+                          resolution: float = DEFAULT_RESOLUTION) -> DataFrame:
+    """(keys, house_number, price_count, q...) for groups with at least one non-NULL value.
+
+    `counts` may hold a NULL value per group (its missing or NaN rows): it
+    forms a bucket of its own, sorted last, so it adds to house_number but
+    not to the running counts.  Everything downstream of `counts` works on
+    distinct values only, so the raw rows are read and shuffled once.
+    """
+    keys = list(keys)
+    j = running_counts(counts, keys, resolution)
+    c, x_prev, n = F.col("_c"), F.col("_x_prev"), F.col("_n")
     c_prev = c - F.col(W)
-    x_prev = F.coalesce(F.col("_prev_in"), F.col("_prev_max"))
-    n = F.col("_n")
 
     crossing, value = [], []
     for p in probs:

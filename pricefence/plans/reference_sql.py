@@ -649,6 +649,42 @@ served AS (
 )
 SELECT * RENAME (p AS rent_price_listing) FROM judged WHERE by_window OR by_day"""
 
+INDEPENDENT_BAND_HITS_SQL = NEWEST + """, links AS (
+  SELECT DISTINCT pt, c_rent_unit_code AS house_code, business_id FROM code_map WHERE business_id IS NOT NULL
+), merchants AS (SELECT DISTINCT pt, business_id FROM cand JOIN links USING (pt, house_code)
+), others AS (
+  SELECT m.business_id, p.app_source_brand, p.hdic_bizcircle_id, p.rent_price_listing AS x FROM merchants m JOIN pop p USING (pt)
+  WHERE NOT isnan(p.rent_price_listing) AND NOT EXISTS (
+    FROM links l WHERE l.pt = p.pt AND l.house_code = p.house_code AND l.business_id = m.business_id)
+), counted AS (
+  SELECT business_id, 'brand' AS kind, app_source_brand AS code, x, count(*) AS w FROM others GROUP BY ALL
+  UNION ALL SELECT business_id, 'area', hdic_bizcircle_id::VARCHAR, x, count(*) FROM others GROUP BY ALL
+), running AS (
+  SELECT *, sum(w) OVER (PARTITION BY business_id, kind, code ORDER BY x) AS c,
+    lag(x) OVER (PARTITION BY business_id, kind, code ORDER BY x) AS xp, sum(w) OVER (PARTITION BY business_id, kind, code) AS n
+  FROM counted
+), quartiles AS (
+  SELECT business_id, kind, code,
+    max(CASE WHEN c >= 0.25::DOUBLE * n AND c - w < 0.25::DOUBLE * n THEN
+        CASE WHEN xp IS NULL THEN x ELSE xp + (0.25::DOUBLE * n - (c - w)) * (x - xp) / w END END) AS q1,
+    max(CASE WHEN c >= 0.75::DOUBLE * n AND c - w < 0.75::DOUBLE * n THEN
+        CASE WHEN xp IS NULL THEN x ELSE xp + (0.75::DOUBLE * n - (c - w)) * (x - xp) / w END END) AS q3
+  FROM running GROUP BY ALL
+), bands AS (
+  SELECT *, q1 - 0.5 * (q3 - q1) AS low, q3 + 0.5 * (q3 - q1) AS high FROM quartiles WHERE 2 * (q3 - q1) > 300
+), judged AS (
+  SELECT f.house_code, l.business_id, app_source_brand, hdic_bizcircle_id, rent_price_listing AS p,
+    b.low AS brand_low, b.high AS brand_high, a.low AS area_low, a.high AS area_high,
+    coalesce(brand_outlier AND area_outlier AND p / nullif(low_price_brand_beijing, 0) < 1
+      AND p / nullif(low_price_bizcircle_beijing, 0) < 1, FALSE) AS low_by_all,
+    coalesce(NOT isnan(p) AND (p < b.low OR p > b.high) AND (p < a.low OR p > a.high) AND p / nullif(b.low, 0) < 1
+      AND p / nullif(a.low, 0) < 1, FALSE) AS low_by_others, f.pt
+  FROM flags f JOIN links l ON l.pt = f.pt AND l.house_code = f.house_code
+  LEFT JOIN bands b ON b.kind = 'brand' AND b.business_id = l.business_id AND b.code = f.app_source_brand
+  LEFT JOIN bands a ON a.kind = 'area' AND a.business_id = l.business_id AND a.code = f.hdic_bizcircle_id::VARCHAR
+)
+SELECT * RENAME (p AS rent_price_listing) FROM judged WHERE low_by_all OR low_by_others"""
+
 _ENRICHED_COLS = """houseid_url, house_code, rent_unit_code, hdic_city_id, hdic_district_id, hdic_bizcircle_id,
   hdic_resblock_id, business_id, full_name, apartment_code, main_contacts_name, app_source_brand, brand_name,
   rent_area, rent_price_listing, app_plat_ctime, app_plat_mtime, app_source_pkid, house_number_brand_beijing,

@@ -85,16 +85,18 @@ def area_price_stats(population: DataFrame, cfg: RuleConfig = DEFAULT) -> DataFr
     return price_stats(population, AREA_KEYS, PRICE, cfg.k)
 
 
-def attach_groups(rows: DataFrame, groups: DataFrame, n: int, limit: int, columns: Iterable[str]) -> DataFrame:
+def attach_groups(rows: DataFrame, groups: DataFrame, n: int, limit: int, columns: Iterable[str],
+                  also: Iterable[str] = ()) -> DataFrame:
     """`rows` with `<kind>_<column>` of their brand and business circle, NULL where `groups` has none.
 
-    `groups` is keyed by group_kind, pt, city and group_code; `n` is its counted size.
+    `groups` is keyed by group_kind, pt, city, group_code and the columns in `also`; `n` is its counted size.
     """
+    common = ["pt", "hdic_city_id", *also]
     for kind, key in PEERS.items():
         side = groups.where((F.col(GROUP_KIND) == kind) & F.col(GROUP_CODE).isNotNull()).select(
-            "pt", "hdic_city_id", F.col(GROUP_CODE).cast(rows.schema[key].dataType).alias(key),
+            *common, F.col(GROUP_CODE).cast(rows.schema[key].dataType).alias(key),
             *(F.col(c).alias(f"{kind}_{c}") for c in columns))
-        rows = join_small(rows, side, n, limit, ["pt", "hdic_city_id", key], "left")
+        rows = join_small(rows, side, n, limit, [*common, key], "left")
     return rows
 
 

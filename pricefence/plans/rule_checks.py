@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pricefence.functions.ratios import fence_ratio
 from pricefence.operators import detect, enrich
 from pricefence.operators.bands import GROUP_CODE, GROUP_KIND, group_quartiles, min_width_gate, stack_groupings, with_fences
+from pricefence.operators.leave_out import quartiles_without
 from pricefence.operators.pooling import pooled_counts
-from pricefence.operators.quartiles import clean_value, quartiles_from_counts
+from pricefence.operators.quartiles import clean_value, quartiles_from_counts, value_counts
 from pricefence.operators.repeats import find_repeats, same_unit
 from pricefence.plans.jobs import _cfg, _run
 from pricefence.plans.rental import PEERS, PRICE, RuleRun, attach_groups
@@ -39,6 +40,44 @@ def rolling_band_hits(spark: SparkSession, tables_dir: str, city: str | None = "
             .select(*shown, "brand_low", "brand_high", "area_low", "area_high", "by_window", "by_day"))
 
 
+def independent_band_hits(spark: SparkSession, tables_dir: str, date: str | None = None, city: str | None = "110000") -> DataFrame:
+    """Low prices judged by other merchants' listings only, next to the ordinary result.
+
+    A merchant that posts many bait prices drags down the bands meant to expose
+    them.  Here each listing meets the bands of its brand and business circle as
+    they are without any listing of its merchant.
+    """
+    run = _run(spark, tables_dir, date, _cfg(city))
+    cfg = run.cfg
+    links = (run.tables.code_map.where("business_id is not null")
+             .select("pt", F.col("c_rent_unit_code").alias("house_code"), "business_id").distinct())
+    place = ["pt", "hdic_city_id"]
+    population = run.population.where(clean_value(PRICE).isNotNull()).select(*place, "house_code", *PEERS.values(), PRICE)
+    keys = [GROUP_KIND, *place, GROUP_CODE]
+
+    def counts(rows: DataFrame, *member: str) -> DataFrame:
+        stacked = stack_groupings(rows, [*place, *member], PEERS, PRICE).where(F.col(GROUP_CODE).isNotNull())
+        return value_counts(stacked, [*keys, *member], PRICE)
+
+    quartiles = quartiles_without(counts(population), counts(population.join(links, ["pt", "house_code"]), "business_id"), keys, "business_id")
+    bands, n = materialize(min_width_gate(with_fences(quartiles, cfg.k), cfg.min_width).select(*keys, "business_id", "low", "high"),
+                           "independent_bands")
+
+    def is_low(*fences: tuple[str, str]) -> Column:
+        low = F.lit(True)
+        for lower, upper in fences:
+            low &= detect.outside(F.col(PRICE), F.col(lower), F.col(upper)) & (fence_ratio(PRICE, lower) < cfg.low_ratio)
+        return F.coalesce(low, F.lit(False))
+
+    by_all = is_low(*((f"low_price_{kind}_beijing", f"high_price_{kind}_beijing") for kind in ("brand", "bizcircle")))
+    shown = ["house_code", "business_id", *PEERS.values(), PRICE]
+    rows = run.flagged_candidates.join(links, ["pt", "house_code"]).select(*shown, *place, by_all.alias("low_by_all"))
+    rows = attach_groups(rows, bands, n, cfg.broadcast_rows, ["low", "high"], ["business_id"])
+    return (rows.withColumn("low_by_others", is_low(("brand_low", "brand_high"), ("area_low", "area_high")))
+            .where("low_by_all or low_by_others")
+            .select(*shown, "brand_low", "brand_high", "area_low", "area_high", "low_by_all", "low_by_others", "pt"))
+
+
 def _null_last(name: str, value: Column | None = None) -> list[Column]:
     value = F.col(name) if value is None else value
     return [value.isNull().alias(f"no_{name}"), value.alias(name)]

@@ -44,6 +44,7 @@ CASES = {
     "hit_outcomes": (follow_up.hit_outcomes, ref.HIT_OUTCOMES_SQL),
     "listing_price_history": (follow_up.listing_price_history, ref.LISTING_PRICE_HISTORY_SQL),
     "rolling_band_hits": (rule_checks.rolling_band_hits, ref.ROLLING_BAND_HITS_SQL),
+    "independent_band_hits": (rule_checks.independent_band_hits, ref.INDEPENDENT_BAND_HITS_SQL),
     "rule_backtest": (rule_checks.rule_backtest, ref.RULE_BACKTEST_SQL),
     "snapshot_readiness": (rule_checks.snapshot_readiness, ref.SNAPSHOT_READINESS_SQL),
     "band_group_sizes": (jobs.band_group_sizes, ref.BAND_GROUP_SIZES_SQL),
