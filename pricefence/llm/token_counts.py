@@ -11,8 +11,10 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import compress
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,7 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 # Unicode white space.  str.split also cuts at four control characters that are not part of it.
 _WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 _CONTROLS = "\x1c\x1d\x1e\x1f"
+_MARKS = 1 << 24
 
 
 def words_of(text: str) -> list[str]:
@@ -34,30 +37,39 @@ def words_of(text: str) -> list[str]:
 class WordTokens:
     """What a tokenizer gives for each word, kept for the words seen so far.
 
-    `keep` picks what is kept of a word's ids, such as their number.  At
+    `keep` picks what is kept of a word's ids, such as their number.  A word
+    enters the store when it comes up a second time, as most never do.  At
     `limit` words the store starts anew with those that come up again, so memory
-    stays bounded and common words are encoded once.
+    stays bounded.
     """
 
-    def __init__(self, tokenizer_json: str, keep: Callable[[list[int]], Any], limit: int = 400_000) -> None:
+    def __init__(self, tokenizer_json: str, keep: Callable[[list[int]], Any], limit: int = 800_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keep, self.limit, self.known, self.earlier = keep, limit, {}, {}
+        # Marks of the words met before, by hash, and the words of the last step that had none.
+        self.met, self.first_time = np.zeros(_MARKS, dtype=bool), []
 
     def look_up(self, texts: list[str]) -> Iterator[Iterator[Any]]:
-        """For each text, what is kept of each of its words."""
+        """For each text, what is kept of each of its words; to be read before the next call."""
         words = [words_of(t) for t in texts]
+        for word in self.first_time:
+            del self.known[word]
         if len(self.known) > self.limit:
             self.known, self.earlier = {}, self.known
+            self.met[:] = False
         known, earlier = self.known, self.earlier
         missing = set().union(*words).difference(known)
         known.update((word, earlier[word]) for word in missing.intersection(earlier))
         new = list(missing.difference(earlier))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = self.keep(found.ids)
+        marks = np.fromiter(map(hash, new), dtype=np.int64, count=len(new)) % _MARKS
+        self.first_time = list(compress(new, ~self.met[marks]))
+        self.met[marks] = True
         return (map(known.__getitem__, w) for w in words)
 
 

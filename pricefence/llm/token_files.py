@@ -13,7 +13,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -198,6 +198,10 @@ def read_block(data: bytes) -> np.ndarray:
     return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: Broadcast[str], path: str, end_id: int,
                       key: str = "doc_id", text: str = "text", block_ids: int = BLOCK_IDS) -> None:
     """Writes the ids of all texts to `path` in ascending order of `key`.
@@ -207,7 +211,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: Broadcast[str], path: str
     and holds a block at a time.  A block ends with the document that fills it.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = worker_words(tokenizer_json.value, tuple)
+        tokens = worker_words(tokenizer_json.value, _packed)
         part, block = TaskContext.get().partitionId(), 0
         ids, keys, sizes = array("I"), [], []
 
@@ -224,7 +228,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: Broadcast[str], path: str
             for row, parts in groupby(found, key=lambda pair: pair[0]):
                 before = len(ids)
                 for _, words in parts:
-                    ids.extend(chain.from_iterable(words))
+                    ids.frombytes(b"".join(words))
                 ids.append(end_id)
                 keys.append(batch_keys[row])
                 sizes.append(len(ids) - before)

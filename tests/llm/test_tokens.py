@@ -74,3 +74,16 @@ def test_token_files_keep_order_and_ids(spark, scratch):
         assert (found[i].start, found[i].n_tokens) == (at, len(ids) + 1)
         assert np.frombuffer(found[i].ids, "<u4").tolist() == ids + [1]
         at += len(ids) + 1
+
+
+def test_word_store_stays_small_and_gives_the_same_tokens(monkeypatch):
+    with open(WORDS, encoding="utf-8") as file:
+        store = token_counts.WordTokens(file.read(), tuple, limit=40)
+    monkeypatch.setattr(token_counts, "_MARKS", 64)
+    draw = random.Random(5)
+    for _ in range(60):
+        # Made up: few common words, many that come up once.
+        texts = [" ".join(f"w{int(draw.paretovariate(0.6)) % 5000}" for _ in range(draw.randint(0, 12))) for _ in range(4)]
+        found = [[i for ids in words for i in ids] for words in store.look_up(texts)]
+        assert found == [store.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(store.known) <= 40 + 2 * 48
