@@ -37,10 +37,10 @@ def words_of(text: str) -> list[str]:
 class WordTokens:
     """What a tokenizer gives for each word, kept for the words seen so far.
 
-    `keep` picks what is kept of a word's ids, such as their number.  A word
-    enters the store when it comes up a second time, as most never do.  At
+    `keep` picks what is kept of a word's ids, such as their number.  At
     `limit` words the store starts anew with those that come up again, so memory
-    stays bounded.
+    stays bounded.  From then on, a new word stays only once it comes up a second
+    time, as most never do.
     """
 
     def __init__(self, tokenizer_json: str, keep: Callable[[list[int]], Any], limit: int = 800_000) -> None:
@@ -50,7 +50,7 @@ class WordTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keep, self.limit, self.known, self.earlier = keep, limit, {}, {}
-        # Marks of the words met before, by hash, and the words of the last step that had none.
+        # Marks of the words met before, by hash, and the words of the last step that are not to stay.
         self.met, self.first_time = np.zeros(_MARKS, dtype=bool), []
 
     def look_up(self, texts: list[str]) -> Iterator[Iterator[Any]]:
@@ -68,7 +68,7 @@ class WordTokens:
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = self.keep(found.ids)
         marks = np.fromiter(map(hash, new), dtype=np.int64, count=len(new)) % _MARKS
-        self.first_time = list(compress(new, ~self.met[marks]))
+        self.first_time = list(compress(new, ~self.met[marks])) if earlier else []
         self.met[marks] = True
         return (map(known.__getitem__, w) for w in words)
 
