@@ -10,7 +10,9 @@ unlabelled and not as errors.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+from math import isqrt
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -181,46 +183,51 @@ def _rewritten(kind: Column, match: Column) -> Column:
             .when((kind == "handle") & match.contains("@"), F.array(*masked)))
 
 
-def judge_proposals(wide: DataFrame, training_rows: int = 10_000, recall: float = 0.95) -> DataFrame:
-    """The proposals that overlap no strict span and look like rewritten certain ones.
+def _learn(vectors: DataFrame, max_bins: int) -> GBTClassificationModel:
+    """Trees that tell rewritten spans, label 1, from unlabelled ones by the counted feature vectors of both.
 
-    `wide` has a row for each proposal, with `certain` where it overlaps a
-    strict span.  The trees tell rewritten spans from the unlabelled proposals,
-    on about `training_rows` rows.  All unlabelled ones of a kind weigh at most
-    half as much as its rewritten ones, so a form that is common among them
-    still scores over one half.  A proposal passes from there on if it also scores
-    like `recall` of the rewritten spans kept for calibration.  A kind without
-    certain spans adds nothing.
+    All unlabelled ones of a kind weigh at most half as much as its rewritten
+    ones, so a form that is common among them still scores over one half.
     """
-    sizes = {r["certain"]: r["count"] for r in wide.groupBy("certain").count().collect()}
-    nothing = wide.select("row", "start", "rank", "end", "kind").limit(0)
-    if len(sizes) < 2:
-        return nothing
-    draw = F.pmod(F.xxhash64(F.lit("proposals"), "row", "start", "kind"), F.lit(1 << 30)) / (1 << 30)
-    share = F.when(F.col("certain"), F.lit(min(1.0, training_rows / 2 / sizes[True]))).otherwise(
-        F.lit(min(1.0, training_rows / 2 / sizes[False])))
-    drawn = wide.where(draw < share).withColumn("calibrate", F.col("certain") & (draw >= share * 0.8))
-    forms = F.when(F.col("certain"), _rewritten(F.col("kind"), F.col("match"))).otherwise(F.array("match"))
-    sample, _ = materialize(_featured(drawn.withColumn("match", F.explode(forms)))
-                            .withColumn("label", F.col("certain").cast("double")), "proposal_sample")
-    sample = sample.coalesce(4)
-    counts = {(r["kind"], r["label"]): r["count"] for r in sample.where("not calibrate").groupBy("kind", "label").count().collect()}
-    if len({label for _, label in counts}) < 2:
-        return nothing
+    counts = {(r["kind"], r["label"]): r["n"] for r in vectors.groupBy("kind", "label").agg(F.sum("count").alias("n")).collect()}
     weight = F.lit(1.0)
     for kind in WIDE:
         good, open_ = counts.get((kind, 1.0), 0), counts.get((kind, 0.0), 0)
         if good and open_:
             weight = F.when((F.col("kind") == kind) & (F.col("label") == 0), min(1.0, good / 2 / open_)).otherwise(weight)
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7, maxBins=32, weightCol="weight").fit(
-        sample.where("not calibrate").withColumn("weight", weight))
+    return GBTClassifier(maxIter=8, maxDepth=4, seed=7, maxBins=max_bins, weightCol="weight").fit(
+        vectors.withColumn("weight", weight * F.col("count")))
+
+
+def judge_proposals(wide: DataFrame, recall: float = 0.95) -> DataFrame:
+    """The proposals that overlap no strict span and look like rewritten certain ones.
+
+    `wide` has a row for each proposal, with `certain` where it overlaps a
+    strict span.  The trees learn from all of them.  Equal feature vectors are
+    counted first, so training handles each only once.  A proposal passes from a
+    score of one half on if it also scores like `recall` of the rewritten spans
+    of its kind.  For that, trees that learned from one half of the certain
+    spans score the other half.  A kind without certain spans adds nothing.
+    """
+    forms = F.when(F.col("certain"), _rewritten(F.col("kind"), F.col("match"))).otherwise(F.array("match"))
+    half = F.when(F.col("certain"), F.pmod(F.xxhash64("match"), F.lit(2))).otherwise(-1)
+    vectors, size = materialize(
+        _featured(wide.withColumn("half", half).withColumn("match", F.explode(forms)))
+        .groupBy("kind", F.col("certain").cast("double").alias("label"), "half", "features").count(), "proposal_vectors")
+    if vectors.select("label").distinct().count() < 2:
+        return wide.select("row", "start", "rank", "end", "kind").limit(0)
+    # Spark places the bins by a sample of the rows unless there are this many.
+    max_bins = max(32, isqrt(size) + 1)
     score = vector_to_array("probability")[1]
-    least = (trees.transform(sample.where("calibrate")).groupBy("kind")
-             .agg(F.percentile(score, F.lit(1 - recall)).alias("score")).collect())
+    unseen = [_learn(vectors.where(F.col("half") != i), max_bins).transform(vectors.where(F.col("half") == i))
+              .select("kind", "count", score.alias("score")) for i in (0, 1)]
+    least = (unseen[0].unionAll(unseen[1]).groupBy("kind")
+             .agg(F.percentile("score", F.lit(1 - recall), F.col("count")).alias("score")).collect())
     passing = F.lit(False)
     for row in least:
         passing = passing | ((F.col("kind") == row["kind"]) & (score >= max(0.5, row["score"] - 0.01)))
-    return trees.transform(_featured(wide.where("not certain"))).where(passing).select("row", "start", "rank", "end", "kind")
+    return (_learn(vectors, max_bins).transform(_featured(wide.where("not certain"))).where(passing)
+            .select("row", "start", "rank", "end", "kind"))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
