@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricefence.llm.texts import read_documents, text_steps
-from pricefence.llm.token_counts import share_tokenizer, worker_words
+from pricefence.llm.token_counts import LOOK_UP_CHARS, share_tokenizer, worker_words
 from pricefence.sources.storage import run_folder
 
 BLOCK_IDS = 1 << 20
@@ -33,7 +33,8 @@ _HEADER = struct.Struct("<4sIIIII")
 _TOTAL_BITS = 24  # a mixed prediction shares out 2**24 slots
 _RARE_BITS = 20  # the frequencies share out 2**20
 _CONTEXTS = 1 << 16
-_TRUST = 8  # how often a context has been right of late, at most
+_TRUST_BITS = 3
+_TRUST = 1 << _TRUST_BITS  # how often a context has been right of late, at most
 _REFRESH = 16  # steps between updates of the frequencies
 _WORD = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
@@ -43,21 +44,26 @@ class _Guess:
     """The id that last followed a context, and how far such guesses can be trusted."""
 
     def __init__(self, contexts: int) -> None:
-        self.next = np.zeros(contexts, dtype=np.int64)
-        self.trust = np.zeros(contexts, dtype=np.int64)
+        self.state = np.zeros(contexts, dtype=np.int64)  # the id, then the bits of its trust
         self.right = np.ones(_TRUST, dtype=np.int64)
         self.tried = np.full(_TRUST, 4, dtype=np.int64)
 
-    def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Guessed ids, their trust, and its record as a fraction of 2**16, above 0."""
-        trust = self.trust[context]
-        return self.next[context], trust, np.maximum((self.right << 16) // self.tried, 1)[trust]
+    def record(self) -> np.ndarray:
+        """For each trust, how often it was right, as a fraction of 2**16 above 0."""
+        return np.maximum((self.right << 16) // self.tried, 1)
+
+    def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Guessed ids and their trust."""
+        state = self.state.take(context)
+        return state >> _TRUST_BITS, state & _TRUST - 1
 
     def learn(self, context: np.ndarray, trust: np.ndarray, ids: np.ndarray, hit: np.ndarray) -> None:
+        right = trust[hit]
         self.tried += np.bincount(trust, minlength=_TRUST)
-        self.right += np.bincount(trust[hit], minlength=_TRUST)
-        self.trust[context] = np.where(hit, np.minimum(trust + 1, _TRUST - 1), 0)
-        self.next[context] = ids
+        self.right += np.bincount(right, minlength=_TRUST)
+        state = ids << _TRUST_BITS
+        state[hit] += np.minimum(right + 1, _TRUST - 1)
+        self.state[context] = state
 
 
 class _Model:
@@ -79,39 +85,52 @@ class _Model:
     def _share_out(self) -> None:
         spare = (1 << _RARE_BITS) - len(self.seen)
         slots = 1 + self.seen * spare // max(1, int(self.seen.sum()))
-        self.edges = np.concatenate([[0], np.cumsum(slots)])
-        self.edges[-1] = 1 << _RARE_BITS
+        slots[-1] += (1 << _RARE_BITS) - int(slots.sum())
+        self.slots, self.first, self.owner = slots, np.cumsum(slots) - slots, None
+        # The slots of both guesses, for each pair of their trusts.
+        total = 1 << _TOTAL_BITS
+        slots2 = np.minimum(self.pair.record() << (_TOTAL_BITS - 16), total * 7 // 8)[:, None]
+        slots1 = (total - slots2) * np.minimum(self.single.record(), 1 << 15) >> 16
+        self.of_pair, self.of_both = np.repeat(slots2, _TRUST), (slots2 + slots1).reshape(-1)
 
     def predict(self) -> None:
         if self.steps % _REFRESH == 0:
             self._share_out()
-        self.context = (self.before * 40503 + self.last * 2 + 1) % _CONTEXTS
-        self.guess2, self.trust2, record2 = self.pair.look(self.context)
-        self.guess1, self.trust1, record1 = self.single.look(self.last)
-        total = 1 << _TOTAL_BITS
-        self.slots2 = np.minimum(record2 << (_TOTAL_BITS - 16), total * 7 // 8)
-        self.slots1 = (total - self.slots2) * np.minimum(record1, 1 << 15) >> 16
-        self.guessed = self.slots2 + self.slots1
-        self.rest = total - self.guessed
+        self.context = self.before * 40503 + self.last * 2 + 1 & _CONTEXTS - 1
+        self.guess2, self.trust2 = self.pair.look(self.context)
+        self.guess1, self.trust1 = self.single.look(self.last)
+        trusts = (self.trust2 << _TRUST_BITS) + self.trust1
+        self.slots2, self.guessed = self.of_pair.take(trusts), self.of_both.take(trusts)
+        self.rest = (1 << _TOTAL_BITS) - self.guessed
 
     def slots_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First slot and number of slots of each id."""
-        low = self.guessed + (self.edges[ids] * self.rest >> _RARE_BITS)
-        size = self.guessed + (self.edges[ids + 1] * self.rest >> _RARE_BITS) - low
-        first, second = ids == self.guess2, ids == self.guess1
-        low = np.where(first, 0, np.where(second, self.slots2, low))
-        return low, np.where(first, self.slots2, np.where(second, self.slots1, size))
+        edge = self.first.take(ids)
+        inner = edge * self.rest >> _RARE_BITS
+        low = self.guessed + inner
+        size = ((edge + self.slots.take(ids)) * self.rest >> _RARE_BITS) - inner
+        self.hit1, self.hit2 = np.flatnonzero(ids == self.guess1), np.flatnonzero(ids == self.guess2)
+        slots2 = self.slots2[self.hit1]
+        low[self.hit1] = slots2
+        size[self.hit1] = self.guessed[self.hit1] - slots2
+        low[self.hit2] = 0
+        size[self.hit2] = self.slots2[self.hit2]
+        return low, size
 
     def id_at(self, slot: np.ndarray) -> np.ndarray:
         """The id whose slots hold `slot`."""
+        if self.owner is None:
+            every = np.arange(len(self.slots), dtype=np.min_scalar_type(len(self.slots)))
+            self.owner = np.repeat(every, self.slots)
         inner = np.maximum(slot - self.guessed, 0)
-        edge = -(-((inner + 1) << _RARE_BITS) // self.rest) - 1
-        rare = np.searchsorted(self.edges, np.minimum(edge, (1 << _RARE_BITS) - 1), side="right") - 1
+        edge = (((inner + 1) << _RARE_BITS) - 1) // self.rest
+        rare = self.owner.take(edge, mode="clip")
         return np.where(slot < self.slots2, self.guess2, np.where(slot < self.guessed, self.guess1, rare))
 
     def learn(self, ids: np.ndarray) -> None:
-        self.pair.learn(self.context, self.trust2, ids, ids == self.guess2)
-        self.single.learn(self.last, self.trust1, ids, ids == self.guess1)
+        """Takes in the ids that `slots_of` was last asked for."""
+        self.pair.learn(self.context, self.trust2, ids, self.hit2)
+        self.single.learn(self.last, self.trust1, ids, self.hit1)
         np.add.at(self.seen, ids, 1)
         self.before, self.last = self.last, ids
         self.steps += 1
@@ -145,9 +164,9 @@ def write_block(ids: np.ndarray) -> bytes:
     lanes = max(1, min(MAX_LANES, len(ids) // 64))
     steps = -(-len(ids) // lanes)
     vocabulary = int(ids.max(initial=0)) + 1
-    table = np.zeros(lanes * steps, dtype=np.int64)
+    table = np.zeros(lanes * steps, dtype=np.uint32)
     table[:len(ids)] = ids
-    table = table.reshape(lanes, steps).T.copy()
+    table = table.reshape(lanes, steps).T.astype(np.int64, order="C")
     model, coder = _Model(vocabulary, lanes), _Coder(lanes)
     lane_of, words = [], []
     for row in table:
@@ -160,7 +179,7 @@ def write_block(ids: np.ndarray) -> bytes:
     every = np.arange(lanes)
     lane_of += [every, every]
     words += [coder.low >> _WORD, coder.low & _LOW_WORD]
-    lane_of = np.concatenate(lane_of)
+    lane_of = np.concatenate(lane_of).astype(np.uint16)  # short numbers are sorted by radix
     stream = np.concatenate(words)[np.argsort(lane_of, kind="stable")].astype("<u4").tobytes()
     sizes = np.bincount(lane_of, minlength=lanes).astype("<u4").tobytes()
     check = zlib.crc32(ids.astype("<u4").tobytes())
@@ -181,7 +200,7 @@ def read_block(data: bytes) -> np.ndarray:
     code = stream[at] << _WORD | stream[at + 1]
     at += 2
     model, coder = _Model(vocabulary, lanes), _Coder(lanes)
-    table = np.zeros((steps, lanes), dtype=np.int64)
+    table = np.zeros((steps, lanes), dtype="<u4")
     for row in range(steps):
         model.predict()
         slot = (code - coder.low) // (coder.width >> np.uint64(_TOTAL_BITS))
@@ -192,7 +211,7 @@ def read_block(data: bytes) -> np.ndarray:
         at[ready] += 1
         model.learn(ids)
         table[row] = ids
-    ids = table.T.reshape(-1)[:count].astype("<u4")
+    ids = table.T.reshape(-1)[:count]
     if zlib.crc32(ids.tobytes()) != check:
         raise ValueError("a block of token ids fails its checksum")
     return ids
@@ -223,7 +242,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: Broadcast[str], path: str
 
         for batch in batches:
             batch_keys = batch.column("key").to_pylist()
-            found = ((row, words) for step in text_steps(batch.column("text"))
+            found = ((row, words) for step in text_steps(batch.column("text"), LOOK_UP_CHARS)
                      for (row, _), words in zip(step, tokens.look_up([text for _, text in step])))
             for row, parts in groupby(found, key=lambda pair: pair[0]):
                 before = len(ids)

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from odd_rows import TEXTS, documents
 from pricefence.llm import byte_bpe, token_counts, token_files
@@ -87,3 +87,24 @@ def test_word_store_stays_small_and_gives_the_same_tokens(monkeypatch):
         found = [[i for ids in words for i in ids] for words in store.look_up(texts)]
         assert found == [store.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
         assert len(store.known) <= 40 + 2 * 48
+
+
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    with open(WORDS, encoding="utf-8") as file:
+        store = token_counts.WordTokens(file.read(), tuple)
+    # Made up: words with marks before, inside and behind them, special strings and letters that change in lower case.
+    words = ["Rent", "RENT", "rent", "ÀÞ", "größer", "İ", "e\u0301", "don't", "a1", "<|endoftext|>", "ª", "µ", "x" * 300, "中文", "...", "ﬁ", "\x1c"]
+    marks = ["", ".", ",", "'", "'s", "|>", "###", "\u0338", "=\u0338", "!1", "\u0301."]
+    texts = [f" {word}{mark} {mark}{word}\n" for word in words for mark in marks]
+    for some in (texts, texts[:-len(marks)]):
+        found = [[i for ids in words for i in ids] for words in store.look_up(some)]
+        assert found == [store.tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+    assert "rent" in store.known and not {"Rent", "Rent.", "rent."} & set(store.known)
+
+
+def test_punctuation_stays_where_it_shares_tokens_with_letters():
+    # Made up: a vocabulary that joins a letter and a full stop.
+    library = Tokenizer(models.BPE({"a": 0, ".": 1, "a.": 2}, [("a", ".")]))
+    library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    store = token_counts.WordTokens(library.to_str(), tuple)
+    assert [list(words) for words in store.look_up(["a. a", "aa."])] == [[(2,), (0,)], [(0, 2)]]
